@@ -116,3 +116,12 @@ def cube_means(df: DataFrame, dims: Sequence[str], measures: Sequence[str],
         F.count(F.lit(1)).alias(count_alias),
         *[F.avg(m).alias(f"mean_{m}") for m in measures],
     )
+
+
+def window_counts(sdf: DataFrame, time_col: str, size: str, slide: str | None = None,
+                        count_col: str = "records") -> DataFrame:
+    """Rows per event-time window of ``size`` (sliding every ``slide``);
+    windows are aligned to the epoch, ``[start, end)``."""
+    w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    return sdf.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias(count_col)).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), count_col)

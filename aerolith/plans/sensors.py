@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from aerolith.functions.columns import epoch_nanos_to_timestamp
 from aerolith.functions.json import MOTION_SCHEMA, PULSE_SCHEMA, all_missing, all_present, decode_json
-from aerolith.operators.aggregates import cube_means
+from aerolith.operators.aggregates import cube_means, window_counts
 from aerolith.session import job_folder, run_folder
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
@@ -118,32 +118,12 @@ def ingest_pulse(spark: SparkSession, folder: str, out: str, checkpoint: str, tr
     return runner.start_append(pulse_stream(spark, folder), out, checkpoint, trigger=trigger)
 
 
-def _append_job(spark: SparkSession, job: str, sdf: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    run = run_folder(spark, job)
-    runner.start_append(sdf, f"{run}/out", f"{run}/checkpoint")
-    return runner.read_or_empty(spark, f"{run}/out", schema or sdf.schema)
-
-
-def _complete_job(spark: SparkSession, job: str, sdf: DataFrame) -> DataFrame:
-    run = run_folder(spark, job)
-    runner.start_complete(sdf, f"{run}/out", f"{run}/checkpoint")
-    return runner.read_or_empty(spark, f"{run}/out", sdf.schema)
-
-
-def _update_job(spark: SparkSession, job: str, sdf: DataFrame, keys: list[str]) -> DataFrame:
-    run = run_folder(spark, job)
-    runner.start_update(sdf, f"{run}/out", f"{run}/checkpoint")
-    if not runner.path_exists(spark, f"{run}/out"):
-        return spark.createDataFrame([], sdf.schema)
-    return runner.latest_per_key(spark, f"{run}/out", keys).select(*sdf.columns)
-
-
 def motion_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _append_job(spark, "motion_stream_clean", motion_stream(spark, folder))
+    return runner.drain_append(spark, "motion_stream_clean", motion_stream(spark, folder))
 
 
 def pulse_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _append_job(spark, "pulse_stream_clean", pulse_stream(spark, folder))
+    return runner.drain_append(spark, "pulse_stream_clean", pulse_stream(spark, folder))
 
 
 # --- counts ---------------------------------------------------------------------------------
@@ -157,7 +137,7 @@ def error_counts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def motion_error_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _complete_job(spark, "motion_error_counts", error_counts_query(spark, folder))
+    return runner.drain_complete(spark, "motion_error_counts", error_counts_query(spark, folder))
 
 
 def activity_counts_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,48 +146,41 @@ def activity_counts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-activity counts, the whole table re-emitted on every trigger."""
-    return _complete_job(spark, "activity_counts_stream", activity_counts_query(spark, folder))
+    return runner.drain_complete(spark, "activity_counts_stream", activity_counts_query(spark, folder))
 
 
 def activity_count_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Per-activity counts, emitting only changed activities per trigger."""
-    return _update_job(spark, "activity_count_updates", activity_counts_query(spark, folder), ["gt"])
+    return runner.drain_updates(spark, "activity_count_updates", activity_counts_query(spark, folder), ["gt"])
 
 
 def stairs_readings(spark: SparkSession, folder: str) -> DataFrame:
     sdf = motion_stream(spark, folder).where(F.col("gt").contains("stairs")) \
         .select("line_no", "User", "gt", "x", "y", "z")
-    return _append_job(spark, "stairs_readings", sdf)
+    return runner.drain_append(spark, "stairs_readings", sdf)
 
 
 def activity_model_cube(spark: SparkSession, folder: str) -> DataFrame:
     sdf = cube_means(motion_stream(spark, folder), ["gt", "Model"], ["x", "y", "z"])
-    return _complete_job(spark, "activity_model_cube", sdf).select(
+    return runner.drain_complete(spark, "activity_model_cube", sdf).select(
         "gt", "Model", "level", "records", "mean_x", "mean_y", "mean_z")
 
 
-def window_counts_query(sdf: DataFrame, time_col: str, size: str, slide: str | None = None,
-                        count_col: str = "records") -> DataFrame:
-    w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    return sdf.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias(count_col)).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), count_col)
-
-
 def motion_tumbling_counts(spark: SparkSession, folder: str) -> DataFrame:
-    sdf = window_counts_query(motion_stream(spark, folder), "event_time", "5 seconds")
-    return _update_job(spark, "motion_tumbling_counts", sdf, ["window_start"])
+    sdf = window_counts(motion_stream(spark, folder), "event_time", "5 seconds")
+    return runner.drain_updates(spark, "motion_tumbling_counts", sdf, ["window_start"])
 
 
 def motion_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
-    sdf = window_counts_query(motion_stream(spark, folder), "event_time", "10 seconds", "5 seconds")
-    return _update_job(spark, "motion_sliding_counts", sdf, ["window_start"])
+    sdf = window_counts(motion_stream(spark, folder), "event_time", "10 seconds", "5 seconds")
+    return runner.drain_updates(spark, "motion_sliding_counts", sdf, ["window_start"])
 
 
 def late_window_counts(spark: SparkSession, folder: str, delay: str = "10 minutes", size: str = "5 minutes") -> DataFrame:
     """Windowed counts whose state is bounded by the watermark delay; each
     window is appended once, when the watermark passes its end."""
-    sdf = window_counts_query(motion_stream(spark, folder).withWatermark("event_time", delay), "event_time", size)
-    return _append_job(spark, "late_window_counts", sdf)
+    sdf = window_counts(motion_stream(spark, folder).withWatermark("event_time", delay), "event_time", size)
+    return runner.drain_append(spark, "late_window_counts", sdf)
 
 
 def readings_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +190,7 @@ def readings_union(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("pulse").alias("source"), "line_no", "User", "event_time", "bpm")
     both = motion.unionByName(pulse, allowMissingColumns=True)
     sdf = both.select("source", "line_no", "User", "event_time", "gt", "x", "y", "z", "bpm")
-    return _append_job(spark, "readings_union", sdf)
+    return runner.drain_append(spark, "readings_union", sdf)
 
 
 # --- joins with the wearer dimension --------------------------------------------------------
@@ -230,14 +203,14 @@ def enriched_query(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
     sdf = enriched_query(spark, folder).select(
         "line_no", "User", "first_name", "last_name", "gt", "x", "y", "z", "event_time")
-    return _append_job(spark, "stream_enrich_readings", sdf)
+    return runner.drain_append(spark, "stream_enrich_readings", sdf)
 
 
 def wearer_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Join first, then count per wearer; the table is rewritten per trigger."""
     sdf = enriched_query(spark, folder).groupBy("user_code", "first_name", "last_name") \
         .agg(F.count(F.lit(1)).alias("readings"))
-    return _complete_job(spark, "wearer_reading_counts", sdf)
+    return runner.drain_complete(spark, "wearer_reading_counts", sdf)
 
 
 def reading_counts_then_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,14 +219,14 @@ def reading_counts_then_names(spark: SparkSession, folder: str) -> DataFrame:
     counts = motion_stream(spark, folder).groupBy("User").agg(F.count(F.lit(1)).alias("readings"))
     sdf = counts.join(_dimension(spark, folder), F.col("User") == F.col("user_code")) \
         .select("user_code", "first_name", "last_name", "readings")
-    return _complete_job(spark, "reading_counts_then_names", sdf)
+    return runner.drain_complete(spark, "reading_counts_then_names", sdf)
 
 
 def wearer_readings_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched records written as one wide table."""
     sdf = enriched_query(spark, folder).select(
         "line_no", "User", "first_name", "last_name", "birth_year", "gt", "x", "y", "z", "event_time")
-    return _append_job(spark, "wearer_readings_wide", sdf)
+    return runner.drain_append(spark, "wearer_readings_wide", sdf)
 
 
 def pairs_query(spark: SparkSession, folder: str, within: str | None = None) -> DataFrame:
@@ -275,7 +248,7 @@ def pairs_query(spark: SparkSession, folder: str, within: str | None = None) ->
 
 
 def motion_pulse_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return _append_job(spark, "motion_pulse_pairs", pairs_query(spark, folder))
+    return runner.drain_append(spark, "motion_pulse_pairs", pairs_query(spark, folder))
 
 
 # --- per-wearer state ----------------------------------------------------------------------
@@ -288,7 +261,7 @@ def running_median_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pulse_running_median(spark: SparkSession, folder: str) -> DataFrame:
-    return _update_job(spark, "pulse_running_median", running_median_query(spark, folder), ["User"])
+    return runner.drain_updates(spark, "pulse_running_median", running_median_query(spark, folder), ["User"])
 
 
 # Bands of heart rate (bpm div 20) whose succession raises an alert.

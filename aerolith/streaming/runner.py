@@ -20,8 +20,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolith.session import run_folder
+
 
 def _with_trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
@@ -94,3 +97,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def drain_append(spark: SparkSession, job: str, sdf: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Append ``sdf`` to files until the input is drained; return them."""
+    run = run_folder(spark, job)
+    start_append(sdf, f"{run}/out", f"{run}/checkpoint")
+    return read_or_empty(spark, f"{run}/out", schema or sdf.schema)
+
+
+def drain_complete(spark: SparkSession, job: str, sdf: DataFrame) -> DataFrame:
+    """Run a complete-mode query until drained; return the final table."""
+    run = run_folder(spark, job)
+    start_complete(sdf, f"{run}/out", f"{run}/checkpoint")
+    return read_or_empty(spark, f"{run}/out", sdf.schema)
+
+
+def drain_updates(spark: SparkSession, job: str, sdf: DataFrame, keys: list[str]) -> DataFrame:
+    """Run an update-mode query until drained; return each key's last row."""
+    run = run_folder(spark, job)
+    start_update(sdf, f"{run}/out", f"{run}/checkpoint")
+    if not path_exists(spark, f"{run}/out"):
+        return spark.createDataFrame([], sdf.schema)
+    return latest_per_key(spark, f"{run}/out", keys).select(*sdf.columns)
