@@ -123,7 +123,7 @@ WITH m AS (
 d AS (SELECT DISTINCT ON (json_extract(j, '$.id')) json_extract_string(j, '$.wiki') AS wiki,
              date_trunc('hour', to_timestamp(CAST(json_extract(j, '$.timestamp') AS BIGINT))) AS hour,
              json_extract(j, '$.bot') AS bot FROM m)
-SELECT wiki, CAST(hour AS TIMESTAMPTZ) AS hour, count(*) AS changes,
+SELECT wiki, CAST(hour AS TIMESTAMP) AS hour, count(*) AS changes,
        count(*) FILTER (WHERE CAST(bot AS VARCHAR) = 'true') AS bot_changes,
        count(*) FILTER (WHERE CAST(bot AS VARCHAR) = 'true') / count(*) AS bot_share
 FROM d GROUP BY wiki, hour
