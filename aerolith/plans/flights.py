@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.columns import date_from_parts, relative_gap, safe_ratio
 from aerolith.operators import aggregates as agg
 from aerolith.operators import ordering, quantiles, rolling, sampling, stats
-from aerolith.session import job_folder
+from aerolith.session import job_folder, run_folder
 from aerolith.sources.tables import FLIGHT_MEASURES, FLIGHT_SEGMENT_SCHEMA, read_table, table_path
 from aerolith.sources import catalog
 
@@ -310,7 +310,7 @@ WITH s AS (SELECT DISTINCT * FROM flight_segments)
 def distance_range_shards(spark: SparkSession, folder: str, bound: float = 1000.0) -> DataFrame:
     """Write segments into one storage partition per distance shard."""
     s = segments(spark, folder, ["distance"])
-    out = job_folder(spark, "distance_range_shards", folder)
+    out = run_folder(spark, "distance_range_shards")
     return write_range_shards(spark, s, "distance", bound, out).select("segment_id", "shard", "distance")
 
 

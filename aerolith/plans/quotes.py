@@ -17,7 +17,7 @@ from aerolith.functions.html import extract_blocks
 from aerolith.functions.json import QUOTE_SCHEMA, decode_json
 from aerolith.functions.text import char_count, letter_words, space_tokens, token_count, vowel_count
 from aerolith.functions.columns import uniform_hash
-from aerolith.session import job_folder, run_folder
+from aerolith.session import run_folder
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
 
@@ -109,7 +109,7 @@ def quote_shuffle_export(spark: SparkSession, folder: str, seed: int = 42) -> Da
     permutation does not depend on partitioning; the range-partitioned sort
     writes ordered part files without one big task."""
     q = quotes(spark, folder)
-    out = job_folder(spark, "quote_shuffle_export", f"{folder}#{seed}")
+    out = run_folder(spark, "quote_shuffle_export")
     write_shuffled_jsonl(q.select("line_no", "character", "quote"), "line_no", seed, out)
     return spark.read.schema(QUOTE_SCHEMA).json(out)
 
@@ -145,7 +145,7 @@ def extract_citations(pages: DataFrame, css_class: str = "citation") -> DataFram
 
 def quote_page_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Extract citation blocks from stored pages and write them as a table."""
-    out = job_folder(spark, "quote_page_extraction", folder)
+    out = run_folder(spark, "quote_page_extraction")
     extract_citations(read_table(spark, folder, "quote_pages")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

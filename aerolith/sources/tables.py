@@ -115,10 +115,11 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     """Open table ``name`` in ``folder`` as a file stream.
 
     A file stream watches a directory, so the table's file is selected with
-    a glob filter; new files named like it that land later are picked up.
+    a glob filter; later arrivals named ``<name>-<anything>.parquet`` are
+    picked up as new input.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}.parquet")
+        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
