@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` value, for exports whose repeated rows are
-    identical copies. The map-side partial aggregate collapses copies before
-    the shuffle, so even a key copied a billion times moves one row per task."""
-    return df.dropDuplicates([key])
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each set of identical rows.
+
+    For exports whose repeated rows are exact copies (equal key means equal
+    row) this is the same as one row per key, but it groups on all selected
+    columns with no aggregate function, so Spark uses a hash aggregate (no
+    sort), filters on any column are pushed below it to the scan, and the
+    map-side partial aggregate collapses copies before the shuffle: even a
+    row copied a billion times moves one row per task.
+    """
+    return df.distinct()
 
 
 def argmax_by_group(df: DataFrame, keys: Sequence[str], value: str,

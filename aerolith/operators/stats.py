@@ -147,11 +147,19 @@ def bootstrap_mean_interval(df: DataFrame, value: str, key: str, replicates: int
         (F.sum(F.col("_w") * F.col(value)) / F.sum("_w")).alias("rmean"))
     a = (1.0 - level) / 2.0
     bounds = means.agg(F.percentile("rmean", [a, 1.0 - a]).alias("b"), F.count(F.lit(1)).alias("replicates"))
-    joined = _one_row_join(base, bounds)
-    return joined.select(F.col("n").cast("long"), "mean", F.col("b")[0].alias("lower"),
-                         F.col("b")[1].alias("upper"), F.col("replicates").cast("int"))
-
-
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two one-row aggregates side by side on a constant key."""
-    return left.withColumn("_one", F.lit(1)).join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    both = side_by_side(base, bounds)
+    return both.select(F.col("n").cast("long"), "mean", F.col("b")[0].alias("lower"),
+                       F.col("b")[1].alias("upper"), F.col("replicates").cast("int"))
+
+
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """Combine one-row frames with distinct columns into one row, by a union
+    and a single aggregate (no join)."""
+    cols = [c for r in rows for c in r.columns]
+    types = {f.name: f.dataType for r in rows for f in r.schema.fields}
+    parts = [r.select(*[F.col(c) if c in r.columns else F.lit(None).cast(types[c]).alias(c) for c in cols])
+             for r in rows]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])

@@ -25,12 +25,17 @@ REGRESSORS = ["seats", "passengers", "freight", "mail", "distance"]
 COEFFICIENTS = ["b_seats", "b_passengers", "b_freight", "b_mail", "b_distance"]
 
 
-def segments(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``segment_id`` with the chosen columns."""
+def segments(spark: SparkSession, folder: str, columns: list[str] | None = None,
+             where=None) -> DataFrame:
+    """One row per ``segment_id`` with the chosen columns, optionally
+    filtered first (copies are identical, so filtering before or after
+    de-duplication gives the same rows, and before reads less)."""
     df = read_table(spark, folder, SEGMENTS)
+    if where is not None:
+        df = df.where(where)
     if columns is not None:
         df = df.select("segment_id", *[c for c in columns if c != "segment_id"])
-    return agg.one_row_per_key(df, "segment_id")
+    return agg.drop_copies(df)
 
 
 # --- loading -----------------------------------------------------------------
@@ -212,7 +217,7 @@ FROM g ORDER BY overconfidence, carrier LIMIT 10
 
 
 def top_destinations_2018(spark: SparkSession, folder: str, year: int = 2018, k: int = 10) -> DataFrame:
-    s = segments(spark, folder, ["year", "dest", "passengers"]).where(F.col("year") == year)
+    s = segments(spark, folder, ["dest", "passengers"], where=F.col("year") == year)
     sums = s.where(F.col("passengers").isNotNull()).groupBy("dest").agg(F.sum("passengers").alias("passengers"))
     ranked = ordering.top_k(sums, [F.col("passengers").desc(), F.col("dest").asc()], k)
     return ranked.select("rank", "dest", "passengers")
@@ -509,8 +514,10 @@ def median_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
     distributed = quantiles.exact_quantile_by_group(s, "passengers") \
         .select(F.lit("distributed").alias("method"), "value")
     methods = exact.unionByName(approx).unionByName(order_stat).unionByName(distributed)
-    ref = exact.select(F.col("value").alias("_exact"))
-    return stats._one_row_join(methods, ref).select("method", "value", (F.col("value") - F.col("_exact")).alias("gap"))
+    # Four rows: the exact value is spread to each by a window over them.
+    from pyspark.sql import Window
+    ref = F.max(F.when(F.col("method") == "exact", F.col("value"))).over(Window.partitionBy(F.lit(0)))
+    return methods.select("method", "value", (F.col("value") - ref).alias("gap"))
 
 
 # --- likelihood, density and samples ----------------------------------------------------
