@@ -120,3 +120,17 @@ def drain_updates(spark: SparkSession, job: str, sdf: DataFrame, keys: list[str]
     if not path_exists(spark, f"{run}/out"):
         return spark.createDataFrame([], sdf.schema)
     return latest_per_key(spark, f"{run}/out", keys).select(*sdf.columns)
+
+
+def start_console(sdf: DataFrame, mode: str = "append", trigger: str | None = "5 seconds",
+                  truncate: bool = False) -> StreamingQuery:
+    """Print each micro-batch; for watching a feed by hand."""
+    writer = sdf.writeStream.format("console").outputMode(mode).option("truncate", truncate)
+    return _with_trigger(writer, trigger).start()
+
+
+def start_memory(sdf: DataFrame, name: str, mode: str = "complete", trigger: str | None = None) -> StreamingQuery:
+    """Expose the result as an in-memory table ``name`` for SQL; the table
+    lives in the driver, so only for small results and tests."""
+    writer = sdf.writeStream.format("memory").queryName(name).outputMode(mode)
+    return _finish(_with_trigger(writer, trigger).start(), trigger)
