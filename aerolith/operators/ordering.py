@@ -35,6 +35,19 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             .where(F.col(rank_col) <= k))
 
 
+def range_count(df: DataFrame, bytes_per_range: int = 256 << 20) -> int:
+    """How many ranges to cut ``df`` into: the optimizer's size estimate
+    divided by ``bytes_per_range``, and at least the session's shuffle
+    partition count."""
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # an estimate is optional; fall back to the floor
+        return floor
+    return max(floor, min(-(-size // bytes_per_range), 100_000))
+
+
 def ordered_position(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (),
                      position_col: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` within ``partition``.
@@ -48,8 +61,7 @@ def ordered_position(df: DataFrame, order: Sequence[str], partition: Sequence[st
     positions. No step holds more than one range in a task.
     """
     keys = list(partition) + list(order)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_count(df)
     ranged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_mid", mid).select(
@@ -61,10 +73,14 @@ def ordered_position(df: DataFrame, order: Sequence[str], partition: Sequence[st
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1) \
         if groups else Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_prior", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    offsets = offsets.select("_range", *groups, "_prior", "_first")
+    renamed = [f"_g{i}" for i in range(len(groups))]
+    offsets = offsets.select("_range", *[F.col(g).alias(r) for g, r in zip(groups, renamed)], "_prior", "_first")
     if not groups:
-        # One row per range: bounded by the partition count.
+        # One row per range: bounded by the range count.
         offsets = F.broadcast(offsets)
-    out = tagged.join(offsets, ["_range", *groups])
+    cond = tagged["_range"] == offsets["_range"]
+    for g, r in zip(groups, renamed):
+        cond = cond & tagged[g].eqNullSafe(offsets[r])  # NULL groups keep their rows
+    out = tagged.join(offsets, cond).drop(offsets["_range"]).drop(*renamed)
     pos = F.col("_prior") + F.col("_local") - F.col("_first") + F.lit(1)
     return out.withColumn(position_col, pos.cast("long")).drop("_mid", "_range", "_local", "_prior", "_first")
