@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.columns import date_from_parts, relative_gap, safe_ratio
 from aerolith.operators import aggregates as agg
 from aerolith.operators import ordering, quantiles, rolling, sampling, stats
-from aerolith.session import job_folder, run_folder
+from aerolith.session import run_folder
 from aerolith.sources.tables import FLIGHT_MEASURES, FLIGHT_SEGMENT_SCHEMA, read_table, table_path
 from aerolith.sources import catalog
 
@@ -43,13 +43,17 @@ def segments(spark: SparkSession, folder: str, columns: list[str] | None = None,
 def flight_segment_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw export with its declared schema, add ``flight_date``, and
     write it partitioned by year and month; rows with an impossible date or
-    a missing key go to a quarantine table with the reason. A rerun
-    overwrites both tables."""
-    out = job_folder(spark, "flight_segment_load", folder)
+    a missing key go to a quarantine table with the reason. Every run writes
+    a complete new table and quarantine in its own folder, so a rerun never
+    appends to an earlier load and never deletes it."""
+    out = run_folder(spark, "flight_segment_load")
     return load_segments(spark, table_path(folder, SEGMENTS), f"{out}/table", f"{out}/quarantine")
 
 
-def load_segments(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
+def load_segments(spark: SparkSession, source: str, table: str, quarantine: str,
+                  mode: str = "errorifexists") -> DataFrame:
+    """Load ``source`` into ``table`` and ``quarantine``. ``mode`` is the
+    Spark save mode; the default refuses to touch existing data."""
     raw = spark.read.schema(FLIGHT_SEGMENT_SCHEMA).parquet(source)
     dated = raw.withColumn("flight_date", date_from_parts("year", "month", "day"))
     reason = (F.when(F.col("segment_id").isNull(), "missing segment_id")
@@ -59,9 +63,9 @@ def load_segments(spark: SparkSession, source: str, table: str, quarantine: str)
               .when(F.col("flight_date").isNull(), "invalid date"))
     tagged = dated.withColumn("_reason", reason)
     (tagged.where(F.col("_reason").isNull()).drop("_reason")
-     .write.mode("overwrite").partitionBy("year", "month").parquet(table))
+     .write.mode(mode).partitionBy("year", "month").parquet(table))
     (tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-     .write.mode("overwrite").parquet(quarantine))
+     .write.mode(mode).parquet(quarantine))
     stored = spark.read.parquet(table)
     cols = [f.name for f in FLIGHT_SEGMENT_SCHEMA.fields] + ["flight_date"]
     return stored.select(*[F.col(c).cast(FLIGHT_SEGMENT_SCHEMA[c].dataType) if c in ("year", "month")
@@ -287,8 +291,8 @@ def passenger_moment_summary(spark: SparkSession, folder: str) -> DataFrame:
 def carrier_passenger_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Per-carrier moments. The summary is written to storage; a later batch
     merges its own summary with the stored one without rereading old rows."""
-    out = job_folder(spark, "carrier_passenger_moments", folder)
-    passenger_moment_summary(spark, folder).write.mode("overwrite").parquet(f"{out}/summary")
+    out = run_folder(spark, "carrier_passenger_moments")
+    passenger_moment_summary(spark, folder).write.parquet(f"{out}/summary")
     stored = spark.read.parquet(f"{out}/summary")
     return agg.finalize_moments(agg.merge_moment_summaries([stored], ["carrier"]), ["carrier"])
 
@@ -324,7 +328,7 @@ def write_range_shards(spark: SparkSession, df: DataFrame, column: str, bound: f
     (NULL) shards, written as separate partitions so that a filter on the
     shard reads only its own files."""
     shard = (F.when(F.col(column).isNull(), "none").when(F.col(column) < bound, "short").otherwise("long"))
-    df.withColumn("shard", shard).write.mode("overwrite").partitionBy("shard").parquet(path)
+    df.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
     return spark.read.parquet(path)
 
 

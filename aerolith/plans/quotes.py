@@ -119,7 +119,7 @@ def write_shuffled_jsonl(df: DataFrame, key: str, seed: int, path: str) -> None:
     keys sorted, NULL values written."""
     cols = sorted(c for c in df.columns if c != key)
     ordered = df.withColumn("_u", uniform_hash(seed, key)).orderBy("_u", key)
-    ordered.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false") \
+    ordered.select(*cols).write.option("ignoreNullFields", "false") \
         .option("encoding", "UTF-8").json(path)
 
 
@@ -146,7 +146,7 @@ def extract_citations(pages: DataFrame, css_class: str = "citation") -> DataFram
 def quote_page_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Extract citation blocks from stored pages and write them as a table."""
     out = run_folder(spark, "quote_page_extraction")
-    extract_citations(read_table(spark, folder, "quote_pages")).write.mode("overwrite").parquet(out)
+    extract_citations(read_table(spark, folder, "quote_pages")).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from aerolith.functions.columns import epoch_nanos_to_timestamp
 from aerolith.functions.json import MOTION_SCHEMA, PULSE_SCHEMA, all_missing, all_present, decode_json
 from aerolith.operators.aggregates import cube_means, window_counts
-from aerolith.session import job_folder, run_folder
+from aerolith.session import run_folder
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
 from aerolith.streaming.sequences import sequence_alerts
@@ -98,8 +98,8 @@ def read_wearer_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def wearer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wearer dimension and write it as a table."""
-    out = job_folder(spark, "wearer_dimension", folder)
-    wearer_dimension(read_table(spark, folder, "wearers")).write.mode("overwrite").parquet(out)
+    out = run_folder(spark, "wearer_dimension")
+    wearer_dimension(read_table(spark, folder, "wearers")).write.parquet(out)
     return spark.read.parquet(out)
 
 

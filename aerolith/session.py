@@ -66,12 +66,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/aerolith/{job}/{uuid.uuid4().hex}"
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over ``source``, so a rerun overwrites it."""
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:16]
-    return f"{work_root(spark)}/aerolith/{job}/{tag}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 

@@ -6,7 +6,8 @@ shapes cover the jobs:
 
 * ``append``: new rows are appended to a Parquet (or JSON, CSV) folder by
   the file sink, whose commit log makes each micro-batch exactly-once.
-* ``complete``: the whole result table is rewritten on every trigger.
+* ``complete``: every trigger writes the whole result table into its own
+  epoch folder; ``latest_epoch`` reads the newest one.
 * ``update``: each trigger writes only the changed keys into its own epoch
   folder; ``latest_per_key`` reads back the current value of every key.
 
@@ -52,9 +53,10 @@ def start_append(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
 
 
 def start_complete(sdf: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Rewrite the whole aggregated table at ``path`` on every trigger."""
+    """Write the whole aggregated table on every trigger, one folder per
+    epoch. A replayed epoch rewrites only its own folder."""
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
     writer = sdf.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _finish(_with_trigger(writer, trigger).start(), trigger)
@@ -110,7 +112,21 @@ def drain_complete(spark: SparkSession, job: str, sdf: DataFrame) -> DataFrame:
     """Run a complete-mode query until drained; return the final table."""
     run = run_folder(spark, job)
     start_complete(sdf, f"{run}/out", f"{run}/checkpoint")
-    return read_or_empty(spark, f"{run}/out", sdf.schema)
+    return latest_epoch(spark, f"{run}/out", sdf.schema)
+
+
+def latest_epoch(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest epoch folder written by ``start_complete`` (empty if none)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
+              if st.getPath().getName().startswith("epoch=")]
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/epoch={max(epochs)}")
 
 
 def drain_updates(spark: SparkSession, job: str, sdf: DataFrame, keys: list[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def test_matches_sql(spark, request, name, which):
     assert_same_rows(getattr(flights, name)(spark, folder), sql, folder)
 
 
-def test_load_quarantines_and_overwrites(spark, odd):
+def test_load_quarantines_and_reruns(spark, odd):
     first = flights.flight_segment_load(spark, odd).count()
     again = flights.flight_segment_load(spark, odd)
     assert again.count() == first
