@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from aerolith.functions.columns import epoch_nanos_to_timestamp
 from aerolith.functions.json import MOTION_SCHEMA, PULSE_SCHEMA, all_missing, all_present, decode_json
 from aerolith.operators.aggregates import cube_means, window_counts
-from aerolith.session import run_folder
+from aerolith.session import cut_lineage, run_folder
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
 from aerolith.streaming.sequences import sequence_alerts
@@ -104,7 +104,10 @@ def wearer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return wearer_dimension(read_table(spark, folder, "wearers"))
+    """The wearer dimension, materialised once: a stream-static join
+    re-evaluates its static side in every micro-batch, so it should read a
+    stored table rather than recompute the de-duplication each time."""
+    return cut_lineage(wearer_dimension(read_table(spark, folder, "wearers")))
 
 
 # --- clean ingestion ---------------------------------------------------------------------

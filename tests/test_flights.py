@@ -152,14 +152,15 @@ def test_payload_ols_by_carrier(spark, sf001):
     by = {}
     for r in rows:
         by.setdefault(r[1], []).append(r[2:])
-    for carrier, data in list(by.items())[:60]:
+    assert set(got) == set(by)
+    for carrier, data in by.items():
         arr = np.array(data, dtype=float)
-        ref = _ols(arr[:, 1:], arr[:, 0]) if len(arr) > 6 else None
+        ref = _ols(arr[:, 1:], arr[:, 0])
         g = got[carrier]
         assert g.n == len(arr)
         vals = [g.intercept, g.b_seats, g.b_passengers, g.b_freight, g.b_mail, g.b_distance]
         if ref is None:
-            assert all(v is None for v in vals) or len(arr) > 6
+            assert all(v is None for v in vals)
         else:
             assert np.allclose(vals, ref, rtol=1e-4, atol=1e-4 * max(1.0, abs(ref).max()))
 
