@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from aerolith.operators.ordering import ordered_position
 from aerolith.operators.sampling import bernoulli_sample, sample_exactly

@@ -145,7 +145,6 @@ def test_pairs_law(spark, sf001):
 
 
 def test_running_median_example_and_job(spark, sf001):
-    from aerolith.streaming.runner import drain_updates
     lines = spark.createDataFrame([(i + 1, json.dumps({
         "Arrival_Time": 10**18 + i, "Creation_Time": 10**18 + i, "Device": "d", "Index": i, "Model": "m",
         "User": "u", "bpm": b})) for i, b in enumerate([5, 15, 1, 3])], "line_no long, value string")
