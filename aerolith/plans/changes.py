@@ -56,6 +56,8 @@ def start_relay(sdf: DataFrame, out: str, checkpoint: str, trigger: str | None =
 
 
 def change_feed_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay change messages as clean JSON lines: invalid JSON skipped, bulky nested keys
+    removed; restartable without loss or repeats."""
     run = run_folder(spark, "change_feed_clean")
     sdf = relay_query(spark, folder)
     start_relay(sdf, f"{run}/out", f"{run}/checkpoint")
@@ -75,6 +77,7 @@ def change_log_stream(spark: SparkSession, folder: str, trigger: str | None = No
 
 
 def changes_per_wiki_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running number of changes per wiki, the whole table re-emitted on every trigger."""
     sdf = change_stream(spark, folder).groupBy("wiki").agg(F.count(F.lit(1)).alias("changes"))
     return runner.drain_complete(spark, "changes_per_wiki_stream", sdf)
 

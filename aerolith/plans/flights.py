@@ -105,6 +105,7 @@ SELECT year, month, count(DISTINCT segment_id) AS flights FROM flight_segments G
 
 
 def monthly_passenger_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Total passengers per (year, month) over distinct segments; NULL when all are NULL."""
     s = segments(spark, folder, ["year", "month", "passengers"])
     return s.groupBy("year", "month").agg(F.sum("passengers").alias("passengers"))
 
@@ -116,6 +117,7 @@ SELECT year, month, sum(passengers) AS passengers FROM s GROUP BY year, month
 
 
 def year_month_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-by-month table of distinct segment counts, 0 in empty cells."""
     df = read_table(spark, folder, SEGMENTS).select("year", "month", "segment_id")
     distinct = df.distinct()
     return agg.crosstab_counts(distinct, "year", "month", list(range(1, 13)),
@@ -171,6 +173,8 @@ FROM s GROUP BY carrier
 
 
 def carrier_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and year: segments, performed departures, passengers, seats and load
+    factor."""
     s = segments(spark, folder, ["carrier", "year", "departures_performed", "passengers", "seats"])
     out = s.groupBy("carrier", "year").agg(
         F.count(F.lit(1)).alias("segments"), F.sum("departures_performed").alias("departures"),
@@ -188,6 +192,8 @@ FROM s GROUP BY carrier, year
 
 
 def segment_departure_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct segment, the relative gap between scheduled and performed departures;
+    NULL instead of a division error."""
     s = segments(spark, folder, ["carrier", "departures_scheduled", "departures_performed"])
     return s.select("segment_id", "carrier",
                     relative_gap("departures_scheduled", "departures_performed").alias("gap"))
@@ -221,6 +227,8 @@ FROM g ORDER BY overconfidence, carrier LIMIT 10
 
 
 def top_destinations_2018(spark: SparkSession, folder: str, year: int = 2018, k: int = 10) -> DataFrame:
+    """The ``k`` destinations with the most passengers in ``year``, ranked; the year filter
+    reaches the Parquet scan."""
     s = segments(spark, folder, ["dest", "passengers"], where=F.col("year") == year)
     sums = s.where(F.col("passengers").isNotNull()).groupBy("dest").agg(F.sum("passengers").alias("passengers"))
     ranked = ordering.top_k(sums, [F.col("passengers").desc(), F.col("dest").asc()], k)
@@ -236,6 +244,8 @@ FROM g ORDER BY passengers DESC, dest LIMIT 10
 
 
 def route_top_k_per_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each year the ``k`` routes (origin, destination) with the most passengers,
+    ranked."""
     s = segments(spark, folder, ["year", "origin", "dest", "passengers"])
     sums = s.where(F.col("passengers").isNotNull()).groupBy("year", "origin", "dest") \
         .agg(F.sum("passengers").alias("passengers"))
@@ -256,6 +266,8 @@ SELECT year, rank, origin, dest, passengers FROM r WHERE rank <= 10
 # --- arg-max and summaries ---------------------------------------------------------
 
 def longest_air_time_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest air time and the carrier that flew it (greatest carrier code on a tie);
+    copies cannot change a maximum, so no de-duplication is needed."""
     df = read_table(spark, folder, SEGMENTS).select("air_time", "carrier")
     return agg.argmax_by_group(df, [], "air_time", ["carrier"])
 
@@ -268,6 +280,8 @@ FROM flight_segments
 
 
 def carrier_longest_route_2000(spark: SparkSession, folder: str, year: int = 2000) -> DataFrame:
+    """Per carrier, the longest distance flown in ``year`` and the origin and destination
+    of that segment (greatest pair on a tie)."""
     s = read_table(spark, folder, SEGMENTS).select("year", "carrier", "distance", "origin", "dest") \
         .where(F.col("year") == year)
     # Copies are identical, so they cannot change a maximum: no de-duplication needed.
@@ -306,6 +320,8 @@ FROM s GROUP BY carrier
 
 
 def flight_measures_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine segment measures reshaped to one row per (segment, measure), NULL values
+    kept."""
     s = segments(spark, folder, FLIGHT_MEASURES)
     return s.unpivot("segment_id", FLIGHT_MEASURES, "measure", "value")
 
@@ -373,6 +389,7 @@ FROM m
 
 
 def carrier_year_completion_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and year, the number of monthly completion rates and their product."""
     m = monthly_completion(spark, folder)
     return m.groupBy("carrier", "year").agg(
         F.count("completion").alias("months"), F.product("completion").alias("product"))
@@ -414,6 +431,8 @@ SELECT flight_date, passengers, ma5, CASE WHEN r >= 10 THEN ma10a END AS ma10 FR
 
 
 def segment_global_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The 1-based position of every distinct segment in (date, id) order, computed from
+    range partitions and per-range counts rather than one sorted task."""
     s = segments(spark, folder, ["year", "month", "day"])
     placed = ordering.ordered_position(s, ORDER, position_col="position")
     return placed.select("segment_id", date_from_parts("year", "month", "day").alias("flight_date"), "position")
@@ -429,17 +448,26 @@ FROM s
 
 def rolling_payload_regression(spark: SparkSession, folder: str, width: int = 1000,
                                block_rows: int = 200_000) -> DataFrame:
+    """Least squares of payload on seats, passengers, freight, mail and distance over every
+    trailing window of ``width`` segments in date order (complete rows only); one
+    coefficient row per window end, NULL when the window is rank-deficient. Windows are
+    computed in parallel blocks, never one task over all rows."""
     s = segments(spark, folder, ["year", "month", "day", "payload", *REGRESSORS])
     return rolling.rolling_ols(s, ORDER, "payload", REGRESSORS, COEFFICIENTS, "segment_id", width, block_rows)
 
 
 def payload_ols_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent least-squares fits of payload on five traffic measures, one per carrier,
+    stacked; each carrier reduces to one row of moments, so a hot carrier costs no more
+    than a cold one."""
     s = segments(spark, folder, ["carrier", "payload", *REGRESSORS])
     return stats.ols_by_group(s, ["carrier"], "payload", REGRESSORS, COEFFICIENTS)
 
 
 def carrier_sliding_passenger_sum(spark: SparkSession, folder: str, width: int = 10,
                                   block_rows: int = 1_000_000) -> DataFrame:
+    """Per carrier, passengers summed over each trailing window of ``width`` segments in
+    date order (from the ``width``-th segment on)."""
     s = segments(spark, folder, ["carrier", "year", "month", "day", "passengers"])
     out = rolling.sliding_sum_by_group(s, ["carrier"], ORDER, "passengers", width, "window_sum", block_rows)
     return out.select("segment_id", "carrier", "window_sum")
@@ -457,6 +485,8 @@ SELECT segment_id, carrier, CAST(window_sum AS DOUBLE) AS window_sum FROM w WHER
 
 
 def carrier_running_median_passengers(spark: SparkSession, folder: str, block_rows: int = 200_000) -> DataFrame:
+    """For each segment, the exact median of its carrier's passengers up to and including
+    it in date order."""
     s = segments(spark, folder, ["carrier", "year", "month", "day", "passengers"])
     out = rolling.running_median_by_group(s, ["carrier"], ORDER, "passengers", ["segment_id"],
                                           "running_median", block_rows)
@@ -466,6 +496,7 @@ def carrier_running_median_passengers(spark: SparkSession, folder: str, block_ro
 # --- medians ---------------------------------------------------------------------------
 
 def exact_median_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact interpolated median of passengers, answered by SQL over a registered view."""
     s = segments(spark, folder, ["passengers"])
     return quantiles.exact_quantile_sql(spark, s, "passengers", "segment_passengers")
 
@@ -477,11 +508,15 @@ SELECT count(passengers) AS n, quantile_cont(passengers, 0.5) AS median FROM s
 
 
 def approx_passenger_median(spark: SparkSession, folder: str, rel_error: float = 1e-5) -> DataFrame:
+    """An observed passenger value within a relative rank error of the median (quantile
+    sketch, no interpolation)."""
     s = segments(spark, folder, ["passengers"])
     return quantiles.approx_quantile(s, "passengers", 0.5, rel_error)
 
 
 def lower_middle_order_statistic(spark: SparkSession, folder: str) -> DataFrame:
+    """The floor(n/2)-th smallest passenger value (the sort-and-pick median), found by
+    bracketing rather than a full sort."""
     s = segments(spark, folder, ["passengers"])
     out = quantiles.exact_quantile_by_group(s, "passengers", ranks=quantiles.lower_middle_ranks)
     return out.select("n", F.floor(F.col("n") / 2).cast("long").alias("k"), "value")
@@ -495,6 +530,8 @@ SELECT n, n // 2 AS k, passengers AS value FROM r WHERE rk = n // 2
 
 
 def carrier_exact_median_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median payload per carrier without gathering any carrier's values in one
+    place."""
     s = segments(spark, folder, ["carrier", "payload"])
     out = quantiles.exact_quantile_by_group(s, "payload", ["carrier"])
     return out.select("carrier", "n", F.col("value").alias("median"))
@@ -527,6 +564,8 @@ def median_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # --- likelihood, density and samples ----------------------------------------------------
 
 def passenger_log_likelihood_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal log-likelihood of all passenger values for each (mu, sigma) on a fixed grid,
+    from one pass of sufficient statistics."""
     s = segments(spark, folder, ["passengers"])
     return stats.normal_log_likelihood_grid(s, "passengers", list(range(500, 3001, 500)), [500, 1000, 1500, 2000])
 
@@ -542,6 +581,8 @@ FROM g, s GROUP BY mu, sigma
 
 
 def normal_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal density with the sample mean and deviation of passengers on mean +- 200 in
+    steps of 10."""
     s = segments(spark, folder, ["passengers"])
     return stats.normal_density_grid(s, "passengers", 200, 10)
 
@@ -555,21 +596,28 @@ FROM m, range(-200, 201, 10) t(o) WHERE n >= 2
 
 
 def bernoulli_segment_sample(spark: SparkSession, folder: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
+    """Each distinct segment kept with probability ``fraction``, decided by a hash of seed
+    and id (repeatable, partition-independent)."""
     s = segments(spark, folder, ["carrier", "year", "month", "passengers"])
     return sampling.bernoulli_sample(s, fraction, seed, "segment_id") \
         .select("segment_id", "carrier", "year", "month", "passengers")
 
 
 def uniform_segment_sample(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` distinct segments, uniformly and repeatably by seed."""
     s = segments(spark, folder, ["carrier", "passengers"])
     return sampling.sample_exactly(s, n, seed, "segment_id").select("segment_id", "carrier", "passengers")
 
 
 def sampling_precision_curve(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Mean, deviation and standard error of passengers for nested uniform samples of 80 to
+    40,960 segments."""
     s = segments(spark, folder, ["passengers"])
     return stats.sampling_precision(s, "passengers", "segment_id", [40 * 2 ** k for k in range(1, 11)], seed)
 
 
 def bootstrap_mean_interval(spark: SparkSession, folder: str, replicates: int = 200, seed: int = 42) -> DataFrame:
+    """Percentile bootstrap 95% interval of mean passengers from ``replicates`` Poisson-
+    weighted replicates."""
     s = segments(spark, folder, ["passengers"])
     return stats.bootstrap_mean_interval(s, "passengers", "segment_id", replicates, seed)

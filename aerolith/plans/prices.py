@@ -56,4 +56,6 @@ def normalize_prices(rows: DataFrame) -> DataFrame:
 
 
 def price_sheet_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Published price-sheet cells turned into vCPU counts, GiB, exact prices, currency and
+    billing period."""
     return normalize_prices(read_table(spark, folder, "price_rows"))

@@ -52,6 +52,8 @@ GROUP BY character
 
 
 def quote_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per single-space token of every quote, with its 1-based position; empty
+    tokens kept."""
     q = with_text(spark, folder)
     return q.select("line_no", "character", F.posexplode(space_tokens("quote")).alias("p", "token")) \
         .select("line_no", (F.col("p") + 1).cast("int").alias("position"), "character", "token")
@@ -68,6 +70,7 @@ FROM t, range(1, len(toks) + 1) r(i)
 
 
 def quote_text_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of quotes and their total length in Unicode code points."""
     q = with_text(spark, folder)
     return q.agg(F.count(F.lit(1)).alias("quotes"),
                  F.coalesce(F.sum(char_count("quote")), F.lit(0)).cast("long").alias("characters"))

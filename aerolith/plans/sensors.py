@@ -122,10 +122,14 @@ def ingest_pulse(spark: SparkSession, folder: str, out: str, checkpoint: str, tr
 
 
 def motion_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the accelerometer line stream, keep complete records, add event time and
+    append them to files (restartable from the checkpoint)."""
     return runner.drain_append(spark, "motion_stream_clean", motion_stream(spark, folder))
 
 
 def pulse_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the heart-rate line stream, keep complete records, add event time and append
+    them to files."""
     return runner.drain_append(spark, "pulse_stream_clean", pulse_stream(spark, folder))
 
 
@@ -140,6 +144,8 @@ def error_counts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def motion_error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of empty and good accelerometer records before (raw) and after
+    (clean) cleaning."""
     return runner.drain_complete(spark, "motion_error_counts", error_counts_query(spark, folder))
 
 
@@ -158,23 +164,29 @@ def activity_count_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stairs_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean accelerometer records whose activity contains 'stairs', with their axes."""
     sdf = motion_stream(spark, folder).where(F.col("gt").contains("stairs")) \
         .select("line_no", "User", "gt", "x", "y", "z")
     return runner.drain_append(spark, "stairs_readings", sdf)
 
 
 def activity_model_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean x, y, z for every combination of activity and device model with subtotals and a
+    grand total (``level`` is the grouping id)."""
     sdf = cube_means(motion_stream(spark, folder), ["gt", "Model"], ["x", "y", "z"])
     return runner.drain_complete(spark, "activity_model_cube", sdf).select(
         "gt", "Model", "level", "records", "mean_x", "mean_y", "mean_z")
 
 
 def motion_tumbling_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean accelerometer records per 5-second event-time window, late records included."""
     sdf = window_counts(motion_stream(spark, folder), "event_time", "5 seconds")
     return runner.drain_updates(spark, "motion_tumbling_counts", sdf, ["window_start"])
 
 
 def motion_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean accelerometer records per 10-second event-time window starting every 5
+    seconds, late records included."""
     sdf = window_counts(motion_stream(spark, folder), "event_time", "10 seconds", "5 seconds")
     return runner.drain_updates(spark, "motion_sliding_counts", sdf, ["window_start"])
 
@@ -187,6 +199,8 @@ def late_window_counts(spark: SparkSession, folder: str, delay: str = "10 minute
 
 
 def readings_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean accelerometer and heart-rate records appended into one table, columns matched
+    by name."""
     motion = motion_stream(spark, folder).select(
         F.lit("motion").alias("source"), "line_no", "User", "event_time", "gt", "x", "y", "z")
     pulse = pulse_stream(spark, folder).select(
@@ -204,6 +218,8 @@ def enriched_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean accelerometer records joined to their wearer's name as they stream in; unknown
+    users are dropped."""
     sdf = enriched_query(spark, folder).select(
         "line_no", "User", "first_name", "last_name", "gt", "x", "y", "z", "event_time")
     return runner.drain_append(spark, "stream_enrich_readings", sdf)
@@ -251,6 +267,8 @@ def pairs_query(spark: SparkSession, folder: str, within: str | None = None) ->
 
 
 def motion_pulse_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean accelerometer record paired with every clean heart-rate record of the
+    same wearer across the two streams."""
     return runner.drain_append(spark, "motion_pulse_pairs", pairs_query(spark, folder))
 
 
@@ -264,6 +282,7 @@ def running_median_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pulse_running_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wearer, reading count and exact median heart rate, updated as readings arrive."""
     return runner.drain_updates(spark, "pulse_running_median", running_median_query(spark, folder), ["User"])
 
 
