@@ -621,3 +621,24 @@ def bootstrap_mean_interval(spark: SparkSession, folder: str, replicates: int =
     weighted replicates."""
     s = segments(spark, folder, ["passengers"])
     return stats.bootstrap_mean_interval(s, "passengers", "segment_id", replicates, seed)
+
+
+def carrier_distance_load_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and year, passenger-miles, seat-miles and their ratio (the
+    distance-weighted load factor), over distinct segments where passengers,
+    seats and distance are all known; NULL ratio when seat-miles are 0."""
+    known = F.col("passengers").isNotNull() & F.col("seats").isNotNull() & F.col("distance").isNotNull()
+    s = segments(spark, folder, ["carrier", "year", "passengers", "seats", "distance"], where=known)
+    out = s.groupBy("carrier", "year").agg(
+        F.sum(F.col("passengers") * F.col("distance")).alias("passenger_miles"),
+        F.sum(F.col("seats") * F.col("distance")).alias("seat_miles"))
+    return out.withColumn("load_factor", safe_ratio("passenger_miles", "seat_miles"))
+
+
+CARRIER_DISTANCE_LOAD_FACTOR_SQL = """
+WITH s AS (SELECT DISTINCT segment_id, carrier, year, passengers, seats, distance FROM flight_segments
+           WHERE passengers IS NOT NULL AND seats IS NOT NULL AND distance IS NOT NULL)
+SELECT carrier, year, sum(passengers * distance) AS passenger_miles, sum(seats * distance) AS seat_miles,
+       sum(passengers * distance) / nullif(sum(seats * distance), 0) AS load_factor
+FROM s GROUP BY carrier, year
+"""

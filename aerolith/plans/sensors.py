@@ -339,3 +339,33 @@ def wearer_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("motion_readings", F.lit(0)).cast("long").alias("motion_readings"),
                       F.coalesce("activities", F.lit(0)).cast("long").alias("activities"), "top_activity",
                       F.coalesce("pulse_readings", F.lit(0)).cast("long").alias("pulse_readings"), "mean_bpm")
+
+
+def sessions_from_events(events: DataFrame, key: str, time_col: str, gap_minutes: int = 5) -> DataFrame:
+    """Sessions of events per ``key``: a gap longer than ``gap_minutes``
+    between consecutive events starts a new session.
+
+    Events are first reduced to one row per key and minute (count, first and
+    last time): events inside one minute are never split by a longer gap, so
+    sessions can be cut between minute buckets exactly. The ordered window
+    then runs over at most one row per key and minute, however many events a
+    busy key has.
+    """
+    minute = F.date_trunc("minute", time_col)
+    buckets = events.groupBy(key, minute.alias("_minute")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+    w = Window.partitionBy(key).orderBy("_minute")
+    gap = F.col("_first").cast("double") - F.lag(F.col("_last").cast("double")).over(w)
+    starts = buckets.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_n").alias("records")).drop("_session")
+
+
+def wearer_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = 5) -> DataFrame:
+    """Per wearer, sessions of clean accelerometer records separated by more
+    than ``gap_minutes`` of silence: first and last event time and records."""
+    motion = motion_batch(spark, folder).select("User", "event_time")
+    return sessions_from_events(motion, "User", "event_time", gap_minutes).select(
+        "User", "session_start", "session_end", F.col("records").cast("long").alias("records"))

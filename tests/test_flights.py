@@ -19,7 +19,7 @@ WITH_SQL = [
     "distance_range_shards", "cumulative_completion_product", "carrier_year_completion_product",
     "daily_passenger_moving_average", "segment_global_order", "carrier_sliding_passenger_sum",
     "exact_median_passengers", "lower_middle_order_statistic", "carrier_exact_median_payload",
-    "passenger_log_likelihood_grid", "normal_density_grid",
+    "passenger_log_likelihood_grid", "normal_density_grid", "carrier_distance_load_factor",
 ]
 
 

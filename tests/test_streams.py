@@ -210,3 +210,22 @@ def test_stairs_and_cube(spark, sf001):
     total = sensors.motion_batch(spark, sf001).count()
     assert cube[(None, None, 3)] == total
     assert sum(v for (g, m, lv), v in cube.items() if lv == 0) == total
+
+
+def test_activity_sessions_brute_force(spark, sf001):
+    got = sorted((r.User, r.session_start, r.session_end, r.records)
+                 for r in sensors.wearer_activity_sessions(spark, sf001).collect())
+    pdf = sensors.motion_batch(spark, sf001).select("User", "event_time").toPandas().sort_values(["User", "event_time"])
+    expected = []
+    for user, grp in pdf.groupby("User"):
+        times = list(grp["event_time"])
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > 300:
+                expected.append((user, start.to_pydatetime(), prev.to_pydatetime(), n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        expected.append((user, start.to_pydatetime(), prev.to_pydatetime(), n))
+    assert got == sorted(expected)
