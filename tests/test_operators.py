@@ -37,3 +37,34 @@ def test_samples_do_not_depend_on_partitions(spark):
     c = {r.id for r in sample_exactly(df.repartition(3), 100, 42, "id").collect()}
     d = {r.id for r in sample_exactly(df.repartition(13), 100, 42, "id").collect()}
     assert c == d and len(c) == 100
+
+
+def test_matrix_products(spark):
+    from aerolith.operators.matrix import gram_matrix, multiply_entries
+    rng = np.random.default_rng(2)
+    a = rng.integers(0, 5, size=(4, 3)).astype(float)
+    b = rng.integers(0, 5, size=(3, 2)).astype(float)
+    entries = lambda m: spark.createDataFrame(
+        [(i, j, float(m[i, j])) for i in range(m.shape[0]) for j in range(m.shape[1]) if m[i, j]], "i int, j int, value double")
+    got = {(r.i, r.j): r.value for r in multiply_entries(entries(a), entries(b)).collect()}
+    want = a @ b
+    assert all(got.get((i, j), 0.0) == want[i, j] for i in range(4) for j in range(2))
+    x = rng.integers(0, 17, size=(50, 6))
+    rows = spark.createDataFrame([(list(map(int, r)),) for r in x], "v array<int>").repartition(3)
+    g = {(r.i, r.j): r.value for r in gram_matrix(rows, "v", 6).collect()}
+    assert len(g) == 36 and all(g[(i, j)] == float((x.T @ x)[i, j]) for i in range(6) for j in range(6))
+
+
+def test_map_reduce_and_denormalize(spark):
+    from pyspark.sql import functions as F
+    from aerolith.operators.aggregates import map_reduce
+    from aerolith.operators.joins import denormalize
+    df = spark.createDataFrame([("a", 2.0, 5.0), ("a", None, 7.0), ("b", 3.0, None)], "k string, p double, t double")
+    p = F.coalesce(F.col("p"), F.lit(0.0))
+    got = {r.k: tuple(r)[1:] for r in map_reduce(
+        df.repartition(3), ["k"], {"n": F.lit(1), "s": p, "ss": p * p, "m": F.col("t")},
+        {"n": F.sum, "s": F.sum, "ss": F.sum, "m": F.max}).collect()}
+    assert got == {"a": (2, 2.0, 4.0, 7.0), "b": (1, 3.0, 9.0, None)}
+    dim1 = spark.createDataFrame([("a", "x")], "k1 string, attr string")
+    wide = denormalize(df, [(dim1, "k", "k1")])
+    assert wide.count() == 2 and "attr" in wide.columns
