@@ -232,3 +232,25 @@ def test_quantile_examples(spark):
         assert exact_quantile_by_group(df, "v", ranks=lower_middle_ranks).collect()[0].value == lower
     single = spark.createDataFrame([(1.0,)], "v double")
     assert exact_quantile_by_group(single, "v", ranks=lower_middle_ranks).count() == 0
+
+
+def test_load_fails_on_type_mismatch(spark, scratch):
+    # A made-up export whose year column arrived as text.
+    bad = spark.createDataFrame([(1, "2001", 1, 1, "AA", "X", "Y")],
+                                "segment_id long, year string, month int, day int, carrier string, origin string, dest string")
+    bad.write.parquet(f"{scratch}/src")
+    with pytest.raises(Exception):
+        flights.load_segments(spark, f"{scratch}/src", f"{scratch}/table", f"{scratch}/quarantine").count()
+
+
+def test_load_keeps_codes_and_quarantines(spark, scratch):
+    from aerolith.sources.tables import FLIGHT_SEGMENT_SCHEMA
+    rows = [(1, 2001, 2, 29, " aa", "X", "Y"), (2, 2000, 2, 29, "BB", "X", "Y"), (3, 2000, 13, 1, "CC", "X", "Y"),
+            (4, 2000, 1, 1, None, "X", "Y"), (None, 2000, 1, 2, "DD", "X", "Y"), (2, 2000, 2, 29, "BB", "X", "Y")]
+    full = [r + (None,) * 9 + (None,) for r in rows]
+    spark.createDataFrame(full, FLIGHT_SEGMENT_SCHEMA).write.parquet(f"{scratch}/src")
+    table = flights.load_segments(spark, f"{scratch}/src", f"{scratch}/table", f"{scratch}/quarantine")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert sorted(r.segment_id for r in table.collect()) == [2, 2]
+    assert table.count() + quarantine.count() == len(rows)
+    assert {r.reason for r in quarantine.collect()} == {"invalid date", "missing carrier", "missing segment_id"}
