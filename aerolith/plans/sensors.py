@@ -51,12 +51,12 @@ def clean_pulse(decoded: DataFrame) -> DataFrame:
         "event_time", epoch_nanos_to_timestamp("Creation_Time"))
 
 
-def motion_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_motion(decode_motion(stream_table(spark, folder, "motion_feed")))
+def motion_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 64) -> DataFrame:
+    return clean_motion(decode_motion(stream_table(spark, folder, "motion_feed", files_per_trigger)))
 
 
-def pulse_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_pulse(decode_pulse(stream_table(spark, folder, "pulse_feed")))
+def pulse_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 64) -> DataFrame:
+    return clean_pulse(decode_pulse(stream_table(spark, folder, "pulse_feed", files_per_trigger)))
 
 
 def motion_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +149,8 @@ def motion_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     return runner.drain_complete(spark, "motion_error_counts", error_counts_query(spark, folder))
 
 
-def activity_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return motion_stream(spark, folder).groupBy("gt").agg(F.count(F.lit(1)).alias("records"))
+def activity_counts_query(spark: SparkSession, folder: str, files_per_trigger: int | None = 64) -> DataFrame:
+    return motion_stream(spark, folder, files_per_trigger).groupBy("gt").agg(F.count(F.lit(1)).alias("records"))
 
 
 def activity_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,10 +274,10 @@ def motion_pulse_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- per-wearer state ----------------------------------------------------------------------
 
-def running_median_query(spark: SparkSession, folder: str) -> DataFrame:
+def running_median_query(spark: SparkSession, folder: str, files_per_trigger: int | None = 64) -> DataFrame:
     """Exact per-user median heart rate. The aggregate keeps a count per
     distinct rate in each user's state, bounded by the 60-200 rate range."""
-    return pulse_stream(spark, folder).groupBy("User").agg(
+    return pulse_stream(spark, folder, files_per_trigger).groupBy("User").agg(
         F.count(F.lit(1)).alias("readings"), F.percentile(F.col("bpm").cast("double"), 0.5).alias("median_bpm"))
 
 

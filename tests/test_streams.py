@@ -229,3 +229,28 @@ def test_activity_sessions_brute_force(spark, sf001):
             n += 1
         expected.append((user, start.to_pydatetime(), prev.to_pydatetime(), n))
     assert got == sorted(expected)
+
+
+def _split_feed(spark, folder, name, parts, dest):
+    lines = spark.read.parquet(f"{folder}/{name}.parquet").orderBy("line_no").toPandas()
+    step = -(-len(lines) // parts)
+    chunks = [lines.iloc[i:i + step] for i in range(0, len(lines), step)]
+    return chunks, (lambda i: chunks[i].to_parquet(f"{dest}/{name}.parquet" if i == 0 else f"{dest}/{name}-{i:04d}.parquet"))
+
+
+def test_updates_over_batches_and_restart(spark, odd):
+    src = tempfile.mkdtemp(prefix="aerolith-feed-")
+    run = tempfile.mkdtemp(prefix="aerolith-upd-")
+    chunks, write = _split_feed(spark, odd, "pulse_feed", 3, src)
+    write(0)
+    write(1)
+    runner.start_update(sensors.running_median_query(spark, src, files_per_trigger=1), f"{run}/out", f"{run}/ck")
+    assert runner.path_exists(spark, f"{run}/out/epoch=1")
+    write(2)
+    runner.start_update(sensors.running_median_query(spark, src, files_per_trigger=1), f"{run}/out", f"{run}/ck")
+    got = {r.User: (r.readings, r.median_bpm) for r in runner.latest_per_key(spark, f"{run}/out", ["User"]).collect()}
+    pdf = sensors.pulse_batch(spark, odd).select("User", "bpm").toPandas()
+    expected = {u: (len(g), float(g["bpm"].median())) for u, g in pdf.groupby("User")}
+    assert got.keys() == expected.keys()
+    for u, (n, m) in expected.items():
+        assert got[u][0] == n and got[u][1] == pytest.approx(m)

@@ -154,3 +154,20 @@ def test_price_job_types(spark, sf001):
     df = prices.price_sheet_normalize(spark, sf001)
     assert dict(df.dtypes)["memory_gib"] == "decimal(18,6)" and dict(df.dtypes)["vcpu"] == "int"
     assert df.count() == spark.read.parquet(f"{sf001}/price_rows.parquet").count()
+
+
+def test_relay_restart_neither_loses_nor_repeats(spark, odd):
+    import tempfile
+    src = tempfile.mkdtemp(prefix="aerolith-changes-")
+    run = tempfile.mkdtemp(prefix="aerolith-relay-")
+    events = spark.read.parquet(f"{odd}/change_feed.parquet").orderBy("seq").toPandas()
+    half = len(events) // 2
+    events.iloc[:half].to_parquet(f"{src}/change_feed.parquet")
+    changes.start_relay(changes.relay_query(spark, src), f"{run}/out", f"{run}/ck")
+    events.iloc[half:].to_parquet(f"{src}/change_feed-0002.parquet")
+    changes.start_relay(changes.relay_query(spark, src), f"{run}/out", f"{run}/ck")
+    table = spark.read.parquet(f"{run}/out/table")
+    lines = spark.read.text(f"{run}/out/lines")
+    expected = changes.change_feed_clean(spark, odd)
+    assert sorted(r.seq for r in table.collect()) == sorted(r.seq for r in expected.collect())
+    assert lines.count() == table.count()
