@@ -311,6 +311,16 @@ def carrier_passenger_moments(spark: SparkSession, folder: str) -> DataFrame:
     return agg.finalize_moments(agg.merge_moment_summaries([stored], ["carrier"]), ["carrier"])
 
 
+def update_passenger_moments(spark: SparkSession, stored: str, new_segments: DataFrame, out: str) -> DataFrame:
+    """Merge the summary of a new batch of segments into the summary stored
+    at ``stored`` and write the merged summary to ``out``. Only the stored
+    summary (one row per carrier) and the new rows are read."""
+    merged = agg.merge_moment_summaries(
+        [spark.read.parquet(stored), agg.moment_summary(new_segments, ["carrier"], "passengers")], ["carrier"])
+    merged.write.parquet(out)
+    return agg.finalize_moments(spark.read.parquet(out), ["carrier"])
+
+
 CARRIER_PASSENGER_MOMENTS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM flight_segments)
 SELECT carrier, count(passengers) AS n, avg(passengers) AS mean, var_pop(passengers) AS var_pop,
