@@ -270,3 +270,24 @@ def test_moment_store_update_equals_one_pass(spark, sf001, scratch):
         assert m.n == w.n
         for f in ("mean", "var_pop", "var_samp"):
             assert (m[f] is None and w[f] is None) or m[f] == pytest.approx(w[f], rel=1e-9)
+
+
+def test_rolling_regression_full_width(spark, sf001):
+    got = {r.segment_id: r for r in flights.rolling_payload_regression(spark, sf001).collect()}
+    con = duck(sf001)
+    rows = np.array(con.execute(
+        "SELECT DISTINCT segment_id, year, month, day, payload, seats, passengers, freight, mail, distance "
+        "FROM flight_segments WHERE payload IS NOT NULL AND seats IS NOT NULL AND passengers IS NOT NULL "
+        "AND freight IS NOT NULL AND mail IS NOT NULL AND distance IS NOT NULL "
+        "ORDER BY year, month, day, segment_id").fetchall(), dtype=float)
+    width = 1000
+    assert len(got) == max(0, len(rows) - width + 1)
+    for end in list(range(width - 1, len(rows), 613)) + [len(rows) - 1]:
+        win = rows[end - width + 1:end + 1]
+        ref = _ols(win[:, 5:], win[:, 4])
+        r = got[int(rows[end, 0])]
+        vals = [r.intercept, r.b_seats, r.b_passengers, r.b_freight, r.b_mail, r.b_distance]
+        if ref is None:
+            assert all(v is None for v in vals)
+        else:
+            assert np.allclose(vals, ref, rtol=1e-6, atol=1e-6 * max(1.0, abs(ref).max()))
