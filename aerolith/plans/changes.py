@@ -113,7 +113,10 @@ def bot_share_by_wiki_hour(spark: SparkSession, folder: str) -> DataFrame:
     changes = decode_changes(read_table(spark, folder, "change_feed"))
     with_id = changes.where(F.col("id").isNotNull()).dropDuplicates(["id"])
     unique = with_id.unionByName(changes.where(F.col("id").isNull()))
-    out = unique.groupBy("wiki", F.date_trunc("hour", "ts").alias("hour")).agg(
+    # Truncate on epoch seconds so the hour is a UTC hour whatever the
+    # session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    out = unique.groupBy("wiki", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(F.when(F.col("bot") == F.lit(True), 1)).alias("bot_changes"))
     return out.withColumn("bot_share", F.col("bot_changes") / F.col("changes"))
