@@ -351,7 +351,7 @@ def sessions_from_events(events: DataFrame, key: str, time_col: str, gap_minutes
     then runs over at most one row per key and minute, however many events a
     busy key has.
     """
-    minute = F.date_trunc("minute", time_col)
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds(time_col) / 60) * 60)
     buckets = events.groupBy(key, minute.alias("_minute")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
     w = Window.partitionBy(key).orderBy("_minute")
