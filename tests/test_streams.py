@@ -19,7 +19,9 @@ def _rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_clean_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_clean_stream_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     streamed = sensors.motion_stream_clean(spark, sf001)
     batch = sensors.motion_batch(spark, sf001)
     assert _rows(streamed, "line_no", "User", "gt", "event_time") == _rows(batch, "line_no", "User", "gt", "event_time")
@@ -44,7 +46,9 @@ def test_restart_neither_loses_nor_repeats(spark, odd):
     assert again.select("line_no").distinct().count() == expected
 
 
-def test_error_counts_law(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_error_counts_law(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {(r.stage, r.error): r.records for r in sensors.motion_error_counts(spark, sf001).collect()}
     total = spark.read.parquet(f"{sf001}/motion_feed.parquet").count()
     assert sum(v for (stage, _), v in got.items() if stage == "raw") == total
@@ -52,7 +56,9 @@ def test_error_counts_law(spark, sf001):
     assert got[("clean", False)] == sensors.motion_batch(spark, sf001).count()
 
 
-def test_complete_and_update_agree(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_complete_and_update_agree(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     full = _rows(sensors.activity_counts_stream(spark, sf001), "gt", "records")
     updates = _rows(sensors.activity_count_updates(spark, sf001), "gt", "records")
     batch = _rows(sensors.motion_batch(spark, sf001).groupBy("gt").count(), "gt", "count")
@@ -79,7 +85,9 @@ def test_window_examples(spark):
     assert sliding == [(t(-5), 2), (t(0), 3), (t(5), 1)]
 
 
-def test_window_jobs_equal_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_window_jobs_equal_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     from aerolith.operators.aggregates import window_counts
     batch = sensors.motion_batch(spark, sf001)
     assert _rows(sensors.motion_tumbling_counts(spark, sf001), "window_start", "records") == \
@@ -107,7 +115,9 @@ def test_late_windows_within_bounds(spark, sf001):
     assert len(got) == len(set(got))
 
 
-def test_union_law(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_union_law(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     union = sensors.readings_union(spark, sf001)
     assert union.count() == sensors.motion_batch(spark, sf001).count() + sensors.pulse_batch(spark, sf001).count()
     assert union.where((F.col("source") == "pulse") & F.col("gt").isNotNull()).count() == 0
@@ -128,7 +138,9 @@ def test_wearer_dimension_rules(spark, scratch):
     assert [(r.user_code, r.first_name, r.last_name, r.birth_year) for r in dim] == [("w9", "Émile", "Roy", 1970)]
 
 
-def test_join_orders_agree(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_join_orders_agree(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     a = _rows(sensors.wearer_reading_counts(spark, sf001), "user_code", "first_name", "last_name", "readings")
     b = _rows(sensors.reading_counts_then_names(spark, sf001), "user_code", "first_name", "last_name", "readings")
     assert a == b
@@ -136,7 +148,9 @@ def test_join_orders_agree(spark, sf001):
     assert len(dim_codes) == sensors.wearer_dimension_load(spark, sf001).count()
 
 
-def test_pairs_law(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_pairs_law(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     pairs = sensors.motion_pulse_pairs(spark, sf001)
     m = sensors.motion_batch(spark, sf001).groupBy("User").count().withColumnRenamed("count", "m")
     p = sensors.pulse_batch(spark, sf001).groupBy("User").count().withColumnRenamed("count", "p")
@@ -168,7 +182,9 @@ def _brute_alerts(pdf):
     return out
 
 
-def test_sequence_alerts_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sequence_alerts_match_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r.line_no for r in sensors.pulse_sequence_alerts(spark, sf001).collect()}
     expected = _brute_alerts(sensors.pulse_batch(spark, sf001).select("User", "event_time", "line_no", "bpm").toPandas())
     assert got == expected
@@ -191,7 +207,9 @@ def test_sequence_alert_out_of_order(spark, scratch):
     assert [(r.User, r.line_no) for r in got] == [("u", 3)]
 
 
-def test_profile_against_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profile_against_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     prof = {r.user_code: r for r in sensors.wearer_activity_profile(spark, sf001).collect()}
     motion = sensors.motion_batch(spark, sf001).select("User", "gt").toPandas()
     for user, grp in list(motion.groupby("User"))[:50]:
@@ -203,7 +221,9 @@ def test_profile_against_batch(spark, sf001):
         assert (r.motion_readings, r.activities, r.top_activity) == (len(grp), grp["gt"].nunique(), top)
 
 
-def test_stairs_and_cube(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stairs_and_cube(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     stairs = sensors.stairs_readings(spark, sf001)
     assert stairs.where(~F.col("gt").contains("stairs")).count() == 0
     cube = {(r.gt, r.Model, r.level): r.records for r in sensors.activity_model_cube(spark, sf001).collect()}
@@ -212,7 +232,9 @@ def test_stairs_and_cube(spark, sf001):
     assert sum(v for (g, m, lv), v in cube.items() if lv == 0) == total
 
 
-def test_activity_sessions_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_activity_sessions_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = sorted((r.User, r.session_start, r.session_end, r.records)
                  for r in sensors.wearer_activity_sessions(spark, sf001).collect())
     pdf = sensors.motion_batch(spark, sf001).select("User", "event_time").toPandas().sort_values(["User", "event_time"])
