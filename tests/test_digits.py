@@ -34,7 +34,9 @@ def test_distance_blocks_do_not_matter(spark, sf0001):
     assert a == b and len(a) == n * (n - 1) // 2
 
 
-def test_centering_law(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_centering_law(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     feats = np.array([r.features for r in digits.digit_feature_centering(spark, sf001).collect()])
     assert feats.shape[1] == 64
     assert np.allclose(feats.sum(axis=0), 0.0, atol=1e-8)
@@ -88,7 +90,9 @@ def test_linear_svm_quality(spark, sf001):
         assert acc >= 0.6
 
 
-def test_kernel_score_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_kernel_score_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     data = digits.prepared(spark, sf001).collect()
     support = [r for r in data if r.split == "train" and r.label in (0, 1) and r.image_id % 50 == 0]
     got = {r.image_id: r for r in digits.digit_rbf_kernel_score(spark, sf001).collect()}
@@ -99,7 +103,9 @@ def test_kernel_score_brute_force(spark, sf001):
         assert got[r.image_id].prediction == int(np.sign(d))
 
 
-def test_folds_are_stratified(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_folds_are_stratified(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     from aerolith.operators.sampling import stratified_folds
     folds = stratified_folds(digits.centered(spark, sf001), "label", "image_id", 5, 42).groupBy("label", "fold").count()
     per_label = {}

@@ -49,7 +49,9 @@ def _parsed_quotes(folder):
     return out
 
 
-def test_word_frequencies_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_word_frequencies_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r.word: r.occurrences for r in quotes.quote_word_frequencies(spark, sf001).collect()}
     expected: dict[str, int] = {}
     for obj in _parsed_quotes(sf001):
@@ -61,13 +63,17 @@ def test_word_frequencies_brute_force(spark, sf001):
     assert got == expected
 
 
-def test_letter_classes_law(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_letter_classes_law(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     lc = quotes.quote_letter_classes(spark, sf001).collect()[0]
     tl = quotes.quote_text_length(spark, sf001).collect()[0]
     assert lc.vowels + lc.others == tl.characters
 
 
-def test_shuffle_export(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_shuffle_export(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = quotes.quote_shuffle_export(spark, sf001)
     pairs = sorted((r.character or "", r.quote or "") for r in got.collect())
     expected = sorted((o.get("character") or "", o.get("quote") or "") for o in _parsed_quotes(sf001))
@@ -88,7 +94,9 @@ def test_html_blocks():
     assert extract_blocks("<p>nothing</p>", "citation") == []
 
 
-def test_page_extraction_job(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_page_extraction_job(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = quotes.quote_page_extraction(spark, sf001)
     pages = spark.read.parquet(f"{sf001}/quote_pages.parquet").collect()
     expected = sorted((p.page_id, i, p.speaker_label, t) for p in pages
@@ -96,7 +104,9 @@ def test_page_extraction_job(spark, sf001):
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
-def test_change_feed_clean(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_change_feed_clean(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r.seq: json.loads(r.change) for r in changes.change_feed_clean(spark, sf001).collect()}
     con = duck(sf001)
     expected = {}
@@ -112,7 +122,9 @@ def test_change_feed_clean(spark, sf001):
     assert got == expected
 
 
-def test_change_log_and_counts(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_change_log_and_counts(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     log = changes.change_log_stream(spark, sf001)
     per_wiki = {r.wiki: r.changes for r in changes.changes_per_wiki_stream(spark, sf001).collect()}
     assert sum(per_wiki.values()) == log.count()
@@ -125,7 +137,9 @@ def test_change_log_and_counts(spark, sf001):
                     window_counts(fr, "ts", "1 hour", "5 minutes", count_col="edits").collect()}
 
 
-def test_watchlist(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_watchlist(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = changes.watchlist_change_count(spark, sf001).collect()[0]
     titles = {r.title.strip() for r in spark.read.parquet(f"{sf001}/watched_pages.parquet").collect()}
     batch = changes.decode_changes(spark.read.parquet(f"{sf001}/change_feed.parquet")).select("title").collect()
@@ -150,7 +164,9 @@ def test_price_cells(spark):
     assert got[5] == (2, d("0.500000"), None, None, None)
 
 
-def test_price_job_types(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_price_job_types(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     df = prices.price_sheet_normalize(spark, sf001)
     assert dict(df.dtypes)["memory_gib"] == "decimal(18,6)" and dict(df.dtypes)["vcpu"] == "int"
     assert df.count() == spark.read.parquet(f"{sf001}/price_rows.parquet").count()
