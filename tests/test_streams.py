@@ -276,3 +276,12 @@ def test_updates_over_batches_and_restart(spark, odd):
     assert got.keys() == expected.keys()
     for u, (n, m) in expected.items():
         assert got[u][0] == n and got[u][1] == pytest.approx(m)
+
+
+def test_bounded_pairs_match_batch(spark, sf001):
+    sdf = sensors.pairs_query(spark, sf001, within="1 hour")
+    got = runner.drain_append(spark, "bounded_pairs_test", sdf)
+    m = sensors.motion_batch(spark, sf001).select("User", F.col("event_time").alias("mt"))
+    p = sensors.pulse_batch(spark, sf001).select(F.col("User").alias("pu"), F.col("event_time").alias("pt"))
+    within = (F.col("User") == F.col("pu")) & (F.abs(F.unix_micros("pt") - F.unix_micros("mt")) <= 3600 * 10**6)
+    assert got.count() == m.join(p, within).count() > 0
