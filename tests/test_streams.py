@@ -66,6 +66,7 @@ def test_complete_and_update_agree(spark, request, which):
 
 
 def _events(spark, seconds):
+    # Made-up accelerometer records at the given seconds.
     base = 1_700_000_000
     rows = [(i + 1, json.dumps({"Arrival_Time": (base + s) * 10**9, "Creation_Time": (base + s) * 10**9,
                                 "Device": "d", "Index": i + 1, "Model": "m", "User": "u", "gt": "walk",
@@ -159,6 +160,7 @@ def test_pairs_law(spark, request, which):
 
 
 def test_running_median_example_and_job(spark, sf001):
+    # Made-up heart-rate records with rates 5, 15, 1, 3.
     lines = spark.createDataFrame([(i + 1, json.dumps({
         "Arrival_Time": 10**18 + i, "Creation_Time": 10**18 + i, "Device": "d", "Index": i, "Model": "m",
         "User": "u", "bpm": b})) for i, b in enumerate([5, 15, 1, 3])], "line_no long, value string")
@@ -193,6 +195,7 @@ def test_sequence_alerts_match_brute_force(spark, request, which):
 def test_sequence_alert_out_of_order(spark, scratch):
     from aerolith.streaming.sequences import sequence_alerts
     schema = "User string, event_time timestamp, line_no long, band int"
+    # Made-up band readings for one wearer.
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
     # (time, band) arriving (2, 6), (1, 5), (3, 3), then a far-future end marker.
     rows = [("u", t0 + dt.timedelta(seconds=2), 1, 6), ("u", t0 + dt.timedelta(seconds=1), 2, 5),

@@ -148,6 +148,7 @@ def test_watchlist(spark, request, which):
 
 
 def test_price_cells(spark):
+    # Made-up price cells in the three published formats.
     rows = spark.createDataFrame([
         (1, "a", "i1", "8", "1,024 GiB", "EBS Only", "$0.0116 per Hour"),
         (2, "b", "i2", "4 vCores", "7 Go", "", "0,0619 € HT/heure"),
