@@ -171,16 +171,17 @@ def running_median_by_group(df: DataFrame, keys: Sequence[str], order: Sequence[
         r = pdf[pdf["_pos"].notna()].sort_values("_pos")
         values = np.unique(np.concatenate([h["_v"].to_numpy(float), r["_v"].to_numpy(float)]))
         size = len(values)
-        tree = np.zeros(size + 1, dtype=np.int64)
+        tree = [0] * (size + 1)  # a Fenwick tree of counts over the sorted distinct values
+        top = 1 << max(size.bit_length(), 1)
 
-        def add(i, c):
+        def add(i: int, c: int) -> None:
             i += 1
             while i <= size:
                 tree[i] += c
                 i += i & -i
 
-        def kth(k):  # smallest index whose prefix count reaches k (1-based k)
-            idx, step = 0, 1 << max(size.bit_length(), 1)
+        def kth(k: int) -> int:  # index of the k-th smallest counted value (1-based k)
+            idx, step = 0, top
             while step:
                 nxt = idx + step
                 if nxt <= size and tree[nxt] < k:
@@ -190,19 +191,20 @@ def running_median_by_group(df: DataFrame, keys: Sequence[str], order: Sequence[
             return idx
 
         total = 0
-        for v, c in zip(np.searchsorted(values, h["_v"].to_numpy(float)), h["_cnt"].to_numpy(np.int64)):
-            add(int(v), int(c))
-            total += int(c)
-        medians = np.empty(len(r))
-        for n, v in enumerate(np.searchsorted(values, r["_v"].to_numpy(float))):
-            add(int(v), 1)
+        for v, c in zip(np.searchsorted(values, h["_v"].to_numpy(float)).tolist(), h["_cnt"].astype("int64").tolist()):
+            add(v, c)
+            total += c
+        vals = values.tolist()
+        medians = []
+        for v in np.searchsorted(values, r["_v"].to_numpy(float)).tolist():
+            add(v, 1)
             total += 1
             if total % 2:
-                medians[n] = values[kth((total + 1) // 2)]
+                medians.append(vals[kth((total + 1) // 2)])
             else:
-                medians[n] = (values[kth(total // 2)] + values[kth(total // 2 + 1)]) / 2.0
+                medians.append((vals[kth(total // 2)] + vals[kth(total // 2 + 1)]) / 2.0)
         out = r[[*keys, *carry]].copy()
-        out[out_col] = medians
+        out[out_col] = np.array(medians, dtype=float)
         return out
 
     return both.groupBy(*keys, "_blk").applyInPandas(walk, schema)
