@@ -68,3 +68,33 @@ def test_map_reduce_and_denormalize(spark):
     dim1 = spark.createDataFrame([("a", "x")], "k1 string, attr string")
     wide = denormalize(df, [(dim1, "k", "k1")])
     assert wide.count() == 2 and "attr" in wide.columns
+
+
+def test_edge_cases(spark):
+    from aerolith.operators.aggregates import argmax_by_group, finalize_moments, moment_summary
+    from aerolith.operators.quantiles import exact_quantile_by_group
+    from aerolith.operators.rolling import rolling_ols, running_median_by_group, sliding_sum_by_group
+    empty = spark.createDataFrame([], "g string, id long, v double")
+    assert exact_quantile_by_group(empty, "v", ["g"]).count() == 0
+    assert sliding_sum_by_group(empty, ["g"], ["id"], "v", 3).count() == 0
+    assert running_median_by_group(empty, ["g"], ["id"], "v", ["id"]).count() == 0
+    assert rolling_ols(empty.withColumn("x", empty.v), ["id"], "v", ["x"], ["b"], "id", 3, block_rows=3).count() == 0
+    row = argmax_by_group(empty, [], "v", ["g"]).collect()
+    assert [tuple(r) for r in row] == [(None, None)]
+
+    one = spark.createDataFrame([("a", 1, 4.0)], "g string, id long, v double")
+    assert [tuple(r) for r in exact_quantile_by_group(one, "v", ["g"]).collect()] == [("a", 1, 4.0)]
+    assert [tuple(r) for r in running_median_by_group(one, ["g"], ["id"], "v", ["id"]).collect()] == [("a", 1, 4.0)]
+    assert sliding_sum_by_group(one, ["g"], ["id"], "v", 3).count() == 0
+
+    nulls = spark.createDataFrame([("a", 1, None), ("a", 2, None), ("b", 3, 1.0)], "g string, id long, v double")
+    got = {r.g: tuple(r)[1:] for r in finalize_moments(moment_summary(nulls, ["g"], "v"), ["g"]).collect()}
+    assert got == {"a": (0, None, None, None), "b": (1, 1.0, 0.0, None)}
+    sums = {r.id: r.window_sum for r in sliding_sum_by_group(nulls, ["g"], ["id"], "v", 2).collect()}
+    assert sums == {2: 0.0}
+
+    ties = spark.createDataFrame([("a", i, 7.0) for i in range(6)] + [("a", 9, 1.0)], "g string, id long, v double")
+    assert exact_quantile_by_group(ties, "v", ["g"]).collect()[0].value == 7.0
+    best = argmax_by_group(spark.createDataFrame([("x", 5.0, "b"), ("x", 5.0, "c"), ("x", 2.0, "z")],
+                                                 "k string, v double, p string"), ["k"], "v", ["p"]).collect()
+    assert [tuple(r) for r in best] == [("x", 5.0, "c")]
