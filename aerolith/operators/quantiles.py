@@ -60,8 +60,24 @@ def exact_quantile_by_group(df: DataFrame, value: str, keys: Sequence[str] = (),
     interpolated quantile at ``p``. Groups whose ``r1`` falls outside
     ``1..n`` get no row. Returns ``keys, n, value``.
     """
+    spec = ranks or (lambda n: interpolated_ranks(n, p))
+    out = exact_order_statistics(df, value, keys, {"value": spec}, p, accuracy, max_bracket_rows, max_rounds)
+    return out.where(F.col("value").isNotNull())
+
+
+def exact_order_statistics(df: DataFrame, value: str, keys: Sequence[str], specs: dict, p: float = 0.5,
+                           accuracy: int = 10000, max_bracket_rows: int = 1_000_000,
+                           max_rounds: int = 6) -> DataFrame:
+    """Several exact order statistics of ``value`` per group in one pass.
+
+    ``specs`` maps an output column to a function of the group's count
+    giving ``(r1, r2, frac)``; every target rank should lie near rank
+    ``p * n`` (a wider spread only costs a fallback pass). A spec whose
+    ranks fall outside ``1..n`` gives NULL. Returns ``keys, n, *specs``.
+    """
     keys = list(keys)
     gkeys = keys or ["_g"]
+    names = list(specs)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not keys:
         vals = vals.withColumn("_g", F.lit(0))
@@ -73,10 +89,20 @@ def exact_quantile_by_group(df: DataFrame, value: str, keys: Sequence[str] = (),
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_br"))
-    r1, r2, frac = ranks(F.col("_n")) if ranks else interpolated_ranks(F.col("_n"), p)
-    stats = stats.select(*gkeys, "_n", "_min", "_max", r1.alias("_r1"), r2.alias("_r2"),
-                         frac.alias("_frac"), F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
-    stats = stats.where((F.col("_r1") >= 1) & (F.col("_r2") <= F.col("_n")))
+    n = F.col("_n")
+    spec_cols = []
+    for i, name in enumerate(names):
+        r1, r2, frac = specs[name](n)
+        valid = (r1 >= 1) & (r2 <= n) & (r1 <= r2)
+        spec_cols += [F.when(valid, r1).alias(f"_a{i}"), F.when(valid, r2).alias(f"_b{i}"), frac.alias(f"_f{i}")]
+    stats = stats.select(*gkeys, "_n", "_min", "_max", *spec_cols,
+                         F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
+    firsts = [F.col(f"_a{i}") for i in range(len(names))]
+    lasts = [F.col(f"_b{i}") for i in range(len(names))]
+    stats = stats.withColumn("_r1", F.least(*firsts) if len(firsts) > 1 else firsts[0]) \
+        .withColumn("_r2", F.greatest(*lasts) if len(lasts) > 1 else lasts[0]) \
+        .where(F.col("_r1").isNotNull())
+    carried = [f"_{c}{i}" for i in range(len(names)) for c in "abf"]
 
     # Count rows below and inside each bracket; widen any bracket that
     # misses a target rank to the group's whole range.
@@ -84,7 +110,7 @@ def exact_quantile_by_group(df: DataFrame, value: str, keys: Sequence[str] = (),
     stats = cut_lineage(stats.join(counts, gkeys, "left").fillna(0, ["_below", "_inside"]))
     missed = (F.col("_below") >= F.col("_r1")) | (F.col("_below") + F.col("_inside") < F.col("_r2"))
     stats = stats.select(
-        *gkeys, "_n", "_min", "_max", "_r1", "_r2", "_frac",
+        *gkeys, "_n", "_min", "_max", "_r1", "_r2", *carried,
         F.when(missed, F.col("_min")).otherwise(F.col("_lo")).alias("_lo"),
         F.when(missed, F.col("_max")).otherwise(F.col("_hi")).alias("_hi"),
         F.when(missed, F.lit(0)).otherwise(F.col("_below")).alias("_below"),
@@ -93,23 +119,26 @@ def exact_quantile_by_group(df: DataFrame, value: str, keys: Sequence[str] = (),
     for _ in range(max_rounds):
         if stats.where(F.col("_inside") > max_bracket_rows).limit(1).count() == 0:
             break
-        stats = cut_lineage(_narrow(vals, stats, gkeys, max_bracket_rows))
+        stats = cut_lineage(_narrow(vals, stats, gkeys, max_bracket_rows, carried))
 
     inside = vals.join(stats.select(*gkeys, "_lo", "_hi"), gkeys) \
         .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))) \
         .groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*gkeys).orderBy("_v")
     ranked = inside.withColumn("_cum", F.sum("_c").over(w)).join(
-        stats.select(*gkeys, "_n", "_r1", "_r2", "_frac", "_below"), gkeys)
-    t1 = F.col("_r1") - F.col("_below")
-    t2 = F.col("_r2") - F.col("_below")
+        stats.select(*gkeys, "_n", "_below", *carried), gkeys)
     prev = F.col("_cum") - F.col("_c")
-    picked = ranked.groupBy(*gkeys).agg(
-        F.first("_n").alias("n"), F.first("_frac").alias("_frac"),
-        F.max(F.when((prev < t1) & (F.col("_cum") >= t1), F.col("_v"))).alias("_v1"),
-        F.max(F.when((prev < t2) & (F.col("_cum") >= t2), F.col("_v"))).alias("_v2"))
-    result = F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))
-    return picked.select(*keys, F.col("n").cast("long").alias("n"), result.alias("value"))
+    picks = []
+    for i in range(len(names)):
+        t1 = F.col(f"_a{i}") - F.col("_below")
+        t2 = F.col(f"_b{i}") - F.col("_below")
+        picks += [F.max(F.when((prev < t1) & (F.col("_cum") >= t1), F.col("_v"))).alias(f"_v1_{i}"),
+                  F.max(F.when((prev < t2) & (F.col("_cum") >= t2), F.col("_v"))).alias(f"_v2_{i}"),
+                  F.first(f"_f{i}").alias(f"_fr{i}")]
+    picked = ranked.groupBy(*gkeys).agg(F.first("_n").alias("n"), *picks)
+    results = [(F.col(f"_v1_{i}") + F.col(f"_fr{i}") * (F.col(f"_v2_{i}") - F.col(f"_v1_{i}"))).alias(name)
+               for i, name in enumerate(names)]
+    return picked.select(*keys, F.col("n").cast("long").alias("n"), *results)
 
 
 def _bracket_counts(vals: DataFrame, stats: DataFrame, gkeys: list[str]) -> DataFrame:
@@ -120,7 +149,8 @@ def _bracket_counts(vals: DataFrame, stats: DataFrame, gkeys: list[str]) -> Data
               .otherwise(0)).cast("long").alias("_inside"))
 
 
-def _narrow(vals: DataFrame, stats: DataFrame, gkeys: list[str], max_rows: int) -> DataFrame:
+def _narrow(vals: DataFrame, stats: DataFrame, gkeys: list[str], max_rows: int,
+            carried: Sequence[str] = ()) -> DataFrame:
     """Shrink brackets holding more than ``max_rows`` rows with one pass of
     equal-width histograms (``_BINS`` bins per group)."""
     wide = stats.where(F.col("_inside") > max_rows)
@@ -145,7 +175,7 @@ def _narrow(vals: DataFrame, stats: DataFrame, gkeys: list[str], max_rows: int)
     new = stats.join(chosen, gkeys, "left")
     narrowed = F.col("_nlo").isNotNull()
     return new.select(
-        *gkeys, "_n", "_min", "_max", "_r1", "_r2", "_frac",
+        *gkeys, "_n", "_min", "_max", "_r1", "_r2", *carried,
         F.when(narrowed, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
         F.when(narrowed, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
         F.when(narrowed, F.col("_below") + F.col("_skip")).otherwise(F.col("_below")).alias("_below"),

@@ -560,11 +560,15 @@ def median_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.lit("exact").alias("method"), F.col("median").alias("value"))
     approx = quantiles.approx_quantile(s, "passengers", 0.5, 1e-5) \
         .select(F.lit("approximate").alias("method"), "value")
-    order_stat = quantiles.exact_quantile_by_group(s, "passengers", ranks=quantiles.lower_middle_ranks) \
-        .select(F.lit("order_statistic").alias("method"), "value")
-    distributed = quantiles.exact_quantile_by_group(s, "passengers") \
-        .select(F.lit("distributed").alias("method"), "value")
-    methods = exact.unionByName(approx).unionByName(order_stat).unionByName(distributed)
+    # Both exact selections share one bracketing pass over the values.
+    both = quantiles.exact_order_statistics(s, "passengers", [], {
+        "order_statistic": quantiles.lower_middle_ranks,
+        "distributed": lambda n: quantiles.interpolated_ranks(n, 0.5)})
+    selected = both.select(F.explode(F.array(
+        F.struct(F.lit("order_statistic").alias("method"), F.col("order_statistic").alias("value")),
+        F.struct(F.lit("distributed").alias("method"), F.col("distributed").alias("value")))).alias("m")) \
+        .select("m.method", "m.value")
+    methods = exact.unionByName(approx).unionByName(selected)
     # Four rows: the exact value is spread to each by a window over them.
     from pyspark.sql import Window
     ref = F.max(F.when(F.col("method") == "exact", F.col("value"))).over(Window.partitionBy(F.lit(0)))
