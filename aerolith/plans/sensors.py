@@ -138,9 +138,13 @@ def pulse_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
 def error_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of empty and good records, before and after cleaning."""
     decoded = decode_motion(stream_table(spark, folder, "motion_feed"))
-    raw = decoded.select(F.lit("raw").alias("stage"), all_missing(ERROR_FIELDS).alias("error"))
-    clean = clean_motion(decoded).select(F.lit("clean").alias("stage"), all_missing(ERROR_FIELDS).alias("error"))
-    return raw.unionByName(clean).groupBy("stage", "error").agg(F.count(F.lit(1)).alias("records"))
+    # Each line is parsed once and counted under "raw", and also under
+    # "clean" when the cleaning step would keep it.
+    error = all_missing(ERROR_FIELDS)
+    stages = F.array(F.struct(F.lit("raw").alias("stage"), error.alias("error")),
+                     F.when(all_present(MOTION_FIELDS), F.struct(F.lit("clean").alias("stage"), error.alias("error"))))
+    tagged = decoded.select(F.explode(F.filter(stages, lambda x: x.isNotNull())).alias("t"))
+    return tagged.groupBy("t.stage", "t.error").agg(F.count(F.lit(1)).alias("records"))
 
 
 def motion_error_counts(spark: SparkSession, folder: str) -> DataFrame:
