@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -34,51 +36,61 @@ def sequence_alerts(sdf: DataFrame, key: str, time_col: str, line_col: str, valu
     ``sdf`` must carry ``key`` (string), ``time_col`` (timestamp),
     ``line_col`` (long) and ``value_col`` (int). Rows with a NULL key only
     move the watermark (an end-of-input marker far in the future flushes
-    every buffer).
+    every buffer). Times travel to Python as epoch microseconds, so the
+    session time zone plays no part.
     """
-    pattern = [int(p) for p in pattern]
-    tail = len(pattern) - 1
+    target = np.array([int(p) for p in pattern], dtype=np.int64)
+    size = len(target)
     out_schema = T.StructType([
         T.StructField(key, T.StringType()),
-        T.StructField(alert_time, T.TimestampType()),
+        T.StructField("_micros", T.LongType()),
         T.StructField(line_col, T.LongType()),
     ])
 
     def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         user = group_key[0]
-        times, lines, values, recent = [], [], [], []
+        parts_t, parts_l, parts_v = [], [], []
+        recent = np.array([], dtype=np.int64)
         if state.exists:
-            times, lines, values, recent = (list(x) for x in state.get)
+            times, lines, values, kept = state.get
+            parts_t.append(np.asarray(times, dtype=np.int64))
+            parts_l.append(np.asarray(lines, dtype=np.int64))
+            parts_v.append(np.asarray(values, dtype=np.int64))
+            recent = np.asarray(kept, dtype=np.int64)
         for pdf in batches:
-            if user is None:
-                continue
-            ts = pd.to_datetime(pdf[time_col], utc=True)
-            times += [int(t.value // 1000) for t in ts]
-            lines += [int(v) for v in pdf[line_col]]
-            values += [int(v) for v in pdf[value_col]]
+            parts_t.append(pdf["_micros"].to_numpy(np.int64))
+            parts_l.append(pdf[line_col].to_numpy(np.int64))
+            parts_v.append(pdf[value_col].to_numpy(np.int64))
         if user is None:
             return
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        order = sorted(range(len(times)), key=lambda i: (times[i], lines[i]))
-        settled = [i for i in order if times[i] < watermark_us]
-        pending = [i for i in order if times[i] >= watermark_us]
-        alerts = []
-        for i in settled:
-            recent.append(values[i])
-            recent = recent[-len(pattern):]
-            if recent == pattern:
-                alerts.append((user, pd.Timestamp(times[i], unit="us", tz="UTC"), lines[i]))
-        recent = recent[-tail:] if tail else []
-        if pending:
-            state.update(([times[i] for i in pending], [lines[i] for i in pending],
-                          [values[i] for i in pending], recent))
-            state.setTimeoutTimestamp(min(times[i] for i in pending) // 1000 + 1)
-        elif recent:
-            state.update(([], [], [], recent))
+        times = np.concatenate(parts_t) if parts_t else np.array([], dtype=np.int64)
+        lines = np.concatenate(parts_l) if parts_l else np.array([], dtype=np.int64)
+        values = np.concatenate(parts_v) if parts_v else np.array([], dtype=np.int64)
+        order = np.lexsort((lines, times))
+        times, lines, values = times[order], lines[order], values[order]
+        settled = times < state.getCurrentWatermarkMs() * 1000
+        seq = np.concatenate([recent, values[settled]])
+        alerts = None
+        if len(seq) >= size:
+            hits = np.flatnonzero(np.all(np.lib.stride_tricks.sliding_window_view(seq, size) == target, axis=1))
+            at = hits + size - 1 - len(recent)
+            at = at[at >= 0]
+            if at.size:
+                alerts = pd.DataFrame({key: user, "_micros": times[settled][at], line_col: lines[settled][at]})
+        recent = seq[len(seq) - (size - 1):] if size > 1 else seq[:0]
+        pending = ~settled
+        if pending.any():
+            state.update((times[pending].tolist(), lines[pending].tolist(), values[pending].tolist(),
+                          recent.tolist()))
+            state.setTimeoutTimestamp(int(times[pending].min()) // 1000 + 1)
+        elif recent.size:
+            state.update(([], [], [], recent.tolist()))
         else:
             state.remove()
-        if alerts:
-            yield pd.DataFrame(alerts, columns=[key, alert_time, line_col])
+        if alerts is not None:
+            yield alerts
 
-    return (sdf.withWatermark(time_col, delay).groupBy(key)
-            .applyInPandasWithState(step, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    prepared = sdf.withColumn("_micros", F.unix_micros(F.col(time_col)))
+    found = (prepared.withWatermark(time_col, delay).groupBy(key)
+             .applyInPandasWithState(step, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    return found.select(key, F.timestamp_micros("_micros").alias(alert_time), line_col)
