@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from aerolith.functions.columns import epoch_nanos_to_timestamp
 from aerolith.functions.json import MOTION_SCHEMA, PULSE_SCHEMA, all_missing, all_present, decode_json
 from aerolith.operators.aggregates import cube_means, window_counts
+from aerolith.operators.joins import broadcast_if_small
 from aerolith.session import cut_lineage, run_folder
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
@@ -103,11 +104,19 @@ def wearer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# Largest wearer dimension broadcast to the stream's tasks; above it the
+# join shuffles both sides on the user code.
+MAX_BROADCAST_WEARERS = 5_000_000
+
+
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The wearer dimension, materialised once: a stream-static join
     re-evaluates its static side in every micro-batch, so it should read a
-    stored table rather than recompute the de-duplication each time."""
-    return cut_lineage(wearer_dimension(read_table(spark, folder, "wearers")))
+    stored table rather than recompute the de-duplication each time. It is
+    broadcast when its row count allows, so a busy wearer's records are
+    joined where they are read instead of meeting in one shuffle task."""
+    dim = cut_lineage(wearer_dimension(read_table(spark, folder, "wearers")))
+    return broadcast_if_small(dim, MAX_BROADCAST_WEARERS)
 
 
 # --- clean ingestion ---------------------------------------------------------------------
