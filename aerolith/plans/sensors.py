@@ -97,6 +97,13 @@ def read_wearer_csv(spark: SparkSession, path: str) -> DataFrame:
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def load_wearer_dimension(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+    """Read the semicolon user list (with a header), build the wearer
+    dimension and write it as a Parquet table at ``out``."""
+    wearer_dimension(read_wearer_csv(spark, csv_path)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def wearer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wearer dimension and write it as a table."""
     out = run_folder(spark, "wearer_dimension")
