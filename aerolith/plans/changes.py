@@ -67,12 +67,26 @@ def change_feed_clean(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table).select("seq", "change")
 
 
-def change_log_stream(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """Append-only log of title, user, bot flag, time and wiki. Live, it
-    refreshes every ``trigger`` (``"5 seconds"``)."""
-    sdf = change_stream(spark, folder).select("seq", "title", "user", "bot", "ts", "wiki")
+# How often the live change log picks up new events.
+CHANGE_LOG_REFRESH = "5 seconds"
+
+
+def change_log_query(spark: SparkSession, folder: str) -> DataFrame:
+    return change_stream(spark, folder).select("seq", "title", "user", "bot", "ts", "wiki")
+
+
+def start_change_log(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                     trigger: str | None = CHANGE_LOG_REFRESH):
+    """Keep the change log running: new rows are appended every ``trigger``."""
+    return runner.start_append(change_log_query(spark, folder), out, checkpoint, trigger=trigger)
+
+
+def change_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Append-only log of title, user, bot flag, time and wiki, run over the
+    available events (``start_change_log`` keeps it running live)."""
+    sdf = change_log_query(spark, folder)
     run = run_folder(spark, "change_log_stream")
-    runner.start_append(sdf, f"{run}/out", f"{run}/checkpoint", trigger=trigger)
+    start_change_log(spark, folder, f"{run}/out", f"{run}/checkpoint", trigger=None)
     return runner.read_or_empty(spark, f"{run}/out", sdf.schema)
 
 
