@@ -656,3 +656,37 @@ SELECT carrier, year, sum(passengers * distance) AS passenger_miles, sum(seats *
        sum(passengers * distance) / nullif(sum(seats * distance), 0) AS load_factor
 FROM s GROUP BY carrier, year
 """
+
+
+def carrier_route_concentration(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per carrier and year, how concentrated its passengers are on few
+    routes: the number of routes, the share carried by its ``k`` busiest
+    routes and the Herfindahl index (sum of squared route shares). Routes
+    with no known passengers are left out; carrier-years whose routes carry
+    no passengers get NULL shares."""
+    from pyspark.sql import Window
+    s = segments(spark, folder, ["carrier", "year", "origin", "dest", "passengers"],
+                 where=F.col("passengers").isNotNull())
+    routes = s.groupBy("carrier", "year", "origin", "dest").agg(F.sum("passengers").alias("p"))
+    # One row per route of a carrier-year: bounded by the carrier's routes.
+    w = Window.partitionBy("carrier", "year")
+    ranked = routes.withColumn("_total", F.sum("p").over(w)).withColumn(
+        "_rank", F.row_number().over(w.orderBy(F.col("p").desc(), "origin", "dest")))
+    share = F.try_divide(F.col("p"), F.col("_total"))
+    return ranked.groupBy("carrier", "year").agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.try_divide(F.sum(F.when(F.col("_rank") <= k, F.col("p"))), F.first("_total")).alias("top_share"),
+        F.sum(share * share).alias("herfindahl"))
+
+
+CARRIER_ROUTE_CONCENTRATION_SQL = """
+WITH s AS (SELECT DISTINCT segment_id, carrier, year, origin, dest, passengers FROM flight_segments
+           WHERE passengers IS NOT NULL),
+r AS (SELECT carrier, year, origin, dest, sum(passengers) AS p FROM s GROUP BY carrier, year, origin, dest),
+t AS (SELECT *, sum(p) OVER (PARTITION BY carrier, year) AS total,
+             row_number() OVER (PARTITION BY carrier, year ORDER BY p DESC, origin, dest) AS rk FROM r)
+SELECT carrier, year, count(*) AS routes,
+       CASE WHEN max(total) = 0 THEN NULL ELSE sum(p) FILTER (WHERE rk <= 10) / max(total) END AS top_share,
+       sum(CASE WHEN total = 0 THEN NULL ELSE (p / total) * (p / total) END) AS herfindahl
+FROM t GROUP BY carrier, year
+"""

@@ -20,6 +20,7 @@ WITH_SQL = [
     "daily_passenger_moving_average", "segment_global_order", "carrier_sliding_passenger_sum",
     "exact_median_passengers", "lower_middle_order_statistic", "carrier_exact_median_payload",
     "passenger_log_likelihood_grid", "normal_density_grid", "carrier_distance_load_factor",
+    "carrier_route_concentration",
 ]
 
 
