@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolith.operators.sampling import explode_replicates, nested_sample_ranks, poisson_one_weight
+from aerolith.operators.sampling import nested_sample_ranks
 
 
 def _solve_centered(cxx: np.ndarray, cxy: np.ndarray, tol: float = 1e-10):
@@ -134,17 +134,36 @@ def bootstrap_mean_interval(df: DataFrame, value: str, key: str, replicates: int
                             seed: int = 42, level: float = 0.95) -> DataFrame:
     """Percentile bootstrap interval for the mean, with Poisson(1) weights.
 
-    Each replicate's mean is ``sum(w x) / sum(w)`` with weights hashed from
-    ``(seed, key, replicate)``. Replicate ids are generated on the map side
-    and partial sums collapse them to ``replicates`` rows per task, so the
-    shuffle is tiny however many rows there are.
+    Each replicate gives every row an independent Poisson(1) weight and
+    takes the weighted mean. Rows sharing a value can be merged first: the
+    sum of ``c`` independent Poisson(1) weights is Poisson(c), so drawing
+    one Poisson(c) weight per distinct value and replicate has exactly the
+    same distribution. The work is therefore distinct values times
+    replicates, not rows times replicates, and the draws are seeded by
+    ``(seed, value)`` so they do not depend on partitioning. ``key`` is
+    kept for the interface; rows are already one per key.
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, value)
-    base = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
-    rep = explode_replicates(rows, replicates)
-    w = poisson_one_weight(seed, key, "replicate").cast("double")
-    means = rep.withColumn("_w", w).groupBy("replicate").agg(
-        (F.sum(F.col("_w") * F.col(value)) / F.sum("_w")).alias("rmean"))
+    rows = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_x"))
+    base = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("mean"))
+    counts = rows.groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
+    partial_schema = T.StructType([T.StructField("replicate", T.IntegerType()),
+                                   T.StructField("sw", T.DoubleType()), T.StructField("swx", T.DoubleType())])
+
+    def draw(batches):
+        sw = np.zeros(replicates)
+        swx = np.zeros(replicates)
+        for pdf in batches:
+            xs = pdf["_x"].to_numpy(float)
+            cs = pdf["_c"].to_numpy(np.int64)
+            for x, c in zip(xs, cs):
+                bits = int(np.float64(x).view(np.uint64))
+                w = np.random.default_rng([seed, bits]).poisson(float(c), size=replicates)
+                sw += w
+                swx += w * x
+        yield pd.DataFrame({"replicate": np.arange(1, replicates + 1, dtype=np.int32), "sw": sw, "swx": swx})
+
+    means = counts.mapInPandas(draw, partial_schema).groupBy("replicate").agg(
+        (F.sum("swx") / F.sum("sw")).alias("rmean"))
     a = (1.0 - level) / 2.0
     bounds = means.agg(F.percentile("rmean", [a, 1.0 - a]).alias("b"), F.count(F.lit(1)).alias("replicates"))
     both = side_by_side(base, bounds)

@@ -98,3 +98,12 @@ def test_edge_cases(spark):
     best = argmax_by_group(spark.createDataFrame([("x", 5.0, "b"), ("x", 5.0, "c"), ("x", 2.0, "z")],
                                                  "k string, v double, p string"), ["k"], "v", ["p"]).collect()
     assert [tuple(r) for r in best] == [("x", 5.0, "c")]
+
+
+def test_row_poisson_weights(spark):
+    from pyspark.sql import functions as F
+    from aerolith.operators.sampling import explode_replicates, poisson_one_weight
+    df = explode_replicates(spark.range(20000).withColumnRenamed("id", "k"), 3)
+    w = df.select(poisson_one_weight(42, "k", "replicate").alias("w"))
+    m, v = w.agg(F.avg("w"), F.var_samp("w")).collect()[0]
+    assert abs(m - 1.0) < 0.03 and abs(v - 1.0) < 0.05
