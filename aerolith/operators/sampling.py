@@ -22,15 +22,37 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str) -> Dat
     return df.where(uniform_hash(seed, key) < F.lit(fraction))
 
 
+def hashed_candidates(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
+    """Rows whose hashed uniform ``_u`` is small enough that the ``n``
+    smallest are surely among them, materialised (about ``n`` rows).
+
+    With ``N`` rows, a threshold of ``(n + 6 sqrt(n) + 20) / N`` keeps about
+    ``n + 6 sqrt(n)`` rows; if fewer than ``min(n, N)`` survive (a six-sigma
+    event) the threshold doubles. The final top-``n`` then runs on this small
+    set instead of merging ``n`` rows from every task in one task.
+    """
+    import math
+    from aerolith.session import cut_lineage
+    tagged = df.withColumn("_u", uniform_hash(seed, key))
+    total = df.count()
+    need = min(n, total)
+    threshold = (n + 6.0 * math.sqrt(n) + 20.0) / max(total, 1)
+    while True:
+        cand = cut_lineage(tagged.where(F.col("_u") < F.lit(threshold)) if threshold < 1.0 else tagged)
+        if threshold >= 1.0 or cand.count() >= need:
+            return cand
+        threshold *= 2.0
+
+
 def sample_exactly(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     """A uniform sample of exactly ``min(n, rows)`` rows.
 
     Rows are ranked by a hashed uniform number (key as tie-break) and the
-    first ``n`` kept: every subset of size ``n`` is equally likely. The plan
-    is a per-task top-n and a merge of at most ``n`` rows per task.
+    first ``n`` kept: every subset of size ``n`` is equally likely. Only a
+    thresholded candidate set of about ``n`` rows is ever sorted.
     """
-    u = uniform_hash(seed, key)
-    return df.orderBy(u, F.col(key)).limit(n)
+    cand = hashed_candidates(df, n, seed, key)
+    return cand.orderBy("_u", key).limit(n).drop("_u")
 
 
 def nested_sample_ranks(df: DataFrame, n_max: int, seed: int, key: str,
@@ -38,11 +60,13 @@ def nested_sample_ranks(df: DataFrame, n_max: int, seed: int, key: str,
     """The first ``n_max`` rows in hashed order, with their rank.
 
     The first ``s`` ranks form a uniform sample of size ``s`` for every
-    ``s <= n_max``, and smaller samples are subsets of larger ones.
+    ``s <= n_max``, and smaller samples are subsets of larger ones. The
+    ranking window runs over the bounded candidate set only.
     """
-    u = uniform_hash(seed, key)
-    head = df.withColumn("_u", u).orderBy("_u", key).limit(n_max)
-    return head.withColumn(rank_col, F.row_number().over(Window.orderBy("_u", key)).cast("long")).drop("_u")
+    cand = hashed_candidates(df, n_max, seed, key)
+    w = Window.orderBy("_u", key)
+    ranked = cand.withColumn(rank_col, F.row_number().over(w).cast("long"))
+    return ranked.where(F.col(rank_col) <= n_max).drop("_u")
 
 
 # Cumulative Poisson(1) probabilities P(X <= k) for k = 0..11; past 11 the
