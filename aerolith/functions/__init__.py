@@ -1,0 +1,2 @@
+"""Column-level functions: JSON decoding, event time, ratios, hashed
+uniforms, tokens and letter classes, and HTML block extraction."""

@@ -1,0 +1,2 @@
+"""Readers and named tables: Parquet tables with declared schemas, file and
+line streams, delimited and text files, the session catalog and JDBC."""
