@@ -103,8 +103,7 @@ def linear_svm(train: DataFrame, features: str, label: str, C: float = 1.0, max_
     for the many passes of the solver, and the per-class fits run
     concurrently.
     """
-    n = train.count()
-    classes = train.select(label).distinct().count()
+    n, classes = train.agg(F.count(F.lit(1)), F.countDistinct(label)).collect()[0]
     svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), standardization=False, maxIter=max_iter, tol=tol,
                     featuresCol="_fv", labelCol="_label")
     ovr = OneVsRest(classifier=svc, featuresCol="_fv", labelCol="_label", predictionCol="_pred",
