@@ -49,6 +49,11 @@ def sequence_alerts(sdf: DataFrame, key: str, time_col: str, line_col: str, valu
 
     def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         user = group_key[0]
+        if user is None:
+            # End-of-input markers only move the watermark.
+            for _ in batches:
+                pass
+            return
         parts_t, parts_l, parts_v = [], [], []
         recent = np.array([], dtype=np.int64)
         if state.exists:
@@ -61,8 +66,6 @@ def sequence_alerts(sdf: DataFrame, key: str, time_col: str, line_col: str, valu
             parts_t.append(pdf["_micros"].to_numpy(np.int64))
             parts_l.append(pdf[line_col].to_numpy(np.int64))
             parts_v.append(pdf[value_col].to_numpy(np.int64))
-        if user is None:
-            return
         times = np.concatenate(parts_t) if parts_t else np.array([], dtype=np.int64)
         lines = np.concatenate(parts_l) if parts_l else np.array([], dtype=np.int64)
         values = np.concatenate(parts_v) if parts_v else np.array([], dtype=np.int64)
