@@ -4,6 +4,7 @@ beyond what the result itself requires."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.columns import uniform_hash
 from aerolith.operators.ordering import ordered_position
+from aerolith.session import cut_lineage
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str) -> DataFrame:
@@ -31,8 +33,6 @@ def hashed_candidates(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     event) the threshold doubles. The final top-``n`` then runs on this small
     set instead of merging ``n`` rows from every task in one task.
     """
-    import math
-    from aerolith.session import cut_lineage
     tagged = df.withColumn("_u", uniform_hash(seed, key))
     total = df.count()
     need = min(n, total)
