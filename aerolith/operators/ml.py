@@ -92,8 +92,21 @@ def collect_vectors(df: DataFrame, column: str, max_rows: int) -> np.ndarray:
     return np.array([r[0] for r in rows], dtype=float).reshape(len(rows), -1)
 
 
+class LinearSVMModel:
+    """One-vs-rest linear SVMs over the classes seen in training.
+
+    Labels are re-indexed to ``0..k-1`` for MLlib and mapped back when
+    predicting, so every prediction is a class that occurred in training;
+    with a single class the model predicts it everywhere.
+    """
+
+    def __init__(self, classes: list, model=None):
+        self.classes = classes
+        self.model = model
+
+
 def linear_svm(train: DataFrame, features: str, label: str, C: float = 1.0, max_iter: int = 100,
-               tol: float = 1e-4, rows_per_partition: int = 200_000):
+               tol: float = 1e-4, rows_per_partition: int = 200_000) -> LinearSVMModel:
     """One-vs-rest linear SVMs minimising ``0.5 |w|^2 + C sum(hinge)``.
 
     MLlib's objective is ``mean(hinge) + regParam/2 |w|^2``; dividing the
@@ -101,24 +114,35 @@ def linear_svm(train: DataFrame, features: str, label: str, C: float = 1.0, max_
     given (no standardisation), as in the objective above. The training
     vectors are cached in partitions of about ``rows_per_partition`` rows
     for the many passes of the solver, and the per-class fits run
-    concurrently.
+    concurrently. Only the list of classes (a handful of labels) is
+    collected.
     """
-    n, classes = train.agg(F.count(F.lit(1)), F.countDistinct(label)).collect()[0]
+    n = train.count()
+    classes = sorted(r[0] for r in train.select(label).distinct().collect())
+    if len(classes) < 2:
+        return LinearSVMModel(classes)
+    index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1
     svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), standardization=False, maxIter=max_iter, tol=tol,
                     featuresCol="_fv", labelCol="_label")
     ovr = OneVsRest(classifier=svc, featuresCol="_fv", labelCol="_label", predictionCol="_pred",
-                    parallelism=max(1, classes))
-    data = train.select(array_to_vector(features).alias("_fv"), F.col(label).cast("double").alias("_label"))
+                    parallelism=len(classes))
+    data = train.select(array_to_vector(features).alias("_fv"), index.cast("double").alias("_label"))
     data = data.coalesce(max(1, -(-n // rows_per_partition))).persist()
     try:
-        return ovr.fit(data)
+        return LinearSVMModel(classes, ovr.fit(data))
     finally:
         data.unpersist()
 
 
-def predict(model, df: DataFrame, features: str, keep: list[str], out: str = "prediction") -> DataFrame:
+def predict(model: LinearSVMModel, df: DataFrame, features: str, keep: list[str],
+            out: str = "prediction") -> DataFrame:
+    if model.model is None:
+        only = model.classes[0] if model.classes else None
+        return df.select(*keep, F.lit(only).cast("int").alias(out))
     data = df.select(*keep, array_to_vector(features).alias("_fv"))
-    return model.transform(data).select(*keep, F.col("_pred").cast("int").alias(out))
+    labels = F.array(*[F.lit(c) for c in model.classes])
+    scored = model.model.transform(data)
+    return scored.select(*keep, F.element_at(labels, F.col("_pred").cast("int") + 1).cast("int").alias(out))
 
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

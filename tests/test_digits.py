@@ -113,3 +113,15 @@ def test_folds_are_stratified(spark, request, which):
         per_label.setdefault(r.label, []).append(r["count"])
     for counts in per_label.values():
         assert max(counts) - min(counts) <= 1
+
+
+def test_svm_with_missing_and_single_classes(spark):
+    # Made-up two-feature points: classes 3 and 7 only, then class 5 alone.
+    pts = [(i, 3, [1.0 + 0.01 * i, 0.0]) for i in range(10)] + [(100 + i, 7, [-1.0 - 0.01 * i, 0.0]) for i in range(10)]
+    df = spark.createDataFrame(pts, "image_id long, label int, features array<double>")
+    model = ml.linear_svm(df, "features", "label")
+    got = {r.image_id: r.prediction for r in ml.predict(model, df, "features", ["image_id", "label"]).collect()}
+    assert set(got.values()) <= {3, 7} and got[0] == 3 and got[100] == 7
+    one = spark.createDataFrame([(1, 5, [0.0, 1.0])], "image_id long, label int, features array<double>")
+    single = ml.linear_svm(one, "features", "label")
+    assert [r.prediction for r in ml.predict(single, df, "features", ["image_id"]).collect()] == [5] * len(pts)
