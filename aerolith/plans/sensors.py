@@ -389,3 +389,25 @@ def wearer_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int
     motion = motion_batch(spark, folder).select("User", "event_time")
     return sessions_from_events(motion, "User", "event_time", gap_minutes).select(
         "User", "session_start", "session_end", F.col("records").cast("long").alias("records"))
+
+
+def session_stream_query(spark: SparkSession, folder: str, gap_minutes: int = 5,
+                         delay: str = "30 minutes") -> DataFrame:
+    """Per-wearer activity sessions maintained on the accelerometer stream.
+
+    Spark's session windows close a session after ``gap_minutes`` without a
+    record; with the watermark ``delay`` each session is emitted once, when
+    the watermark has passed its end, and its state is then dropped. The
+    session end is the last record's time (the window end minus the gap).
+    """
+    motion = motion_stream(spark, folder).withWatermark("event_time", delay)
+    sessions = motion.groupBy("User", F.session_window("event_time", f"{gap_minutes} minutes").alias("s")) \
+        .agg(F.count(F.lit(1)).alias("records"))
+    end = F.col("s.end") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    return sessions.select("User", F.col("s.start").alias("session_start"), end.alias("session_end"), "records")
+
+
+def wearer_session_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity sessions emitted by the streaming query as they close (the
+    most recent sessions, still open when the input ends, are not emitted)."""
+    return runner.drain_append(spark, "wearer_session_stream", session_stream_query(spark, folder))

@@ -288,3 +288,15 @@ def test_bounded_pairs_match_batch(spark, sf001):
     p = sensors.pulse_batch(spark, sf001).select(F.col("User").alias("pu"), F.col("event_time").alias("pt"))
     within = (F.col("User") == F.col("pu")) & (F.abs(F.unix_micros("pt") - F.unix_micros("mt")) <= 3600 * 10**6)
     assert got.count() == m.join(p, within).count() > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_session_stream_agrees_with_batch(spark, request, which):
+    folder = request.getfixturevalue(which)
+    streamed = {tuple(r) for r in sensors.wearer_session_stream(spark, folder).collect()}
+    batch = {tuple(r) for r in sensors.wearer_activity_sessions(spark, folder).collect()}
+    assert streamed and streamed <= batch
+    latest = max(r[2] for r in batch)
+    horizon = latest - dt.timedelta(minutes=30 + 5)
+    closed = {r for r in batch if r[2] < horizon}
+    assert closed <= streamed
