@@ -9,7 +9,7 @@ work root and return the sink's contents; pass a processing-time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.json import CHANGE_SCHEMA, decode_json, strip_keys
@@ -148,3 +148,28 @@ SELECT wiki, CAST(hour AS TIMESTAMP) AS hour, count(*) AS changes,
        count(*) FILTER (WHERE CAST(bot AS VARCHAR) = 'true') / count(*) AS bot_share
 FROM d GROUP BY wiki, hour
 """
+
+
+def change_edit_bursts(spark: SparkSession, folder: str, size_minutes: int = 5, history_minutes: int = 60,
+                       factor: float = 3.0, min_edits: int = 5) -> DataFrame:
+    """Per wiki, the ``size_minutes`` event-time windows whose edits (re-sent
+    events once) number at least ``min_edits`` and exceed ``factor`` times
+    the average per window over the preceding ``history_minutes``; windows
+    without edits count as zero in that average.
+
+    Edits are first counted per wiki and window, so the ordered range frame
+    runs over one row per non-empty window, bounded by the time span rather
+    than by the number of edits.
+    """
+    changes = decode_changes(read_table(spark, folder, "change_feed")).where(F.col("type") == "edit")
+    unique = changes.where(F.col("id").isNotNull()).dropDuplicates(["id"]).unionByName(
+        changes.where(F.col("id").isNull()))
+    size = size_minutes * 60
+    start = F.floor(F.unix_seconds("ts") / size) * size
+    counts = unique.groupBy("wiki", start.alias("_start")).agg(F.count(F.lit(1)).alias("edits"))
+    w = Window.partitionBy("wiki").orderBy("_start").rangeBetween(-history_minutes * 60, -1)
+    windows = history_minutes // size_minutes
+    scored = counts.withColumn("baseline", F.coalesce(F.sum("edits").over(w), F.lit(0)) / F.lit(float(windows)))
+    bursts = scored.where((F.col("edits") >= min_edits) & (F.col("edits") > F.col("baseline") * factor))
+    return bursts.select("wiki", F.timestamp_seconds("_start").alias("window_start"),
+                         F.timestamp_seconds(F.col("_start") + size).alias("window_end"), "edits", "baseline")

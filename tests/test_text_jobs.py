@@ -61,6 +61,7 @@ def test_word_frequencies_brute_force(spark, request, which):
         for w in re.findall(r"[^\W\d_]+", q):
             expected[w.lower()] = expected.get(w.lower(), 0) + 1
     assert got == expected
+    assert expected or which == "odd"
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -120,6 +121,7 @@ def test_change_feed_clean(spark, request, which):
         if isinstance(obj, dict):
             expected[seq] = {k: v for k, v in obj.items() if k not in ("meta", "revision", "length")}
     assert got == expected
+    assert expected or which == "odd"
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -188,3 +190,28 @@ def test_relay_restart_neither_loses_nor_repeats(spark, odd):
     expected = changes.change_feed_clean(spark, odd)
     assert sorted(r.seq for r in table.collect()) == sorted(r.seq for r in expected.collect())
     assert lines.count() == table.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_edit_bursts_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {(r.wiki, r.window_start): (r.edits, r.baseline) for r in
+           changes.change_edit_bursts(spark, folder, min_edits=2, factor=1.5).collect()}
+    edits = changes.decode_changes(spark.read.parquet(f"{folder}/change_feed.parquet")).where(F.col("type") == "edit")
+    rows = edits.select("id", "wiki", F.unix_seconds("ts").alias("t")).collect()
+    seen, counts = set(), {}
+    for r in rows:
+        if r.id is not None:
+            if r.id in seen:
+                continue
+            seen.add(r.id)
+        key = (r.wiki, r.t // 300 * 300)
+        counts[key] = counts.get(key, 0) + 1
+    import datetime as dt
+    expected = {}
+    for (wiki, start), n in counts.items():
+        base = sum(c for (w2, s2), c in counts.items() if w2 == wiki and start - 3600 <= s2 < start) / 12.0
+        if n >= 2 and n > 1.5 * base:
+            expected[(wiki, dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None))] = (n, pytest.approx(base))
+    assert got == expected
+    assert expected or which == "odd"
