@@ -28,7 +28,8 @@ BATCH_JOBS = [
     (flights, "carrier_exact_median_payload"), (flights, "carrier_sliding_passenger_sum"),
     (flights, "rolling_payload_regression"), (flights, "carrier_running_median_passengers"),
     (flights, "bootstrap_mean_interval"), (sensors, "wearer_activity_profile"), (sensors, "wearer_activity_sessions"),
-    (changes, "bot_share_by_wiki_hour"), (quotes, "quote_word_frequencies"), (quotes, "quote_tokens"),
+    (changes, "bot_share_by_wiki_hour"), (changes, "change_edit_bursts"), (quotes, "quote_word_frequencies"),
+    (quotes, "quote_tokens"), (flights, "carrier_route_concentration"), (flights, "carrier_distance_load_factor"),
 ]
 
 # Jobs whose plans legitimately hold a single-partition step, and why.
