@@ -34,7 +34,8 @@ def list_jobs() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m aerolith", description=__doc__.splitlines()[0])
-    parser.add_argument("--list", action="store_true", help="name every job and stop")
+    parser.add_argument("--list", action="store_true",
+                        help="name every function taking (spark, folder): jobs and the query builders")
     parser.add_argument("job", nargs="?", help="module.function under aerolith.plans, e.g. flights.monthly_flight_counts")
     parser.add_argument("folder", nargs="?", help="folder holding one Parquet table per name")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
@@ -51,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(importlib.import_module(f"aerolith.plans.{module_name}"), function_name)
     spark = build_session(args.master)
     result = job(spark, args.folder)
+    if result.isStreaming:
+        parser.error(f"{args.job} builds a streaming query; start it with aerolith.streaming.runner")
     if args.out:
         result.write.parquet(args.out)
     else:
