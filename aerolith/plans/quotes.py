@@ -172,3 +172,18 @@ def feed_line_census(spark: SparkSession, folder: str) -> DataFrame:
 FEED_LINE_CENSUS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS feed, count(*) AS lines, arg_min({text}, {order}) AS first_line FROM {name}"
     for name, order, text in FEEDS)
+
+
+def speaker_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per speaker (as stored), the number of space-separated tokens, the
+    number of distinct case-folded words and words per token, over all
+    quotes. Distinct words are counted by de-duplicating (speaker, word)
+    pairs on each task first, so a speaker with most of the quotes still
+    shuffles each of its words once per task."""
+    q = with_text(spark, folder)
+    tokens = q.groupBy("character").agg(F.sum(token_count("quote")).cast("long").alias("tokens"))
+    words = q.select("character", F.explode(letter_words("quote")).alias("word")).distinct() \
+        .groupBy("character").agg(F.count(F.lit(1)).alias("distinct_words"))
+    out = tokens.join(words, tokens["character"].eqNullSafe(words["character"]), "left") \
+        .select(tokens["character"], "tokens", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
+    return out.withColumn("words_per_token", F.try_divide(F.col("distinct_words").cast("double"), F.col("tokens")))

@@ -29,7 +29,7 @@ BATCH_JOBS = [
     (flights, "rolling_payload_regression"), (flights, "carrier_running_median_passengers"),
     (flights, "bootstrap_mean_interval"), (sensors, "wearer_activity_profile"), (sensors, "wearer_activity_sessions"),
     (changes, "bot_share_by_wiki_hour"), (changes, "change_edit_bursts"), (quotes, "quote_word_frequencies"),
-    (quotes, "quote_tokens"), (flights, "carrier_route_concentration"), (flights, "carrier_distance_load_factor"),
+    (quotes, "quote_tokens"), (quotes, "speaker_vocabulary"), (flights, "carrier_route_concentration"), (flights, "carrier_distance_load_factor"),
 ]
 
 # Jobs whose plans legitimately hold a single-partition step, and why.

@@ -215,3 +215,18 @@ def test_edit_bursts_brute_force(spark, request, which):
             expected[(wiki, dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None))] = (n, pytest.approx(base))
     assert got == expected
     assert expected or which == "odd"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_speaker_vocabulary_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r.character: (r.tokens, r.distinct_words) for r in quotes.speaker_vocabulary(spark, folder).collect()}
+    expected: dict = {}
+    for obj in _parsed_quotes(folder):
+        q = obj.get("quote")
+        if q is None:
+            continue
+        who = obj.get("character")
+        toks, words = expected.get(who, (0, set()))
+        expected[who] = (toks + len(q.split(" ")), words | {w.lower() for w in re.findall(r"[^\W\d_]+", q)})
+    assert got == {k: (t, len(w)) for k, (t, w) in expected.items()}
