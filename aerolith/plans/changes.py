@@ -173,3 +173,21 @@ def change_edit_bursts(spark: SparkSession, folder: str, size_minutes: int = 5,
     bursts = scored.where((F.col("edits") >= min_edits) & (F.col("edits") > F.col("baseline") * factor))
     return bursts.select("wiki", F.timestamp_seconds("_start").alias("window_start"),
                          F.timestamp_seconds(F.col("_start") + size).alias("window_end"), "edits", "baseline")
+
+
+CHANGE_EDIT_BURSTS_SQL = """
+WITH m AS (
+  SELECT try_cast(data AS JSON) AS j FROM change_feed
+  WHERE event = 'message' AND json_valid(data) AND json_type(try_cast(data AS JSON)) = 'OBJECT'),
+e AS (SELECT CAST(json_extract(j, '$.id') AS BIGINT) AS id, json_extract_string(j, '$.wiki') AS wiki,
+             json_extract_string(j, '$.type') AS type, CAST(json_extract(j, '$.timestamp') AS BIGINT) AS t FROM m),
+u AS (SELECT * FROM (SELECT DISTINCT ON (id) * FROM e WHERE type = 'edit' AND id IS NOT NULL)
+      UNION ALL SELECT * FROM e WHERE type = 'edit' AND id IS NULL),
+c AS (SELECT wiki, t // 300 * 300 AS start, count(*) AS edits FROM u GROUP BY wiki, t // 300 * 300),
+b AS (SELECT *, coalesce(sum(edits) OVER (PARTITION BY wiki ORDER BY start
+                                         RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING), 0) / 12.0 AS baseline
+      FROM c)
+SELECT wiki, CAST(to_timestamp(start) AS TIMESTAMP) AS window_start,
+       CAST(to_timestamp(start + 300) AS TIMESTAMP) AS window_end, edits, CAST(baseline AS DOUBLE) AS baseline
+FROM b WHERE edits >= 5 AND edits > 3 * baseline
+"""

@@ -17,6 +17,7 @@ from conftest import assert_same_rows, duck
 WITH_SQL = [
     (quotes, "speaker_token_counts_stream"), (quotes, "quote_tokens"), (quotes, "quote_text_length"),
     (quotes, "quote_letter_classes"), (quotes, "feed_line_census"), (changes, "bot_share_by_wiki_hour"),
+    (changes, "change_edit_bursts"),
 ]
 
 
