@@ -44,3 +44,15 @@ def test_relational_helpers(spark):
 
     got = apply_per_group(df.where(F.col("gt").isNotNull()), ["gt"], size, "gt string, n long").collect()
     assert sorted((r.gt, r.n) for r in got) == [("stairsup", 1), ("walk", 1)]
+
+
+def test_cli_lists_jobs_and_runs_one(capsys):
+    from aerolith.__main__ import list_jobs, main
+    jobs = list_jobs()
+    for name in ("flights.monthly_flight_counts", "sensors.activity_counts_stream", "digits.digit_linear_svm",
+                 "quotes.speaker_vocabulary", "changes.change_edit_bursts", "prices.price_sheet_normalize"):
+        assert name in jobs
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert main(["prices.price_sheet_normalize", folder, "--rows", "2", "--master", "local[2]"]) == 0
+    assert "row_id" in capsys.readouterr().out
