@@ -1,7 +1,8 @@
 """Exact, approximate and order-statistic quantiles.
 
-``exact_quantile_by_group`` answers exact (interpolated) quantiles and k-th
-order statistics without ever gathering a group's values in one task: an
+``exact_quantile_by_group`` (one statistic) and ``exact_order_statistics``
+(several in one pass) answer exact interpolated quantiles and k-th order
+statistics without ever gathering a group's values in one task: an
 approximate quantile sketch brackets the target ranks, the rows below the
 bracket are only counted, equal-width histograms narrow a bracket that is
 still too wide, and only the distinct values left inside the final bracket
