@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import bpe_counts, decontamination, licenses, mixing, quality_rules, secret_scan, token_files
+from aerolith.llm import bpe_counts, decontamination, licenses, mixing, ngram_join, quality_grades, quality_rules, secret_scan, token_files
 from aerolith.llm.columns import documents
 from aerolith.session import run_folder
 from aerolith.sources.tables import table_path
@@ -84,3 +84,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ratings_from_labels(labels: DataFrame) -> DataFrame:
+    """Grades from two yes/no labels: 0 for toxic, 1 for low quality, 2 for
+    good documents."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
+                         .when(F.col("quality") == 1, 2).alias("grade"))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade, chance of the best grade and verdict per document."""
+    docs = documents(spark, folder)
+    model = quality_grades.train_grades(docs, ratings_from_labels(spark.read.parquet(table_path(folder, "labels"))), n_grades=3)
+    return quality_grades.grade_documents(docs.select("doc_id", "text"), model).drop("text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their 5-word sequences."""
+    return ngram_join.join_similar(documents(spark, folder))

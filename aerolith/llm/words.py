@@ -11,7 +11,9 @@ import pyarrow as pa
 _BLOCK_BYTES = 4 << 20
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# All ASCII characters but letters and digits.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,8 +52,9 @@ class Block:
         return mix(out)
 
 
-def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """Split the rows of ``texts`` at white space, a few MB at a time.
+def word_blocks(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Iterator[Block]:
+    """Split the rows of ``texts`` at the bytes marked in ``between``, a few
+    MB at a time.
 
     Null counts as empty. With ``lower``, A to Z are folded to lower case.
     """
@@ -63,12 +66,12 @@ def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _BLOCK_BYTES, "right")) - 1)
         own = offsets[first: last + 1]
-        yield _block(first, data[own[0]: own[-1]], own - own[0], lower)
+        yield _block(first, data[own[0]: own[-1]], own - own[0], lower, between)
         first = last
 
 
-def _block(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Block:
-    space = _IS_SPACE[data]
+def _block(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, between: np.ndarray) -> Block:
+    space = between[data]
     begins = ~space
     begins[1:] &= space[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
