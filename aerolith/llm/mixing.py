@@ -78,6 +78,26 @@ def _thresholds(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     return bounds.select("source", "source_size", "target", "copies", (F.col("_prefix") + nearer).alias("below"))
 
 
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _BITS * _ROUNDS)
+
+
+def _with_copies(rows: DataFrame, draw: Column, found: DataFrame, max_repeats: int) -> DataFrame:
+    """Add each row's source figures and ``copies``."""
+    copies = F.least(F.col("_copies") + (draw < F.col("_below")).cast("long"), F.lit(max_repeats)).cast("int")
+    named = found.select(F.col("source").alias("_source"), F.col("copies").alias("_copies"), F.col("below").alias("_below"), "source_size", "target")
+    return (rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", copies)
+            .drop("_source", "_copies", "_below"))
+
+
+def _plan(docs: DataFrame, weights: Column | None, budget_ratio: float, max_repeats: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes with their hashes, and the sources' thresholds."""
+    sizes = stored(docs.select("doc_id", "source", space_word_count(F.col("text")).alias("size"), _draw(seed).alias("hash")), "mix-sizes")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = cycled_weights(sources) if weights is None else sources.withColumn("weight", weights.cast("double"))
+    return sizes, stored(_thresholds(sizes, share_budget(sources, budget_ratio, max_repeats)), "mix-thresholds")
+
+
 def mix_sources(docs: DataFrame, weights: Column | None = None, budget_ratio: float = 1.5,
                 max_repeats: int = 2, seed: int = 7) -> DataFrame:
     """Decide how often the mix takes each document.
@@ -93,14 +113,15 @@ def mix_sources(docs: DataFrame, weights: Column | None = None, budget_ratio: fl
     together. A null source is a source of its own. Null or empty texts have
     size 0. An empty table gives an empty result.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _BITS * _ROUNDS)
-    sizes = stored(docs.select("doc_id", "source", space_word_count(F.col("text")).alias("size"), draw.alias("hash")),
-                   "mix-sizes")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = cycled_weights(sources) if weights is None else sources.withColumn("weight", weights.cast("double"))
-    found = stored(_thresholds(sizes, share_budget(sources, budget_ratio, max_repeats)), "mix-thresholds")
-    copies = F.col("copies") + (F.col("hash") < F.col("below")).cast("long")
-    return (sizes.join(found.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.least(copies, F.lit(max_repeats)).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+    sizes, found = _plan(docs, weights, budget_ratio, max_repeats, seed)
+    return _with_copies(sizes, F.col("hash"), found, max_repeats).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mix_documents(docs: DataFrame, weights: Column | None = None, budget_ratio: float = 1.5,
+                  max_repeats: int = 2, seed: int = 7) -> DataFrame:
+    """The documents of the mix with all their columns, each as often as
+    ``mix_sources`` takes it."""
+    _, found = _plan(docs, weights, budget_ratio, max_repeats, seed)
+    rows = _with_copies(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row")), _draw(seed), found, max_repeats)
+    return rows.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

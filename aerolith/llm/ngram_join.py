@@ -208,3 +208,17 @@ def join_similar(docs: DataFrame, size: int = 5) -> DataFrame:
         "class", "check", "n", F.coalesce("component", "first").alias("component")), "ngram-components")
     return sizes.join(named, ["class", "check", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, joined: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component that ``join_similar``
+    found. The one with the smallest id stays, once even if its row is
+    repeated."""
+    ids = joined.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    others = ids.where("doc_id <> component_id").select("doc_id")
+    repeated = stored(ids.where("doc_id = component_id and rows > 1").select("doc_id"), "ngram-repeated")
+    left = docs.join(stored(others, "ngram-others"), "doc_id", "left_anti")
+    if not repeated.head(1):
+        return left.select(docs.columns)
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)

@@ -28,7 +28,7 @@ def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For some rows at a time: the first row, the distinct features of all,
     and where each row's begin (and the end).
 
-    Features are the hashed words that occur, and in 16 steps the shares of
+    Features are the hashed words that occur, and in 16 steps the square roots of the shares of
     exclamation marks, symbols, table bars and capitals among the characters
     and of repeats among the words. No text is cut off.
     """
@@ -40,7 +40,7 @@ def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         shares = [np.diff(np.concatenate(([0], np.cumsum(kind[block.data])))[block.offsets]) / np.maximum(np.diff(block.offsets), 1)
                   for kind in _TRAITS]
         shares.append(1 - distinct / np.maximum(np.diff(block.bounds), 1))
-        traits = [np.arange(rows) * N_FEATURES + (1 << _BITS) + k * (_STEPS + 1) + np.ceil(share * _STEPS).astype(np.int64)
+        traits = [np.arange(rows) * N_FEATURES + (1 << _BITS) + k * (_STEPS + 1) + np.ceil(np.sqrt(share) * _STEPS).astype(np.int64)
                   for k, share in enumerate(shares)]
         found = np.sort(np.concatenate([words, *traits]))
         yield block.first, found % N_FEATURES, np.searchsorted(found, np.arange(rows + 1) * N_FEATURES)
@@ -59,17 +59,15 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -30, 30)))
 
 
-def fit_ordinal(found: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_grades: int, epochs: int = 30,
-                rate: float = 0.1, least_rows: int = 5, shrink: float = 1e-5, seed: int = 1) -> OrdinalModel:
+def fit_ordinal(found: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_grades: int, epochs: int = 20,
+                rate: float = 0.1, least_rows: int = 20, shrink: float = 1e-4, seed: int = 1) -> OrdinalModel:
     """Maximum likelihood by adaptive gradient steps over small batches.
 
-    Features in fewer than ``least_rows`` rows keep weight 0. Each grade has
-    the same say, however rare it is.
+    Features in fewer than ``least_rows`` rows keep weight 0.
     """
     common = np.bincount(found, minlength=N_FEATURES) >= least_rows
     weights, seen = np.zeros(N_FEATURES), np.full(N_FEATURES, 1e-6)
     thresholds, seen_t = np.linspace(-1, 1, n_grades - 1) if n_grades > 2 else np.zeros(n_grades - 1), np.full(n_grades - 1, 1e-6)
-    balance = len(grades) / np.maximum(np.bincount(grades, minlength=n_grades), 1) / n_grades
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         order = random.permutation(len(grades))
@@ -83,7 +81,7 @@ def fit_ordinal(found: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_gra
             at = np.arange(len(rows))
             low, high = full[at, grades[rows]], full[at, grades[rows] + 1]
             chance = np.maximum(low - high, 1e-9)
-            up, down = low * (1 - low) / chance * balance[grades[rows]], high * (1 - high) / chance * balance[grades[rows]]
+            up, down = low * (1 - low) / chance, high * (1 - high) / chance
             slope = np.bincount(own, np.repeat(up - down, sizes), N_FEATURES) / len(rows) * common - shrink * weights
             edge = np.zeros((len(rows), n_grades + 1))
             edge[at, grades[rows]] -= up
@@ -125,7 +123,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, sample_rows
     return fit_ordinal(np.concatenate([arrays[i] for i in order]), starts, rows["grade"].to_numpy()[order], n_grades)
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, least_chance: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: OrdinalModel, least_chance: float = 0.6) -> DataFrame:
     """``docs`` with expected_grade, best_chance (of the highest grade) and
     kept (whether that chance reaches ``least_chance``).
 

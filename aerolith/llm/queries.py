@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import bpe_counts, decontamination, licenses, mixing, ngram_join, quality_grades, quality_rules, secret_scan, token_files
+from aerolith.llm import bpe_counts, decontamination, licenses, mixing, ngram_join, personal_data, quality_grades, quality_rules, secret_scan, token_files
 from aerolith.llm.columns import documents
 from aerolith.session import run_folder
 from aerolith.sources.tables import table_path
@@ -41,8 +41,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents to token files and report what the files hold."""
+    return archive_tokens(documents(spark, folder))
+
+
+def archive_tokens(docs: DataFrame) -> DataFrame:
+    spark = docs.sparkSession
     path = run_folder(spark, "token-files")
-    token_files.write_tokens(documents(spark, folder), path, _vocabulary("word_bpe_49k.json"), end_id=2)
+    token_files.write_tokens(docs, path, _vocabulary("word_bpe_49k.json"), end_id=2)
     return token_files.read_tokens(spark, path)
 
 
@@ -103,3 +108,14 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their 5-word sequences."""
     return ngram_join.join_similar(documents(spark, folder))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document; spans found by context alone have
+    kinds that end in _context."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    learned = F.transform("learned", lambda s: F.struct(s.start.alias("start"), F.lit(len(personal_data.KINDS)).alias("rank"),
+                                                        F.concat(s.kind, F.lit("_context")).alias("kind"), s.end.alias("end")))
+    base = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.kind.alias("kind"), s.end.alias("end")))
+    return found.select("doc_id", *[_count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.array_sort(F.concat(base, learned))).alias("spans"))
