@@ -59,9 +59,10 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -30, 30)))
 
 
-def fit_ordinal(found: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_grades: int, epochs: int = 20,
+def fit_ordinal(found: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 1500,
                 rate: float = 0.1, least_rows: int = 20, shrink: float = 1e-4, seed: int = 1) -> OrdinalModel:
-    """Maximum likelihood by adaptive gradient steps over small batches.
+    """Maximum likelihood by at least ``steps`` adaptive gradient steps, each
+    over about 256 rows.
 
     Features in fewer than ``least_rows`` rows keep weight 0.
     """
@@ -69,9 +70,9 @@ def fit_ordinal(found: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_gra
     weights, seen = np.zeros(N_FEATURES), np.full(N_FEATURES, 1e-6)
     thresholds, seen_t = np.linspace(-1, 1, n_grades - 1) if n_grades > 2 else np.zeros(n_grades - 1), np.full(n_grades - 1, 1e-6)
     random = np.random.default_rng(seed)
-    for _ in range(epochs):
-        order = random.permutation(len(grades))
-        for rows in np.array_split(order, max(1, len(order) // 256)):
+    batches = max(1, len(grades) // 256)
+    for _ in range(-(-steps // batches)):
+        for rows in np.array_split(random.permutation(len(grades)), batches):
             sizes = starts[rows + 1] - starts[rows]
             ends = np.cumsum(sizes)
             own = found[np.repeat(starts[rows] - ends + sizes, sizes) + np.arange(ends[-1])]

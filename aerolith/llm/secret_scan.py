@@ -32,6 +32,7 @@ RULES = {
 RULE_VERSIONS = [f"{kind}@{version}" for kind, (version, *_) in RULES.items()]
 
 _SPANS = "array<struct<start:long,rank:int,kind:string,end:long>>"
+_LEDGER = f"blob binary, rules array<string>, spans {_SPANS}"
 _SPANS_ARROW = pa.list_(pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int64())]))
 
 
@@ -57,7 +58,7 @@ def scan_versions(versions: DataFrame, key: str, ledger: str | None = None) -> D
     ``ledger`` is a folder of earlier scans that this run extends; without
     it, the run starts a new one. Returns one row per input row: the key,
     blob, and spans (start, rank, kind, end). Null texts count as empty,
-    rows with a null or repeated key are kept. An interrupted run may leave a
+    rows with a null key are kept. A row repeated with its key is scanned as often. An interrupted run may leave a
     blob in the ledger twice, which changes no result.
     """
     spark = versions.sparkSession
@@ -66,19 +67,19 @@ def scan_versions(versions: DataFrame, key: str, ledger: str | None = None) -> D
     paths = stored(versions.select(key, blob.alias("blob")), "blob-paths")
     all_rules = F.array(*map(F.lit, RULE_VERSIONS))
     unseen = paths.groupBy("blob").agg(F.min(key).alias("_key"))
-    if ledger and spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(ledger).select("path").head(1):
-        seen = spark.read.parquet(ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("rules"))).alias("_seen"))
-        unseen = unseen.join(seen, "blob", "left").withColumn("rules", F.array_except(all_rules, F.coalesce("_seen", F.array().cast("array<string>"))))
-    else:
-        unseen = unseen.withColumn("rules", all_rules)
+    ledger = ledger or run_folder(spark, "blob-ledger")
+    # Appending nothing creates a new ledger and leaves an old one as it is.
+    spark.createDataFrame([], _LEDGER).write.mode("append").parquet(ledger)
+    seen = spark.read.schema(_LEDGER).parquet(ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("rules"))).alias("_seen"))
+    unseen = unseen.join(seen, "blob", "left").withColumn(
+        "rules", F.array_except(all_rules, F.coalesce("_seen", F.array().cast("array<string>"))))
     unseen = stored(unseen.where(F.size("rules") > 0).select(F.col("blob").alias("_blob"), "_key", "rules"), "blobs-unseen")
     # The small side is hashed, so the texts are moved but not sorted.
     texts = versions.select(F.col(key), text.alias("text")).join(
         unseen.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("_key")) & (blob == F.col("_blob")))
-    ledger = ledger or run_folder(spark, "blob-ledger")
     texts.select(F.col("_blob").alias("blob"), "rules", "text").mapInArrow(
-        _scan, f"blob binary, rules array<string>, spans {_SPANS}").write.mode("append").parquet(ledger)
-    found = (spark.read.parquet(ledger).where(F.size("spans") > 0).groupBy("blob")
+        _scan, _LEDGER).write.mode("append").parquet(ledger)
+    found = (spark.read.schema(_LEDGER).parquet(ledger).where(F.size("spans") > 0).groupBy("blob")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans")))
     return paths.join(stored(found, "blob-findings"), "blob", "left").select(
         key, "blob", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
