@@ -63,26 +63,27 @@ def decode_json(df: DataFrame, schema: T.StructType, source: str = "value",
                 keep: Sequence[str] = (), valid_col: str | None = "parsed") -> DataFrame:
     """Parse ``source`` with ``schema`` and flatten the fields next to ``keep``.
 
-    ``valid_col`` (if given) is true when the line is a JSON object. A line
-    that is not gives NULL in every field. (An object whose every known key
-    is mistyped is indistinguishable from a broken line here; use
-    ``is_json_object`` where that matters.)
+    A missing or mistyped field is NULL; a number or object doesn't count as
+    text. ``valid_col`` (if given) is true when the line is a JSON object,
+    whatever its fields hold. Any other line gives NULL in every field.
     """
-    with_bad = T.StructType(list(schema.fields) + [T.StructField(_BAD, T.StringType())])
-    parsed = F.from_json(F.col(source).cast("string"), with_bad, {"columnNameOfCorruptRecord": _BAD})
+    # Text fields are read as variants first, which remember their JSON type.
+    typed = [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in schema.fields]
     text = F.col(source).cast("string")
-    nonempty = F.coalesce(F.length(F.trim(text)) > 0, F.lit(False))
-    out = df.select(*keep, parsed.alias("_j"), nonempty.alias("_nonempty"))
-    # A syntax error leaves every field NULL; a mistyped value fills the
-    # corrupt-record field too but keeps the other fields.
-    any_field = F.lit(False)
-    for f in schema.fields:
-        any_field = any_field | F.col(f"_j.`{f.name}`").isNotNull()
-    ok = F.col("_nonempty") & F.col("_j").isNotNull() & (F.col(f"_j.{_BAD}").isNull() | any_field)
-    fields = [F.col(f"_j.`{f.name}`").alias(f.name) for f in schema.fields]
-    cols = [*keep, *fields]
+    parsed = F.from_json(text, T.StructType([*typed, T.StructField(_BAD, T.StringType())]), {"columnNameOfCorruptRecord": _BAD})
+    out = df.select(*keep, parsed.alias("_j"), text.alias("_text"))
+
+    def field(f: T.StructField) -> Column:
+        value = F.col(f"_j.`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return value.alias(f.name)
+
+    cols = [*keep, *map(field, schema.fields)]
     if valid_col:
-        cols.append(ok.alias(valid_col))
+        # A mistyped value fills the corrupt-record field as a syntax error does, so only then the line is parsed again.
+        sound = F.when(F.col(f"_j.{_BAD}").isNull(), F.length(F.trim("_text")) > 0).otherwise(is_json_object("_text"))
+        cols.append(F.coalesce(F.col("_j").isNotNull() & sound, F.lit(False)).alias(valid_col))
     return out.select(*cols)
 
 

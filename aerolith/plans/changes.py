@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.json import CHANGE_SCHEMA, decode_json, strip_keys
-from aerolith.operators.joins import broadcast_if_small
 from aerolith.operators.aggregates import window_counts
-from aerolith.session import run_folder
+from aerolith.session import run_folder, stored
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
 
@@ -106,14 +105,14 @@ def frwiki_edit_rate(spark: SparkSession, folder: str, wiki: str = "frwiki", kin
 def watched_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The watch list as distinct titles with surrounding white space removed."""
     pages = read_table(spark, folder, "watched_pages")
-    return pages.select(F.regexp_replace("title", r"^\s+|\s+$", "").alias("title")).distinct()
+    return pages.select(F.regexp_replace("title", r"(?U)^\s+|\s+$", "").alias("title")).distinct()
 
 
 def watchlist_change_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running number of changes to watched pages, and how many watched pages
     changed. The stream keeps one count per watched title; the final two
     numbers are read from that small table."""
-    watch = broadcast_if_small(watched_titles(spark, folder), max_rows=1_000_000)
+    watch = stored(watched_titles(spark, folder), "watched-titles")
     per_title = change_stream(spark, folder).join(watch, "title", "left_semi") \
         .groupBy("title").agg(F.count(F.lit(1)).alias("changes"))
     table = runner.drain_complete(spark, "watchlist_change_count", per_title)

@@ -140,7 +140,7 @@ def flight_totals(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, SEGMENTS).select("segment_id", "passengers")
     per_segment = agg.map_reduce(df, ["segment_id"], {"copies": F.lit(1), "passengers": F.col("passengers")},
                                  {"copies": F.sum, "passengers": F.max})
-    return per_segment.agg(F.sum("copies").cast("long").alias("rows_read"),
+    return per_segment.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_read"),
                            F.count(F.lit(1)).alias("segments"),
                            F.sum("passengers").alias("passengers"))
 

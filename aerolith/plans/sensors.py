@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from aerolith.functions.columns import epoch_nanos_to_timestamp
 from aerolith.functions.json import MOTION_SCHEMA, PULSE_SCHEMA, all_missing, all_present, decode_json
 from aerolith.operators.aggregates import cube_means, window_counts
-from aerolith.operators.joins import broadcast_if_small
-from aerolith.session import cut_lineage, run_folder
+from aerolith.session import run_folder, stored
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
 from aerolith.streaming.sequences import sequence_alerts
@@ -71,7 +70,7 @@ def pulse_batch(spark: SparkSession, folder: str) -> DataFrame:
 # --- wearer dimension ------------------------------------------------------------------
 
 def _trim_ws(c: str):
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
 
 
 def wearer_dimension(raw: DataFrame) -> DataFrame:
@@ -111,19 +110,12 @@ def wearer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Largest wearer dimension broadcast to the stream's tasks; above it the
-# join shuffles both sides on the user code.
-MAX_BROADCAST_WEARERS = 5_000_000
-
-
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The wearer dimension, materialised once: a stream-static join
-    re-evaluates its static side in every micro-batch, so it should read a
-    stored table rather than recompute the de-duplication each time. It is
-    broadcast when its row count allows, so a busy wearer's records are
-    joined where they are read instead of meeting in one shuffle task."""
-    dim = cut_lineage(wearer_dimension(read_table(spark, folder, "wearers")))
-    return broadcast_if_small(dim, MAX_BROADCAST_WEARERS)
+    """The wearer dimension, stored once: a stream-static join re-evaluates
+    its static side in every micro-batch, so it should read a table rather
+    than repeat the de-duplication. Spark broadcasts it if its real size
+    allows, and shuffles both sides otherwise."""
+    return stored(wearer_dimension(read_table(spark, folder, "wearers")), "wearers")
 
 
 # --- clean ingestion ---------------------------------------------------------------------
@@ -322,18 +314,23 @@ _MARKER_SCHEMA = T.StructType([
 
 
 def pulse_sequence_alerts(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
-    """Band-pattern alerts in event-time order. At the end of the available
-    input the run closes the feed with a far-future marker, so the
-    watermark passes every buffered record and all alerts are released."""
+    """Band-pattern alerts in event-time order.
+
+    The feed is drained first. Then a far-future marker is added and the
+    query resumes from its checkpoint, so the watermark passes every record
+    still buffered and the last alerts are released."""
     run = run_folder(spark, "pulse_sequence_alerts")
     markers = f"{run}/markers"
-    spark.createDataFrame([(None, datetime.datetime(2200, 1, 1), None, None)], _MARKER_SCHEMA) \
-        .write.parquet(markers)
-    pulses = pulse_stream(spark, folder).select(
-        "User", "event_time", "line_no", F.floor(F.col("bpm") / 20).cast("int").alias("band"))
-    closing = spark.readStream.schema(_MARKER_SCHEMA).parquet(markers)
-    sdf = sequence_alerts(pulses.unionByName(closing), "User", "event_time", "line_no", "band", ALERT_PATTERN, delay)
-    runner.start_append(sdf, f"{run}/out", f"{run}/checkpoint")
+    marker = spark.createDataFrame([(None, datetime.datetime(2200, 1, 1), None, None)], _MARKER_SCHEMA)
+    marker.limit(0).write.parquet(markers)
+    for closing in (False, True):
+        if closing:
+            marker.write.mode("append").parquet(markers)
+        pulses = pulse_stream(spark, folder).select(
+            "User", "event_time", "line_no", F.floor(F.col("bpm") / 20).cast("int").alias("band"))
+        end = spark.readStream.schema(_MARKER_SCHEMA).parquet(markers)
+        sdf = sequence_alerts(pulses.unionByName(end), "User", "event_time", "line_no", "band", ALERT_PATTERN, delay)
+        runner.start_append(sdf, f"{run}/out", f"{run}/checkpoint")
     return runner.read_or_empty(spark, f"{run}/out", sdf.schema)
 
 

@@ -66,6 +66,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/aerolith/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps don't compute it again, not even after an executor is lost,
+    and Spark plans their joins with its real size.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 

@@ -114,13 +114,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  files_per_trigger: int | None = 64) -> DataFrame:
     """Open table ``name`` in ``folder`` as a file stream.
 
-    A file stream watches a directory, so the table's file is selected with
-    a glob filter; later arrivals named ``<name>-<anything>.parquet`` are
-    picked up as new input. At most ``files_per_trigger`` new files enter
-    one micro-batch, which bounds batch size when a backlog is replayed.
+    The table may be one file or a folder of part files; later arrivals
+    named ``<name>-<anything>.parquet`` are picked up as new input. At most
+    ``files_per_trigger`` new files enter one micro-batch, which bounds batch
+    size when a backlog is replayed.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
