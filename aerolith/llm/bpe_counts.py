@@ -45,7 +45,7 @@ _MAP = "struct<head:string,tokens:long,tail:string>"
 _MAP_ARROW = pa.struct([("head", pa.string()), ("tokens", pa.int64()), ("tail", pa.string())])
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letters that stand for bytes in vocabulary files: bytes
     that print as themselves, then the others from code point 256 on."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -56,11 +56,11 @@ def _byte_letters() -> dict[str, int]:
 class Transducer:
     """Token counts of a byte-level BPE vocabulary (text of a tokenizers JSON file)."""
 
-    max_states = 150_000
+    max_states = 300_000
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile("|".join(special) or "(?!)")
@@ -73,7 +73,7 @@ class Transducer:
         self.beginnings = {t[:n] for t in self.tokens for n in range(1, len(t))}
         self.left_edge = Memo(lambda token: self._edge(token, False), len(self.tokens))
         self.right_edge = Memo(lambda token: self._edge(token, True), len(self.tokens))
-        self.pairs = Memo(self._fits, 200_000)
+        self.pairs = Memo(self._fits, 400_000)
         self._clear()
 
     def _clear(self) -> None:
@@ -143,7 +143,7 @@ class Transducer:
 
 @cache
 def _counter(vocabulary: str) -> Memo:
-    return Memo(Transducer(vocabulary).count_run, 200_000)
+    return Memo(Transducer(vocabulary).count_run, 400_000)
 
 
 def count_tokens(text: str, vocabulary: str) -> int:

@@ -7,7 +7,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.session import run_folder
 from aerolith.sources.tables import table_path
 
 
@@ -44,15 +43,3 @@ def plain_words(text: Column) -> Column:
     empty array for null."""
     parts = F.split(ascii_lower(F.coalesce(text, F.lit(""))), char_class(NOT_WORD) + "+")
     return F.filter(parts, lambda w: w != "")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared folder and read back.
-
-    Later steps don't compute it again, not even after an executor is lost,
-    and Spark plans their joins with its real size.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

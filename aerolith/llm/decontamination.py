@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.columns import NOT_WORD, char_class, plain_words, stored
+from aerolith.llm.columns import NOT_WORD, char_class, plain_words
+from aerolith.session import stored
 
 
 def _fingerprint(words: str, start: str, length: int) -> Column:

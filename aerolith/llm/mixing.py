@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.llm.columns import space_word_count, stored
+from aerolith.llm.columns import space_word_count
+from aerolith.session import stored
 
 _BITS = 12
 _ROUNDS = 3

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.columns import stored
 from aerolith.llm.components import connected_components
 from aerolith.llm.words import mix, word_blocks
+from aerolith.session import stored
 
 # Linked if the intersection is at least this percentage of the union.
 PERCENT = 75

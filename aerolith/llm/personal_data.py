@@ -14,7 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.columns import SPACE, char_class, stored
+from aerolith.llm.columns import SPACE, char_class
+from aerolith.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 

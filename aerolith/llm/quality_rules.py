@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from aerolith.llm.columns import stored
 from aerolith.llm.words import word_blocks
+from aerolith.session import stored
 
 # Signs that prose seldom holds.
 SYMBOLS = "#*$%&|<>"

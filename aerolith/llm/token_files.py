@@ -13,6 +13,7 @@ lies beside them. Ids are little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerolith.llm.columns import stored
+from aerolith.llm.bpe_counts import byte_letters
 from aerolith.llm.memo import Memo
+from aerolith.session import stored
 
 PACK_BYTES = 4 << 20
 DICTIONARY_BYTES = 32 << 10
@@ -51,12 +53,22 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.stems = Memo(self._encode, 150_000)
-        self.words = Memo(self._encode_word, 200_000)
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.stems = Memo(self._encode_stem, 250_000)
+        self.words = Memo(self._encode_word, 250_000)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_stem(self, stem: str) -> bytes:
+        """Composed lower-case letters are one piece, which the vocabulary's
+        model can take directly."""
+        if not stem.isalpha() or not unicodedata.is_normalized("NFC", stem):
+            return self._encode(stem)
+        piece = stem.encode().decode("latin-1").translate(self.letters)
+        return np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
+
     def _encode_word(self, word: str) -> bytes:
         stem = word.rstrip(".,;:!?*#%&$")
         if stem.isalpha() and "Σ" not in stem:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.llm import decontamination, mixing, ngram_join, quality_grades
-from aerolith.llm.columns import documents, stored
+from aerolith.llm.columns import documents
 from aerolith.llm.queries import archive_tokens, ratings_from_labels
+from aerolith.session import stored
 from aerolith.sources.tables import table_path
 
 
