@@ -56,9 +56,10 @@ def scan_versions(versions: DataFrame, key: str, ledger: str | None = None) -> D
 
     ``ledger`` is a folder of earlier scans that this run extends; without
     it, the run starts a new one. Returns one row per input row: the key,
-    blob, and spans (start, rank, kind, end). Null texts count as empty,
-    rows with a null key are kept. A row repeated with its key is scanned as often. An interrupted run may leave a
-    blob in the ledger twice, which changes no result.
+    blob, and spans (start, rank, kind, end). Null texts count as empty, and
+    rows with a null key are kept. A row repeated with its key is scanned as
+    often. An interrupted run may leave a blob in the ledger twice, which
+    changes no result.
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
