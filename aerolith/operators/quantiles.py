@@ -118,11 +118,12 @@ def exact_order_statistics(df: DataFrame, value: str, keys: Sequence[str], specs
         F.when(missed, F.col("_n")).otherwise(F.col("_inside")).alias("_inside"))
 
     for _ in range(max_rounds):
-        if stats.where(F.col("_inside") > max_bracket_rows).limit(1).count() == 0:
+        # A bracket of one value can't shrink, and needs not.
+        if not stats.where((F.col("_inside") > max_bracket_rows) & (F.col("_lo") < F.col("_hi"))).head(1):
             break
         stats = cut_lineage(_narrow(vals, stats, gkeys, max_bracket_rows, carried))
 
-    inside = vals.join(stats.select(*gkeys, "_lo", "_hi"), gkeys) \
+    inside = _with_bracket(vals, stats, gkeys) \
         .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))) \
         .groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*gkeys).orderBy("_v")
@@ -142,8 +143,18 @@ def exact_order_statistics(df: DataFrame, value: str, keys: Sequence[str], specs
     return picked.select(*keys, F.col("n").cast("long").alias("n"), *results)
 
 
+def _with_bracket(vals: DataFrame, stats: DataFrame, gkeys: list[str]) -> DataFrame:
+    """Each value with its group's bracket. The small table of brackets is
+    repeated for every salt, so that a group's values, if Spark has to
+    shuffle them, are spread over as many tasks as a shuffle has."""
+    salts = int(vals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = vals.withColumn("_salt", F.floor(F.rand(1) * salts).cast("int"))
+    brackets = stats.select(*gkeys, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    return salted.join(brackets, [*gkeys, "_salt"]).drop("_salt")
+
+
 def _bracket_counts(vals: DataFrame, stats: DataFrame, gkeys: list[str]) -> DataFrame:
-    j = vals.join(stats.select(*gkeys, "_lo", "_hi"), gkeys)
+    j = _with_bracket(vals, stats, gkeys)
     return j.groupBy(*gkeys).agg(
         F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).cast("long").alias("_below"),
         F.sum(F.when((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")), 1)
@@ -154,9 +165,9 @@ def _narrow(vals: DataFrame, stats: DataFrame, gkeys: list[str], max_rows: int,
             carried: Sequence[str] = ()) -> DataFrame:
     """Shrink brackets holding more than ``max_rows`` rows with one pass of
     equal-width histograms (``_BINS`` bins per group)."""
-    wide = stats.where(F.col("_inside") > max_rows)
+    wide = stats.where((F.col("_inside") > max_rows) & (F.col("_lo") < F.col("_hi")))
     span = F.col("_hi") - F.col("_lo")
-    j = vals.join(wide.select(*gkeys, "_lo", "_hi"), gkeys) \
+    j = _with_bracket(vals, wide, gkeys) \
         .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     binned = j.withColumn("_bin", F.when(span > 0, F.least(
         F.floor((F.col("_v") - F.col("_lo")) / span * _BINS), F.lit(_BINS - 1))).otherwise(0))
