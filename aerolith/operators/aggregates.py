@@ -4,10 +4,13 @@ key sends at most one partial row per task across the network."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
@@ -99,6 +102,58 @@ def map_reduce(df: DataFrame, keys: Sequence[str], mapper: dict[str, Column],
     return mapped.groupBy(*keys).agg(*aggs) if keys else mapped.agg(*aggs)
 
 
+def reduce_by_key(df: DataFrame, mapper: Callable[[tuple], Iterable[tuple[tuple, tuple]]],
+                  reducer: Callable[[tuple, tuple], tuple], keys: str, values: str, held_keys: int = 100_000) -> DataFrame:
+    """Map and reduce with Python functions that the user writes.
+
+    ``mapper`` turns a row, the tuple of the columns of ``df``, into any
+    number of ``(key, value)`` pairs, and ``reducer`` joins two values into
+    one. Keys and values are tuples with the fields that ``keys`` and
+    ``values`` declare (``"origin string, dest string"``). The reducer must be
+    associative and commutative. It runs first inside each task, so a hot key
+    sends few partial values, and then over each key's sorted partial values,
+    of which a task holds one at a time.
+    """
+    key_type, value_type = T.DataType.fromDDL(keys), T.DataType.fromDDL(values)
+    out = T.StructType([*key_type.fields, *value_type.fields])
+    arrow, n_keys = to_arrow_schema(out), len(key_type)
+
+    def as_batch(pairs: Iterable[tuple[tuple, tuple]]) -> pa.RecordBatch:
+        rows = [(*key, *value) for key, value in pairs]
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(arrow)], schema=arrow)
+
+    def as_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*(column.to_pylist() for column in batch.columns))
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, tuple] = {}
+        for batch in batches:
+            for row in as_rows(batch):
+                for key, value in mapper(row):
+                    held[key] = reducer(held[key], value) if key in held else value
+            if len(held) >= held_keys:
+                yield as_batch(held.items())
+                held = {}
+        yield as_batch(held.items())
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            done = []
+            for row in as_rows(batch):
+                key, value = row[:n_keys], row[n_keys:]
+                if last and last[0] == key:
+                    last = key, reducer(last[1], value)
+                else:
+                    done += [last] if last else []
+                    last = key, value
+            yield as_batch(done)
+        yield as_batch([last] if last else [])
+
+    names = key_type.fieldNames()
+    return df.mapInArrow(partial, out).repartition(*names).sortWithinPartitions(*names).mapInArrow(merge, out)
+
+
 def crosstab_counts(df: DataFrame, row: str, col: str, values: Sequence, names: Sequence[str]) -> DataFrame:
     """Row-by-column table of row counts with 0 in empty cells.
 

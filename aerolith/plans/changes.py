@@ -95,6 +95,28 @@ def changes_per_wiki_stream(spark: SparkSession, folder: str) -> DataFrame:
     return runner.drain_complete(spark, "changes_per_wiki_stream", sdf)
 
 
+def wiki_users_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different users changed each wiki per minute.
+
+    The stream writes each user of a wiki and minute once, when first seen;
+    the report counts those rows, so it is exact at any moment, and neither
+    re-sent nor late events spoil it."""
+    minute = F.timestamp_seconds(F.floor(F.col("timestamp") / 60) * 60).alias("minute")
+    seen = change_stream(spark, folder).where("user IS NOT NULL AND timestamp IS NOT NULL") \
+        .select("wiki", minute, "user").dropDuplicates()
+    return runner.drain_append(spark, "wiki_users_per_minute", seen).groupBy("wiki", "minute") \
+        .agg(F.count(F.lit(1)).alias("users"))
+
+
+WIKI_USERS_PER_MINUTE_SQL = """
+WITH e AS (SELECT json_extract_string(data, '$.wiki') AS wiki, json_extract_string(data, '$.user') AS who,
+                  CAST(json_extract(data, '$.timestamp') AS BIGINT) AS ts
+           FROM change_feed WHERE event = 'message' AND json_valid(data) AND json_type(data) = 'OBJECT')
+SELECT wiki, make_timestamp(ts // 60 * 60000000) AS minute, count(DISTINCT who) AS users
+FROM e WHERE who IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
+
 def frwiki_edit_rate(spark: SparkSession, folder: str, wiki: str = "frwiki", kind: str = "edit") -> DataFrame:
     """Edits to one wiki in 1-hour event-time windows starting every 5 minutes."""
     edits = change_stream(spark, folder).where((F.col("wiki") == wiki) & (F.col("type") == kind))

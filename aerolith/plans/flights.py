@@ -18,6 +18,7 @@ from aerolith.operators import ordering, quantiles, rolling, sampling, stats
 from aerolith.session import run_folder
 from aerolith.sources.tables import FLIGHT_MEASURES, FLIGHT_SEGMENT_SCHEMA, read_table, table_path
 from aerolith.sources import catalog
+from aerolith.streaming.runner import path_exists
 
 SEGMENTS = "flight_segments"
 ORDER = ["year", "month", "day", "segment_id"]
@@ -78,6 +79,56 @@ WHERE segment_id IS NOT NULL AND carrier IS NOT NULL AND origin IS NOT NULL AND
   AND year IS NOT NULL AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 28
 """
 
+
+def flight_incremental_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load segments by the month in which they arrived, and show how each
+    batch changes the totals of the months flown. ``store`` is the folder of
+    earlier loads that this one goes on from; without it a new one begins."""
+    store = store or run_folder(spark, "flight_incremental_load")
+    add_arrivals(spark, read_table(spark, folder, SEGMENTS), store)
+    return spark.read.parquet(f"{store}/totals").select("year", "month", "batch", "new_flights", "flights", "passengers")
+
+
+def add_arrivals(spark: SparkSession, arrivals: DataFrame, store: str) -> None:
+    """Add the batches of ``arrivals`` that are later than all in ``store``.
+
+    A batch is a calendar month of ``loaded_at`` and should be complete. The
+    segments are written first and count only once the totals name their
+    folder, so an interrupted load is simply repeated. Earlier segments are
+    not read again: new totals start from the stored ones.
+    """
+    batch = F.trunc("loaded_at", "month")
+    new = arrivals.withColumn("batch", batch)
+    totals = f"{store}/totals"
+    earlier = spark.read.parquet(totals) if path_exists(spark, totals) else None
+    if earlier is not None:
+        last = earlier.agg(F.max("batch")).head()[0]
+        new = new if last is None else new.where(F.col("batch") > F.lit(last))
+    part = run_folder(spark, "part").rsplit("/", 1)[1]
+    agg.drop_copies(new).write.parquet(f"{store}/segments/{part}")
+    by_batch = spark.read.schema(new.schema).parquet(f"{store}/segments/{part}").groupBy("year", "month", "batch").agg(
+        F.count(F.lit(1)).alias("new_flights"), F.coalesce(F.sum("passengers"), F.lit(0.0)).alias("brought"))
+    if earlier is None:
+        by_batch = by_batch.withColumn("base", F.lit(None).cast("struct<flights:bigint,passengers:double>"))
+    else:
+        base = earlier.groupBy("year", "month").agg(F.max_by(F.struct("flights", "passengers"), "batch").alias("base"))
+        by_batch = by_batch.join(base, ["year", "month"], "left")
+    # One row per month flown and batch: bounded by the calendar.
+    so_far = Window.partitionBy("year", "month").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    by_batch.select(
+        "year", "month", "batch", "new_flights",
+        (F.coalesce("base.flights", F.lit(0)) + F.sum("new_flights").over(so_far)).alias("flights"),
+        (F.coalesce("base.passengers", F.lit(0.0)) + F.sum("brought").over(so_far)).alias("passengers"),
+        F.lit(part).alias("part")).write.mode("append").parquet(totals)
+
+
+FLIGHT_INCREMENTAL_LOAD_SQL = """
+WITH s AS (SELECT DISTINCT segment_id, year, month, passengers, CAST(date_trunc('month', loaded_at) AS DATE) AS batch FROM flight_segments),
+b AS (SELECT year, month, batch, count(*) AS new_flights, coalesce(sum(passengers), 0) AS p FROM s GROUP BY year, month, batch)
+SELECT year, month, batch, new_flights, CAST(sum(new_flights) OVER w AS BIGINT) AS flights, sum(p) OVER w AS passengers
+FROM b WINDOW w AS (PARTITION BY year, month ORDER BY batch)
+"""
+
 IMPORT_COLUMNS = ["year", "month", "day", "carrier", "passengers", "seats", "freight", "mail",
                   "distance", "payload"]
 
@@ -687,3 +738,36 @@ SELECT carrier, year, count(*) AS routes,
        sum(CASE WHEN total = 0 THEN NULL ELSE (p / total) * (p / total) END) AS herfindahl
 FROM t GROUP BY carrier, year
 """
+
+
+def route_service_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, the months with flights and the longest unbroken run of
+    them. The user-written reduce merges sets of months, counted from year 0,
+    so any split of the segments gives the same result."""
+    served = read_table(spark, folder, SEGMENTS).where("departures_performed > 0 AND month BETWEEN 1 AND 12") \
+        .select("origin", "dest", (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct()
+    routes = agg.reduce_by_key(served, lambda row: [(row[:2], ([row[2]],))], lambda a, b: (sorted({*a[0], *b[0]}),),
+                               "origin string, dest string", "months array<int>")
+    # Consecutive months have the same distance from their place in the list.
+    runs = F.transform("months", lambda m, i: m - i)
+    best = F.array_max(F.transform(F.array_distinct("runs"), lambda r: F.struct(
+        F.size(F.filter("runs", lambda x: x == r)).alias("length"), (-r).alias("earliest"))))
+    first_day = lambda m: F.make_date(F.floor(m / 12).cast("int"), m % 12 + 1, F.lit(1))
+    start = -F.col("best.earliest") + F.array_position("runs", -F.col("best.earliest")).cast("int") - 1
+    return routes.withColumn("runs", runs).withColumn("best", best).select(
+        "origin", "dest", first_day(F.array_min("months")).alias("first_month"), first_day(F.array_max("months")).alias("last_month"),
+        F.size("months").cast("long").alias("months_served"), F.col("best.length").cast("long").alias("longest_run"),
+        first_day(start).alias("run_start"))
+
+
+ROUTE_SERVICE_RUNS_SQL = """
+WITH m AS (SELECT DISTINCT origin, dest, year * 12 + month - 1 AS m FROM flight_segments
+           WHERE departures_performed > 0 AND month BETWEEN 1 AND 12),
+r AS (SELECT *, m - row_number() OVER (PARTITION BY origin, dest ORDER BY m) AS run FROM m),
+g AS (SELECT origin, dest, count(*) AS n, min(m) AS start, max(m) AS stop FROM r GROUP BY origin, dest, run),
+b AS (SELECT *, first_value(start) OVER (PARTITION BY origin, dest ORDER BY n DESC, start) AS best FROM g)
+SELECT origin, dest, make_date(min(start) // 12, min(start) % 12 + 1, 1) AS first_month,
+       make_date(max(stop) // 12, max(stop) % 12 + 1, 1) AS last_month, CAST(sum(n) AS BIGINT) AS months_served,
+       max(n) AS longest_run, make_date(min(best) // 12, min(best) % 12 + 1, 1) AS run_start
+FROM b GROUP BY origin, dest
+"""

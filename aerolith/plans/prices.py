@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.operators.ordering import ordered_position
 from aerolith.sources.tables import read_table
 
 MONEY = "decimal(18,6)"
@@ -59,3 +60,31 @@ def price_sheet_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Published price-sheet cells turned into vCPU counts, GiB, exact prices, currency and
     billing period."""
     return normalize_prices(read_table(spark, folder, "price_rows"))
+
+
+HOURS_PER_MONTH = 730
+
+
+def compare_prices(listed: DataFrame, usd_per_eur: float | None) -> DataFrame:
+    """Dollar price per vCPU-hour and GiB-hour of normalised rows, ranked by
+    the former; equal prices share a rank. Rows with neither are left out."""
+    rate = F.when(F.col("currency") == "USD", 1.0).when(F.col("currency") == "EUR", F.lit(usd_per_eur).cast("double"))
+    hours = F.when(F.col("period") == "hour", 1.0).when(F.col("period") == "month", float(HOURS_PER_MONTH))
+    hourly = F.col("price").cast("double") * rate / hours
+    priced = listed.select(
+        "row_id", "provider", "instance", F.try_divide(hourly, F.col("vcpu").cast("double")).alias("usd_per_vcpu_hour"),
+        F.try_divide(hourly, F.col("memory_gib").cast("double")).alias("usd_per_gib_hour")) \
+        .where("usd_per_vcpu_hour IS NOT NULL OR usd_per_gib_hour IS NOT NULL")
+    # Hourly and monthly listings of one price may differ in the last binary digit.
+    placed = ordered_position(priced.withColumn("_price", F.round("usd_per_vcpu_hour", 12)).where("_price IS NOT NULL")
+                              .select("_price", "row_id"), ["_price", "row_id"])
+    ranks = placed.groupBy("_price").agg(F.min("position").alias("rank"))
+    return priced.join(ranks, F.round("usd_per_vcpu_hour", 12) == F.col("_price"), "left").drop("_price")
+
+
+def price_per_vcpu_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Instances of all providers ranked by dollars per vCPU-hour, euros at
+    the latest published rate."""
+    rates = read_table(spark, folder, "exchange_rates").where("usd_per_eur IS NOT NULL")
+    latest = rates.agg(F.max_by("usd_per_eur", F.struct("rate_date", "rate_id"))).head()[0]
+    return compare_prices(normalize_prices(read_table(spark, folder, "price_rows")), latest)

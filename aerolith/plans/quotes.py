@@ -17,7 +17,8 @@ from aerolith.functions.html import extract_blocks
 from aerolith.functions.json import QUOTE_SCHEMA, decode_json
 from aerolith.functions.text import char_count, letter_words, space_tokens, token_count, vowel_count
 from aerolith.functions.columns import uniform_hash
-from aerolith.session import run_folder
+from aerolith.operators.ordering import top_k_per_group
+from aerolith.session import run_folder, stored
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
 
@@ -187,3 +188,22 @@ def speaker_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     out = tokens.join(words, tokens["character"].eqNullSafe(words["character"]), "left") \
         .select(tokens["character"], "tokens", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
     return out.withColumn("words_per_token", F.try_divide(F.col("distinct_words").cast("double"), F.col("tokens")))
+
+
+def speaker_signature_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per speaker, the ``k`` words most typical of them: those used more
+    often than by all others, by the log-likelihood ratio of both shares."""
+    q = with_text(spark, folder).where(F.col("character").isNotNull())
+    counts = stored(q.select("character", F.explode(letter_words("quote")).alias("word"))
+                    .groupBy("character", "word").agg(F.count(F.lit(1)).alias("a")), "speaker-words")
+    total = F.lit(counts.agg(F.sum("a")).head()[0])
+    spoken = counts.groupBy("character").agg(F.sum("a").alias("c"))
+    used = counts.groupBy("word").agg(F.sum("a").alias("both"))
+    a, b, c, both = F.col("a"), F.col("both") - F.col("a"), F.col("c"), F.col("both")
+    expected, expected_others = c * (both / total), (total - c) * (both / total)
+    score = 2 * (a * F.log(a / expected) + F.when(b == 0, 0.0).otherwise(b * F.log(F.try_divide(b, expected_others))))
+    exact = lambda count: count.cast("decimal(19,0)")
+    typical = counts.join(spoken, "character").join(used, "word").where(exact(a) * exact(total) > exact(c) * exact(both)) \
+        .select("character", "word", a.alias("occurrences"), score.alias("score"))
+    return top_k_per_group(typical, ["character"], [F.col("score").desc(), F.col("word")], k) \
+        .select("character", "rank", "word", "occurrences", "score")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from aerolith.functions.columns import epoch_nanos_to_timestamp
 from aerolith.functions.json import MOTION_SCHEMA, PULSE_SCHEMA, all_missing, all_present, decode_json
 from aerolith.operators.aggregates import cube_means, window_counts
+from aerolith.operators.joins import join_latest
 from aerolith.session import run_folder, stored
 from aerolith.sources.tables import read_table, stream_table
 from aerolith.streaming import runner
@@ -67,6 +68,15 @@ def pulse_batch(spark: SparkSession, folder: str) -> DataFrame:
     return clean_pulse(decode_pulse(read_table(spark, folder, "pulse_feed")))
 
 
+def pulse_activity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean heart-rate reading with what its wearer was doing: the
+    activity of the latest accelerometer record that is not after it."""
+    labelled = join_latest(pulse_batch(spark, folder), motion_batch(spark, folder), ["User"], "event_time",
+                           ["line_no", "gt"], "doing")
+    return labelled.select("line_no", "User", "bpm", F.col("event_time").alias("pulse_time"),
+                           F.col("doing.gt").alias("activity"), F.col("doing.event_time").alias("activity_time"))
+
+
 # --- wearer dimension ------------------------------------------------------------------
 
 def _trim_ws(c: str):
