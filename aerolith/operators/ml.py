@@ -3,12 +3,14 @@
 Training runs in MLlib (distributed gradient steps over the rows). Feature
 maps are model-sized matrices drawn or fitted on the driver, broadcast, and
 applied per Arrow batch with one matrix product, so no row-at-a-time Python
-runs. Only model-sized data (means, landmarks, support vectors) ever reaches
+runs. Only model-sized data (means, landmarks) ever reaches
 the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, OneVsRest
@@ -150,17 +152,33 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
     return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))
 
 
-def kernel_decision(df: DataFrame, column: str, support: np.ndarray, coef: np.ndarray, gamma: float,
-                    rho: float, out: str = "decision") -> DataFrame:
-    """``sum_i coef_i exp(-gamma |s_i - x|^2) + rho`` with broadcast support vectors."""
+def _blocks(df: DataFrame, key: str, rows_per_block: int, columns: list[str]) -> tuple[DataFrame, int]:
+    """Rows packed into blocks of about ``rows_per_block``, and their number."""
+    n = max(1, -(-df.count() // rows_per_block))
+    block = F.pmod(F.xxhash64(key), F.lit(n)).cast("int").alias("block")
+    return df.groupBy(block).agg(F.collect_list(F.struct(*columns)).alias("rows")), n
 
-    @pandas_udf(T.DoubleType())
-    def decide(col: pd.Series) -> pd.Series:
-        if len(col) == 0:
-            return pd.Series([], dtype=float)
-        if support.shape[0] == 0:
-            return pd.Series(np.full(len(col), rho))
-        x = np.stack(col.to_numpy()).astype(float)
-        return pd.Series(rbf_kernel(x, support, gamma) @ coef + rho)
 
-    return df.withColumn(out, decide(F.col(column)))
+def kernel_decision(df: DataFrame, key: str, column: str, support: DataFrame, weight: str, gamma: float,
+                    rho: float, out: str = "decision", rows_per_block: int = 2048) -> DataFrame:
+    """``key`` and ``sum_i weight_i exp(-gamma |s_i - x|^2) + rho`` for each row.
+
+    ``support`` has the columns ``key``, ``column`` and ``weight`` and may
+    have any size: both sides are packed into blocks, each pair of blocks is
+    scored with one matrix product, and the partial sums are added up.
+    """
+    asked, _ = _blocks(df, key, rows_per_block, [key, column])
+    vectors, n = _blocks(support, key, rows_per_block, [column, weight])
+    pairs = asked.select("rows", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("block")) \
+        .join(vectors.select("block", F.col("rows").alias("support")), "block").select("rows", "support")
+    schema = T.StructType([df.schema[key], T.StructField("_part", T.DoubleType())])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for rows, held in zip(pdf["rows"], pdf["support"]):
+                x, s = (np.array([r[column] for r in side], dtype=float) for side in (rows, held))
+                yield pd.DataFrame({key: [r[key] for r in rows],
+                                    "_part": rbf_kernel(x, s, gamma) @ np.array([r[weight] for r in held], dtype=float)})
+
+    sums = pairs.mapInPandas(score, schema).groupBy(key).agg(F.sum("_part").alias("_sum"))
+    return df.select(key).join(sums, key, "left").select(key, (F.coalesce("_sum", F.lit(0.0)) + rho).alias(out))

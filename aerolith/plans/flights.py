@@ -63,7 +63,8 @@ def load_segments(spark: SparkSession, source: str, table: str, quarantine: str,
               .when(F.col("dest").isNull(), "missing dest")
               .when(F.col("flight_date").isNull(), "invalid date"))
     tagged = dated.withColumn("_reason", reason)
-    (tagged.where(F.col("_reason").isNull()).drop("_reason")
+    # Rebalancing gives each month files of a useful size, however many tasks read the source.
+    (tagged.where(F.col("_reason").isNull()).drop("_reason").hint("rebalance", "year", "month")
      .write.mode(mode).partitionBy("year", "month").parquet(table))
     (tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
      .write.mode(mode).parquet(quarantine))

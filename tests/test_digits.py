@@ -125,3 +125,16 @@ def test_svm_with_missing_and_single_classes(spark):
     one = spark.createDataFrame([(1, 5, [0.0, 1.0])], "image_id long, label int, features array<double>")
     single = ml.linear_svm(one, "features", "label")
     assert [r.prediction for r in ml.predict(single, df, "features", ["image_id"]).collect()] == [5] * len(pts)
+
+
+def test_kernel_scores_do_not_depend_on_the_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=3).tolist(), float(rng.normal())) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, x array<double>, w double")
+    x, w = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    expected = np.exp(-0.5 * ((x[:, None] - x) ** 2).sum(-1)) @ w + 1
+    for size in (1, 7, 100):
+        got = dict(map(tuple, ml.kernel_decision(df.select("id", "x"), "id", "x", df, "w", 0.5, 1.0, rows_per_block=size).collect()))
+        assert [got[i] for i in range(40)] == pytest.approx(expected.tolist())
+    none = ml.kernel_decision(df.select("id", "x"), "id", "x", df.limit(0), "w", 0.5, 1.0).collect()
+    assert len(none) == 40 and {r.decision for r in none} == {1.0}

@@ -292,3 +292,13 @@ def test_rolling_regression_full_width(spark, sf001):
             assert all(v is None for v in vals)
         else:
             assert np.allclose(vals, ref, rtol=1e-6, atol=1e-6 * max(1.0, abs(ref).max()))
+
+
+def test_files_per_month_do_not_follow_the_input_files(spark, sf0001, scratch):
+    from pathlib import Path
+
+    from aerolith.sources.tables import read_table
+    read_table(spark, sf0001, "flight_segments").repartition(20).write.parquet(f"{scratch}/many")
+    flights.load_segments(spark, f"{scratch}/many", f"{scratch}/table", f"{scratch}/rejected")
+    months = [len(list(m.glob("*.parquet"))) for m in Path(scratch, "table").glob("year=*/month=*")]
+    assert months and max(months) <= 2
