@@ -51,6 +51,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("bot", T.BooleanType()),
     T.StructField("timestamp", T.LongType()),
     T.StructField("wiki", T.StringType()),
+    T.StructField("length", T.StructType([T.StructField("new", T.LongType())])),
 ])
 
 QUOTE_SCHEMA = T.StructType([

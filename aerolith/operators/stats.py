@@ -182,3 +182,21 @@ def side_by_side(*rows: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def least_squares_from_sums(sums: np.ndarray) -> np.ndarray | None:
+    """Intercept and slopes of y on x from the matrix of summed products of
+    ``(1, x_1, ..., x_k, y)``, or None if the rows don't determine them."""
+    n = sums[0, 0]
+    if n < len(sums) - 1:
+        return None
+    means = sums[0, 1:] / n
+    cov = sums[1:, 1:] / n - np.outer(means, means)
+    spread = np.sqrt(np.clip(np.diag(cov)[:-1], 0, None))
+    if np.any(spread <= 1e-6 * np.sqrt(np.diag(sums)[1:-1] / n)):
+        return None
+    corr = cov[:-1, :-1] / np.outer(spread, spread)
+    if np.linalg.eigvalsh(corr).min() <= 1e-10:
+        return None
+    slopes = np.linalg.solve(corr, cov[:-1, -1] / spread) / spread
+    return np.concatenate([[means[-1] - means[:-1] @ slopes], slopes])

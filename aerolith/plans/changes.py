@@ -95,6 +95,41 @@ def changes_per_wiki_stream(spark: SparkSession, folder: str) -> DataFrame:
     return runner.drain_complete(spark, "changes_per_wiki_stream", sdf)
 
 
+def start_page_table(changes: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
+    """Keep the page table at ``out`` up to date: each micro-batch adds what
+    its new changes say about their pages, in a folder of its own that a
+    replay rewrites. ``read_page_table`` merges them."""
+    once = F.coalesce(F.concat(F.lit("id "), "id"), F.concat(F.lit("seq "), "seq"))
+    edits = changes.where("type IN ('edit', 'new') AND wiki IS NOT NULL AND title IS NOT NULL").select(
+        "wiki", "title", F.struct("timestamp", "id", "seq", "ts", "user", F.col("length.new").alias("bytes")).alias("latest"),
+        once.alias("change")).dropDuplicates(["change"])
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.groupBy("wiki", "title").agg(F.count(F.lit(1)).alias("edits"), F.max("latest").alias("latest")) \
+            .write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    writer = edits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    query = (writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)).start()
+    if trigger is None:
+        query.awaitTermination()
+    return query
+
+
+def read_page_table(spark: SparkSession, out: str) -> DataFrame:
+    """Edits, last edit, last editor and size of every page."""
+    if not runner.path_exists(spark, out):
+        return spark.createDataFrame([], "wiki string, title string, edits long, last_edited timestamp, last_user string, bytes long")
+    return spark.read.parquet(out).groupBy("wiki", "title").agg(F.sum("edits").alias("edits"), F.max("latest").alias("latest")) \
+        .select("wiki", "title", "edits", F.col("latest.ts").alias("last_edited"), F.col("latest.user").alias("last_user"), "latest.bytes")
+
+
+def page_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of every wiki page, maintained from the change stream."""
+    run = run_folder(spark, "page_current_state")
+    start_page_table(change_stream(spark, folder), f"{run}/pages", f"{run}/checkpoint")
+    return read_page_table(spark, f"{run}/pages")
+
+
 def wiki_users_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """How many different users changed each wiki per minute.
 

@@ -9,13 +9,14 @@ plain SQL over a view named ``flight_segments``; tests compare the two.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import date_from_parts, relative_gap, safe_ratio
 from aerolith.operators import aggregates as agg
 from aerolith.operators import ordering, quantiles, rolling, sampling, stats
-from aerolith.session import run_folder
+from aerolith.session import run_folder, stored
 from aerolith.sources.tables import FLIGHT_MEASURES, FLIGHT_SEGMENT_SCHEMA, read_table, table_path
 from aerolith.sources import catalog
 from aerolith.streaming.runner import path_exists
@@ -772,3 +773,44 @@ SELECT origin, dest, make_date(min(start) // 12, min(start) % 12 + 1, 1) AS firs
        max(n) AS longest_run, make_date(min(best) // 12, min(best) % 12 + 1, 1) AS run_start
 FROM b GROUP BY origin, dest
 """
+
+
+def payload_online_prediction(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Predict the payload of each month's arrivals from a model learned on
+    all earlier arrivals, then learn from them. ``store`` is the folder of
+    earlier models that this run goes on from; without it a new one begins."""
+    store = store or run_folder(spark, "payload_online_prediction")
+    learn_arrivals(spark, read_table(spark, folder, SEGMENTS), store)
+    return spark.read.parquet(store).select("batch", "learned_from", "predicted", "rmse")
+
+
+def learn_arrivals(spark: SparkSession, arrivals: DataFrame, store: str) -> None:
+    """Predict and learn the batches of ``arrivals`` (calendar months of
+    ``loaded_at``) that are later than all in ``store``.
+
+    A model is the matrix of summed products of the measures, so learning a
+    batch adds its matrix. Only those matrices, one for each month, reach the driver.
+    """
+    columns = [*REGRESSORS, "payload"]
+    rows = arrivals.dropna(subset=columns).select("segment_id", F.trunc("loaded_at", "month").alias("batch"), *columns)
+    size = len(columns) + 1
+    known, total = path_exists(spark, store), np.zeros((size, size))
+    if known:
+        last = spark.read.parquet(store).agg(F.max_by(F.struct("batch", "sums"), "batch").alias("last")).head().last
+        if last:
+            rows, total = rows.where(F.col("batch") > F.lit(last.batch)), np.array(last.sums).reshape(size, size)
+    rows = stored(agg.drop_copies(rows), "payload-arrivals")
+    terms = [F.lit(1.0), *map(F.col, columns)]
+    sums = rows.groupBy("batch").agg(F.array(*[F.sum(a * b) for a in terms for b in terms]).alias("sums"))
+    models = []
+    for batch, own in sorted(map(tuple, sums.collect())):
+        found = stats.least_squares_from_sums(total)
+        total = total + np.array(own).reshape(size, size)
+        models.append((batch, int(total[0, 0] - own[0]), None if found is None else found.tolist(), total.ravel().tolist()))
+    model = spark.createDataFrame(models, "batch date, learned_from long, model array<double>, sums array<double>")
+    predicted = F.col("model")[0]
+    for i, name in enumerate(REGRESSORS, 1):
+        predicted = predicted + F.col("model")[i] * F.col(name)
+    errors = rows.join(F.broadcast(model.select("batch", "model")), "batch").groupBy("batch").agg(
+        F.count(F.lit(1)).alias("predicted"), F.sqrt(F.avg((F.col("payload") - predicted) ** 2)).alias("rmse"))
+    model.join(errors, "batch").write.mode("append").parquet(store)

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,49 @@ def test_price_comparison(spark):
 def test_prices_of_the_sheets(spark, sf0001):
     rows = prices.price_per_vcpu_hour(spark, sf0001).collect()
     assert rows and {r.rank for r in rows if r.rank} and len({r.row_id for r in rows}) == len(rows)
+
+
+def test_online_prediction_brute_force_and_resumed(spark, sf0001, scratch):
+    arrivals = read_table(spark, sf0001, "flight_segments")
+    rows = arrivals.distinct().dropna(subset=[*flights.REGRESSORS, "payload"]).collect()
+    x = np.array([[1.0, *(r[c] for c in flights.REGRESSORS)] for r in rows])
+    y = np.array([r.payload for r in rows])
+    months = np.array([r.loaded_at.date().replace(day=1) for r in rows])
+    whole = {r.batch: r for r in flights.payload_online_prediction(spark, sf0001).collect()}
+    assert set(whole) == set(months)
+    for month, got in whole.items():
+        before, own = months < month, months == month
+        assert (got.learned_from, got.predicted) == (before.sum(), own.sum())
+        model, _, rank, _ = np.linalg.lstsq(x[before], y[before]) if before.any() else (None, None, 0, None)
+        if rank == 6:
+            assert got.rmse == pytest.approx(float(np.sqrt(np.mean((y[own] - x[own] @ model) ** 2))), rel=1e-5, abs=1e-6)
+        else:
+            assert got.rmse is None
+    middle = sorted(whole)[len(whole) // 2]
+    flights.learn_arrivals(spark, arrivals.where(F.col("loaded_at") < F.lit(middle)), f"{scratch}/models")
+    for _ in range(2):
+        for r in flights.payload_online_prediction(spark, sf0001, f"{scratch}/models").collect():
+            assert r.learned_from == whole[r.batch].learned_from and r.rmse == pytest.approx(whole[r.batch].rmse)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_page_state_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    low = lambda v: (v is not None, v)
+    pages: dict[tuple, dict] = {}
+    for r in changes.decode_changes(read_table(spark, folder, "change_feed")).collect():
+        if r.type in ("edit", "new") and r.wiki is not None and r.title is not None:
+            own = pages.setdefault((r.wiki, r.title), {})
+            own[("id", r.id) if r.id is not None else ("seq", r.seq)] = (
+                (low(r.timestamp), low(r.id)), r.ts, r.user, r.length and r.length.new)
+    expected = {page: (len(own), *max(own.values(), key=lambda v: v[0])[1:]) for page, own in pages.items()}
+    got = {(r.wiki, r.title): tuple(r)[2:] for r in changes.page_current_state(spark, folder).collect()}
+    assert got == expected
+
+
+def test_empty_tables_give_empty_results(spark, sf0001, scratch):
+    for name in ("flight_segments", "change_feed"):
+        read_table(spark, sf0001, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (flights.flight_incremental_load, flights.payload_online_prediction, flights.route_service_runs,
+                changes.page_current_state, changes.wiki_users_per_minute):
+        assert job(spark, scratch).count() == 0
