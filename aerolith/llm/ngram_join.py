@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.components import connected_components
+from aerolith.llm.membership import possible_members
 from aerolith.llm.words import mix, word_blocks
 from aerolith.session import stored
 
@@ -33,7 +34,9 @@ from aerolith.session import stored
 PERCENT = 75
 # Share of all hash values that is searched for n-grams of one class.
 _COUNTED = np.uint64(int(0.4 * 2**64))
-_BLOCK_NGRAMS = 1_500_000
+# A task holds this many n-grams (64 MB with their classes). Every block adds one
+# partial count per class, so fewer, larger blocks are cheaper.
+_BLOCK_NGRAMS = 4_000_000
 _BLOCK_DOCS = 128
 _BLOCK_COLUMNS = 4096
 
@@ -186,13 +189,14 @@ def join_similar(docs: DataFrame, size: int = 5) -> DataFrame:
     sizes = stored(docs.mapInArrow(_sizes(size), "doc_id long, n long, class long, check long"), "ngram-sizes")
     classes = sizes.where("n > 0").groupBy("class", "check", "n").agg(F.min("doc_id").alias("first"))
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
-    blocks = max(1, int(total * 0.4 / _BLOCK_NGRAMS), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = max(1, int(total * 0.4 / _BLOCK_NGRAMS), docs.sparkSession.sparkContext.defaultParallelism)
     single = (docs.mapInArrow(_column_blocks(size, blocks), "block int, ngrams binary, classes binary")
               .groupBy("block").applyInArrow(_count_single, "class long, single long")
               .groupBy("class").agg(F.sum("single").alias("single")))
     open_classes = stored(classes.join(single, "class", "left").where(F.coalesce("single", F.lit(0)) < _prefix(F.col("n")))
                           .select("class", F.col("first").alias("_first")), "ngram-candidates")
-    sets = stored(docs.join(open_classes, F.col("doc_id") == F.col("_first")).select("doc_id", "class", "text")
+    candidates = possible_members(docs, "doc_id", open_classes.select("_first"))
+    sets = stored(candidates.join(open_classes, F.col("doc_id") == F.col("_first")).select("doc_id", "class", "text")
                   .mapInArrow(_read_sets(size), "doc_id long, ngrams array<long>").dropDuplicates(["doc_id"]), "ngram-sets")
     groups = _candidate_groups(sets)
     # Small groups share a task; large ones are cut into blocks, and every pair of blocks is a task.
