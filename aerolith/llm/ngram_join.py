@@ -34,9 +34,9 @@ from aerolith.session import stored
 PERCENT = 75
 # Share of all hash values that is searched for n-grams of one class.
 _COUNTED = np.uint64(int(0.4 * 2**64))
-# A task holds this many n-grams (64 MB with their classes). Every block adds one
-# partial count per class, so fewer, larger blocks are cheaper.
-_BLOCK_NGRAMS = 4_000_000
+# A task holds this many n-grams (24 MB with their classes) and several copies of
+# them while it sorts. Every block adds a partial count per class.
+_BLOCK_NGRAMS = 1_500_000
 _BLOCK_DOCS = 128
 _BLOCK_COLUMNS = 4096
 
