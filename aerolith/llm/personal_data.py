@@ -32,26 +32,40 @@ _PATTERNS = {
 _SIGN = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 # Any word with a digit in it can be an identifier.
 _TOKEN = rf"(?<!{char_class(SPACE, negate=True)}){char_class(SPACE + string.digits, negate=True)}*+{_DIGIT}{char_class(SPACE, negate=True)}*+"
+# So can neighbouring groups of digits together: (212) 555-0100, 030 / 1234567. A group of more than five digits, or one
+# with signs inside, ends the number. IP addresses are no groups.
+_GAP = r" (?:[/-] )?+"
+_GROUP_END = f"(?!{char_class(SPACE + string.punctuation, negate=True)})"
+_GROUPS = (rf"(?<!{char_class(SPACE, negate=True)})\(?+{_DIGIT}{{1,5}}+\)?+(?:{_GAP}{_DIGIT}{{1,5}}+{_GROUP_END}(?![./-]{_DIGIT}))*+"
+           rf"(?:{_GAP}(?!{_DIGIT}++(?:\.{_DIGIT}++){{3}}){_DIGIT}++(?:[./-]{_DIGIT}++)*+{_GROUP_END})?+")
 _LEAST_DIGITS = 4
-# The context is the last two words of so many characters in front of a span.
+# The context is the last two words of so many characters in front of a span, or the only one. Numbers and addresses
+# among them differ each time, so one sign stands for them all.
 _CONTEXT_CHARS = 60
+_VARIABLE = char_class(string.digits + "@")
 _SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
+def _context(before: Column) -> Column:
+    words = F.filter(F.split(F.lower(before), char_class(SPACE) + "+"), lambda w: w != "")
+    last = F.reverse(F.slice(F.reverse(words), F.lit(1), F.lit(2)))
+    return F.array_join(F.transform(last, lambda w: F.when(w.rlike(_VARIABLE), "#").otherwise(w)), " ")
+
+
 def _spans(text: Column, pattern: str, needs: str = "") -> Column:
     """All matches with start, end (code points), value and context. What
     lies between the matches gives their places."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("spans"))
+    tail = lambda before, more: F.right(F.concat(before, F.right(more, F.lit(_CONTEXT_CHARS))), F.lit(_CONTEXT_CHARS))
 
     def add(seen: Column, pair: Column) -> Column:
         start = seen["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        near = F.lower(F.array_join(F.slice(F.filter(F.split(F.right(pair["gap"], F.lit(_CONTEXT_CHARS)), char_class(SPACE) + "+"),
-                                                     lambda w: w != ""), F.lit(-2), F.lit(2)), " "))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), near.alias("context"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        before = tail(seen["before"], pair["gap"])
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), _context(before).alias("context"))
+        return F.struct(end.alias("at"), tail(before, pair["value"]).alias("before"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     found = F.aggregate(pairs, begin, add, lambda seen: seen["spans"])
     return F.when(text.contains(needs) & F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(_SPANS))
@@ -107,25 +121,40 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, l
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
     scanned = stored(read.select(
         "doc_id", "text_hash", *[_kept(kind).alias(kind) for kind in KINDS],
-        F.filter(_spans(F.col("text"), _TOKEN), lambda s: F.char_length(_digits(s["value"])) >= _LEAST_DIGITS).alias("tokens")),
+        F.filter(_spans(F.col("text"), _TOKEN), _long_enough).alias("tokens"),
+        F.filter(_spans(F.col("text"), _GROUPS), lambda s: s["value"].contains(" ") & _long_enough(s)).alias("numbers")),
         "personal-spans")
     tagged = F.array_sort(F.concat(*[_tag(kind) for kind in KINDS]))
-    spans = scanned.select("doc_id", "text_hash", tagged.alias("spans"), "tokens")
-    unknown = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    spans = spans.withColumn("unknown", unknown).drop("tokens")
+    spans = scanned.select("doc_id", "text_hash", tagged.alias("spans"), "tokens", "numbers")
+    spans = spans.withColumn("numbers", _apart("numbers", "spans")).withColumn("tokens", _apart("tokens", "spans"))
+    # A group inside a number tells nothing about the words in front, but may be known from elsewhere.
+    spans = spans.withColumn("unknown", F.concat("numbers", _apart("tokens", "numbers")))
     edges = stored(spans.select(F.explode("spans").alias("s")).select("s.context", "s.value", "s.kind").unionByName(
         spans.select(F.explode("unknown").alias("s")).select("s.context", "s.value", F.lit(None).cast("string").alias("kind")))
         .where("context <> ''").distinct(), "personal-graph")
     learned = _score(edges, rounds, least_seeds, least_score).groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
-    places = spans.where(F.size("unknown") > 0).select("doc_id", "text_hash", F.explode("unknown").alias("s")).select(
+    places = spans.select("doc_id", "text_hash", F.explode(F.concat("numbers", "tokens")).alias("s")).select(
         "doc_id", "text_hash", "s.value", "s.start", "s.end")
     added = places.join(learned, "value").groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("learned"))
+    # A group gives way to the number it belongs to, which begins no later.
+    inside = lambda s: F.exists("learned", lambda o: ((o["start"] < s["start"]) & (s["start"] < o["end"]))
+                                | ((o["start"] == s["start"]) & (s["end"] < o["end"])))
+    added = added.withColumn("learned", F.filter("learned", lambda s: ~inside(s)))
     added = stored(added.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "learned"), "personal-learned")
     return spans.join(added, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select(
         "doc_id", "spans", F.coalesce("learned", F.array().cast("array<struct<start:int,end:int,kind:string>>")).alias("learned"))
 
 
+def _long_enough(span: Column) -> Column:
+    return F.char_length(_digits(span["value"])) >= _LEAST_DIGITS
+
+
+def _apart(spans: str, others: str) -> Column:
+    """Those of ``spans`` that overlap none of ``others``."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+
 def _kept(kind: str) -> Column:
     return F.filter(_spans(F.col("text"), _PATTERNS[kind], _SIGN[kind]), lambda s: _valid(kind, s["value"]))
 
