@@ -42,6 +42,8 @@ _LEAST_DIGITS = 4
 # The context is the last two words of so many characters in front of a span, or the only one. Numbers and addresses
 # among them differ each time, so one sign stands for them all.
 _CONTEXT_CHARS = 60
+# An instance with this score counts as a seed for further patterns.
+_SURE = 0.8
 _VARIABLE = char_class(string.digits + "@")
 _SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
 
@@ -90,16 +92,17 @@ def _score(edges: DataFrame, rounds: int, least_seeds: int, least_score: float)
 
     ``edges`` holds distinct (context, value, kind), kind null for unknown
     values. A pattern's score for a kind is the mean score of its values; an
-    instance's is the chance that one of its patterns is right.
+    instance's is the chance that one of its patterns is right. Each round
+    admits the patterns with enough seeds or sure instances of the one before.
     """
     scores = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     values = edges.select("context", "value").distinct()
     size = values.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
-    seeds = edges.where("kind is not null").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= least_seeds)
     known = scores
     for _ in range(rounds):
-        sums = values.join(scores, "value").groupBy("context", "kind").agg(F.sum("score").alias("sum"))
-        patterns = (seeds.join(sums, ["context", "kind"]).join(size, "context")
+        sums = values.join(scores, "value").groupBy("context", "kind").agg(
+            F.sum("score").alias("sum"), F.count_if(F.col("score") >= _SURE).alias("sure")).where(F.col("sure") >= least_seeds)
+        patterns = (sums.join(size, "context")
                     .select("context", "kind", (F.col("sum") / F.col("n")).alias("trust")).where(F.col("trust") >= least_score))
         wrong = F.sum(F.log1p(-F.least(F.col("trust"), F.lit(0.999))))
         found = (edges.where("kind is null").select("context", "value").join(patterns, "context").groupBy("value", "kind")
@@ -113,8 +116,9 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, l
 
     ``spans`` (kind, start, end) holds the well-formed data; ``learned``
     those found by context only, which overlap none of the former. A pattern
-    needs ``least_seeds`` different seeds in front of which it stands, and
-    patterns and instances need ``least_score``. Null and empty texts hold
+    needs ``least_seeds`` different seeds, or instances that are as good as
+    sure, in front of which it stands, and patterns and instances need
+    ``least_score``. Null and empty texts hold
     nothing. Rows that share an id but not the text stay apart.
     """
     text = F.coalesce("text", F.lit(""))
