@@ -3,7 +3,8 @@
 Each rule is a share between 0 and 1 that grows with junk. A cutoff may be
 used in a stratum only if labelled good documents prove, by an exact binomial
 test, that it rejects no more than the allowed share of them. The tests of
-all strata, rules and cutoffs are corrected for their number.
+all strata and rules are corrected for their number. The cutoffs of a rule are
+tested from loose to strict up to the first failure, which needs no correction.
 """
 
 from __future__ import annotations
@@ -111,7 +112,9 @@ def choose_cutoffs(measured: DataFrame, good: DataFrame, max_false_rejection: fl
     ``good`` holds the ids of documents labelled good. Together the rules
     reject at most ``max_false_rejection`` of the good documents of any
     stratum, and the chance that this fails anywhere is at most ``error``.
-    Rules without a proven cutoff in a stratum are missing there.
+    Rules without a proven cutoff in a stratum are missing there. With r rules
+    and s strata, a stratum needs at least log(error / (r s)) /
+    log(1 - max_false_rejection / r) good labels, more if some are rejected.
     """
     rules = rule_shares()
     held_out = measured.join(good.select("doc_id").distinct(), "doc_id")
@@ -121,9 +124,10 @@ def choose_cutoffs(measured: DataFrame, good: DataFrame, max_false_rejection: fl
     grid = counts.groupBy("stratum", "rule").agg(F.sum("n").alias("total"), F.collect_list(F.struct("step", "n")).alias("by_step")) \
         .withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))
     over = F.aggregate("by_step", F.lit(0).cast("long"), lambda s, x: s + F.when(x.step > F.col("cutoff"), x.n).otherwise(0))
-    tests = F.lit(len(rules) * STEPS) * F.size(F.collect_set("stratum").over(Window.partitionBy()))
+    tests = F.lit(len(rules)) * F.size(F.collect_set("stratum").over(Window.partitionBy()))
     proven = (grid.withColumn("chance", _tail(over, F.col("total"), F.lit(max_false_rejection / len(rules))))
               .withColumn("tests", tests).where(F.col("chance") * F.col("tests") <= error))
+    # A stricter cutoff never rejects fewer, so all cutoffs looser than a proven one are proven too.
     return proven.groupBy("stratum", "rule").agg((F.min("cutoff") / STEPS).alias("cutoff"))
 
 
