@@ -66,9 +66,10 @@ def find_notices(text: str) -> list[dict]:
     tried, found = {}, []
     for last, (size, places) in seeds.iter(text):
         for notice, offset, edits in places:
-            start = max(0, last + 1 - size - offset - edits)
-            if start < tried.get(notice, 0):
+            done = tried.get(notice, 0)
+            if last < done:
                 continue
+            start = max(done, last + 1 - size - offset - edits)
             match = patterns[notice].search(text, start, min(len(text), start + len(notice) + 3 * edits))
             if match:
                 found.append((sum(match.fuzzy_counts), match.start(), match.end(), NOTICES[notice]))
