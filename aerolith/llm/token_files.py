@@ -32,7 +32,7 @@ from aerolith.session import stored
 
 PACK_BYTES = 4 << 20
 DICTIONARY_BYTES = 32 << 10
-# About so many documents, and no more than so many ids of each, train the dictionary.
+# About so many documents, and no more than so many ids from any place of each, train the dictionary.
 TRAINING_DOCS = 1000
 TRAINING_IDS = 1024
 
@@ -89,8 +89,10 @@ def _train(docs: DataFrame, vocabulary: str, end_id: int) -> bytes:
     """A dictionary from a sample that the ids alone determine, or nothing if
     there is too little to learn from."""
     share = min(1.0, TRAINING_DOCS / max(docs.count(), 1))
+    places = F.greatest(F.char_length("text") - 4 * TRAINING_IDS, F.lit(0)) + 1
+    begin = (F.pmod(F.xxhash64("doc_id", F.lit("place")), places) + 1).cast("int")
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        F.substring(F.col("text"), 1, 4 * TRAINING_IDS).alias("text")).limit(2 * TRAINING_DOCS)
+        F.substring(F.col("text"), begin, F.lit(4 * TRAINING_IDS)).alias("text")).limit(2 * TRAINING_DOCS)
     encoder = _encoder(vocabulary)
     arrays = [encoder.encode(row.text or "")[: 4 * TRAINING_IDS] + np.array([end_id], "<u4").tobytes() for row in sample.collect()]
     try:
