@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import bpe_counts, decontamination, licenses, mixing, ngram_join, personal_data, quality_grades, quality_rules, secret_scan, token_files
+from aerolith.llm import bpe_counts, decontamination, licenses, mixing, ngram_join, personal_data, quality_grades, quality_rules, secret_scan, token_files, whitening
 from aerolith.llm.columns import documents
 from aerolith.session import run_folder
 from aerolith.sources.tables import table_path
@@ -119,3 +119,14 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.kind.alias("kind"), s.end.alias("end")))
     return found.select("doc_id", *[_count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
                         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.array_sort(F.concat(base, learned))).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector of ``embeddings``."""
+    vectors = whitening.in_steps(spark.read.parquet(table_path(folder, "embeddings")))
+    fit = whitening.distinct_vectors(vectors)
+    model = whitening.fit_whitening(fit)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(fit, model)).alias("identity_error"))
