@@ -75,7 +75,7 @@ def _column_blocks(size: int, blocks: int):
         for batch in batches:
             sets = {}
             for ngrams in ngram_sets(batch["text"], size):
-                sets.setdefault(_signature(ngrams)[0], ngrams[: np.searchsorted(ngrams, _COUNTED)])
+                sets.setdefault(_signature(ngrams)[0], ngrams[: np.searchsorted(ngrams, _COUNTED)].copy())
             if not sets:
                 continue
             ngrams = np.concatenate(list(sets.values()))

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_BLOCK_BYTES = 4 << 20
+# Hashing takes about 40 bytes of memory for each of these.
+_BLOCK_BYTES = 512 << 10
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -53,8 +54,8 @@ class Block:
 
 
 def word_blocks(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Iterator[Block]:
-    """Split the rows of ``texts`` at the bytes marked in ``between``, a few
-    MB at a time.
+    """Split the rows of ``texts`` at the bytes marked in ``between``, half a
+    MB at a time. A longer row is one block, but hashed in such pieces.
 
     Null counts as empty. With ``lower``, A to Z are folded to lower case.
     """
@@ -79,10 +80,21 @@ def _block(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, betwe
     starts = np.flatnonzero(begins)
     if not len(starts):
         return Block(first, data, offsets, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    lengths = np.diff(np.append(starts, len(data)))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    letters = data[starts[0]:]
+    hashes = np.empty(len(starts), np.uint64)
+    word = 0
+    while word < len(starts):
+        after = max(word + 1, int(np.searchsorted(starts, starts[word] + _BLOCK_BYTES)))
+        end = starts[after] if after < len(starts) else len(data)
+        own = slice(starts[word], end)
+        hashes[word: after] = _hash_words(data[own], space[own], starts[word: after] - starts[word], lower)
+        word = after
+    return Block(first, data, offsets, hashes, np.searchsorted(starts, offsets))
+
+
+def _hash_words(letters: np.ndarray, space: np.ndarray, starts: np.ndarray, lower: bool) -> np.ndarray:
+    lengths = np.diff(np.append(starts, len(letters)))
+    place = np.arange(len(letters)) - np.repeat(starts, lengths)
     values = (_LOWER[letters] if lower else letters.astype(np.uint64)) + np.uint64(1)
     values *= _powers(int(lengths.max()))[place]
-    values[space[starts[0]:]] = 0
-    return Block(first, data, offsets, mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets))
+    values[space] = 0
+    return mix(np.add.reduceat(values, starts))
