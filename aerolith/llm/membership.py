@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,14 @@ def _slot(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(_SLOTS))
 
 
-def possible_members(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+def possible_members(rows: DataFrame, column: str, ids: DataFrame, then: Callable | None = None, schema: str | None = None) -> DataFrame:
     """``rows`` without most of those whose ``column`` is not among ``ids``
     (one column of the same type).
 
     No member is lost, and some others stay, so an exact join must follow;
     it then need not shuffle the whole table. The more ids there are, the more
-    others stay.
+    others stay. ``then``, a function for ``mapInArrow`` whose result has
+    ``schema``, can go on with the rows in the same Python worker.
     """
     words = ids.select(_slot(ids.columns[0]).alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
@@ -36,4 +37,7 @@ def possible_members(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
             held = bitmap[slots // 64] >> (slots % 64).astype(np.uint64) & np.uint64(1)
             yield batch.filter(pa.array(held.astype(bool))).select(range(batch.num_columns - 1))
 
-    return rows.withColumn("_slot", _slot(column)).mapInArrow(run, rows.schema)
+    def run_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return then(run(batches))
+
+    return rows.withColumn("_slot", _slot(column)).mapInArrow(run_both if then else run, schema or rows.schema)

@@ -110,10 +110,9 @@ def _read_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch["text"], size))
-            own = pa.array([_signature(s)[0] for s in sets], pa.int64())
-            rows = pa.RecordBatch.from_arrays([batch["doc_id"], batch["class"], own, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                              ["doc_id", "class", "own", "ngrams"])
-            yield rows.filter(pa.compute.equal(rows["class"], rows["own"])).select(["doc_id", "ngrams"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([_signature(s)[0] for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "class", "ngrams"])
     return run
 
 
@@ -194,10 +193,9 @@ def join_similar(docs: DataFrame, size: int = 5) -> DataFrame:
               .groupBy("block").applyInArrow(_count_single, "class long, single long")
               .groupBy("class").agg(F.sum("single").alias("single")))
     open_classes = stored(classes.join(single, "class", "left").where(F.coalesce("single", F.lit(0)) < _prefix(F.col("n")))
-                          .select("class", F.col("first").alias("_first")), "ngram-candidates")
-    candidates = possible_members(docs, "doc_id", open_classes.select("_first"))
-    sets = stored(candidates.join(open_classes, F.col("doc_id") == F.col("_first")).select("doc_id", "class", "text")
-                  .mapInArrow(_read_sets(size), "doc_id long, ngrams array<long>").dropDuplicates(["doc_id"]), "ngram-sets")
+                          .select("class", F.col("first").alias("doc_id")), "ngram-candidates")
+    candidates = possible_members(docs, "doc_id", open_classes.select("doc_id"), _read_sets(size), "doc_id long, class long, ngrams array<long>")
+    sets = stored(candidates.join(open_classes, ["doc_id", "class"]).select("doc_id", "ngrams").dropDuplicates(["doc_id"]), "ngram-sets")
     groups = _candidate_groups(sets)
     # Small groups share a task; large ones are cut into blocks, and every pair of blocks is a task.
     counts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _BLOCK_DOCS).cast("int").alias("cuts"))
