@@ -37,6 +37,8 @@ _COUNTED = np.uint64(int(0.4 * 2**64))
 # A task holds this many n-grams (24 MB with their classes) and several copies of
 # them while it sorts. Every block adds a partial count per class.
 _BLOCK_NGRAMS = 1_500_000
+# So many documents at a time deal their n-grams out to the blocks.
+_DEALT_DOCS = 2048
 _BLOCK_DOCS = 128
 _BLOCK_COLUMNS = 4096
 
@@ -69,12 +71,12 @@ def _sizes(size: int):
 
 def _column_blocks(size: int, blocks: int):
     """Deal the counted n-grams with their class out to column blocks. Two
-    classes are enough to show that an n-gram is shared, so a task sends no
-    n-gram more than twice."""
+    classes are enough to show that an n-gram is shared, so no n-gram is sent
+    more than twice at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (b["text"].slice(i, _DEALT_DOCS) for b in batches for i in range(0, len(b), _DEALT_DOCS)):
             sets = {}
-            for ngrams in ngram_sets(batch["text"], size):
+            for ngrams in ngram_sets(texts, size):
                 sets.setdefault(_signature(ngrams)[0], ngrams[: np.searchsorted(ngrams, _COUNTED)].copy())
             if not sets:
                 continue
