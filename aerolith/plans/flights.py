@@ -12,14 +12,15 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions.columns import date_from_parts, relative_gap, safe_ratio
 from aerolith.operators import aggregates as agg
 from aerolith.operators import ordering, quantiles, rolling, sampling, stats
-from aerolith.session import run_folder, stored
+from aerolith.session import run_folder, stored, work_root
 from aerolith.sources.tables import FLIGHT_MEASURES, FLIGHT_SEGMENT_SCHEMA, read_table, table_path
 from aerolith.sources import catalog
-from aerolith.streaming.runner import path_exists
+from aerolith.versions import new_version, newest_version, path_exists, write_marked
 
 SEGMENTS = "flight_segments"
 ORDER = ["year", "month", "day", "segment_id"]
@@ -42,20 +43,29 @@ def segments(spark: SparkSession, folder: str, columns: list[str] | None = None,
 
 # --- loading -----------------------------------------------------------------
 
-def flight_segment_load(spark: SparkSession, folder: str) -> DataFrame:
+def flight_segment_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the raw export with its declared schema, add ``flight_date``, and
     write it partitioned by year and month; rows with an impossible date or
-    a missing key go to a quarantine table with the reason. Every run writes
-    a complete new table and quarantine in its own folder, so a rerun never
-    appends to an earlier load and never deletes it."""
-    out = run_folder(spark, "flight_segment_load")
-    return load_segments(spark, table_path(folder, SEGMENTS), f"{out}/table", f"{out}/quarantine")
+    a missing key go to a quarantine table with the reason.
 
+    ``store`` is the folder of the table (one below the work folder if not
+    given). Each run replaces the whole table there: ``loaded_segments`` reads
+    the last complete load, also while a new one is written.
+    """
+    store = store or f"{work_root(spark)}/aerolith/flight_segments"
+    last = newest_version(spark, store, "quarantine")
+    version = new_version(store, last[0] + 1 if last else 0)
+    return load_segments(spark, table_path(folder, SEGMENTS), f"{version}/table", f"{version}/quarantine")
+
+
+def loaded_segments(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame] | None:
+    """Table and quarantine of the last complete load in ``store``."""
+    last = newest_version(spark, store, "quarantine")
+    return last and (_loaded(spark, f"{last[1]}/table"), spark.read.parquet(f"{last[1]}/quarantine"))
 
-def load_segments(spark: SparkSession, source: str, table: str, quarantine: str,
-                  mode: str = "errorifexists") -> DataFrame:
-    """Load ``source`` into ``table`` and ``quarantine``. ``mode`` is the
-    Spark save mode; the default refuses to touch existing data."""
+
+def load_segments(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
+    """Load ``source`` into the new folders ``table`` and ``quarantine``."""
     raw = spark.read.schema(FLIGHT_SEGMENT_SCHEMA).parquet(source)
     dated = raw.withColumn("flight_date", date_from_parts("year", "month", "day"))
     reason = (F.when(F.col("segment_id").isNull(), "missing segment_id")
@@ -65,14 +75,14 @@ def load_segments(spark: SparkSession, source: str, table: str, quarantine: str,
               .when(F.col("flight_date").isNull(), "invalid date"))
     tagged = dated.withColumn("_reason", reason)
     # Rebalancing gives each month files of a useful size, however many tasks read the source.
-    (tagged.where(F.col("_reason").isNull()).drop("_reason").hint("rebalance", "year", "month")
-     .write.mode(mode).partitionBy("year", "month").parquet(table))
-    (tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-     .write.mode(mode).parquet(quarantine))
-    stored = spark.read.parquet(table)
-    cols = [f.name for f in FLIGHT_SEGMENT_SCHEMA.fields] + ["flight_date"]
-    return stored.select(*[F.col(c).cast(FLIGHT_SEGMENT_SCHEMA[c].dataType) if c in ("year", "month")
-                           else F.col(c) for c in cols])
+    write_marked(tagged.where(F.col("_reason").isNull()).drop("_reason").hint("rebalance", "year", "month"), table, ("year", "month"))
+    write_marked(tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), quarantine)
+    return _loaded(spark, table)
+
+
+def _loaded(spark: SparkSession, table: str) -> DataFrame:
+    schema = T.StructType([*FLIGHT_SEGMENT_SCHEMA.fields, T.StructField("flight_date", T.DateType())])
+    return spark.read.schema(schema).parquet(table).select(schema.names)
 
 
 FLIGHT_SEGMENT_LOAD_SQL = """
@@ -349,29 +359,29 @@ SELECT carrier, distance AS max_distance, origin, dest FROM r WHERE rn = 1
 """
 
 
-def passenger_moment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored, mergeable per-carrier ``(n, mean, m2)`` of passengers."""
-    s = segments(spark, folder, ["carrier", "passengers"])
-    return agg.moment_summary(s, ["carrier"], "passengers")
-
-
-def carrier_passenger_moments(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-carrier moments. The summary is written to storage; a later batch
-    merges its own summary with the stored one without rereading old rows."""
-    out = run_folder(spark, "carrier_passenger_moments")
-    passenger_moment_summary(spark, folder).write.parquet(f"{out}/summary")
-    stored = spark.read.parquet(f"{out}/summary")
-    return agg.finalize_moments(agg.merge_moment_summaries([stored], ["carrier"]), ["carrier"])
+def carrier_passenger_moments(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Count, mean and variances of passengers per carrier.
 
-
-def update_passenger_moments(spark: SparkSession, stored: str, new_segments: DataFrame, out: str) -> DataFrame:
-    """Merge the summary of a new batch of segments into the summary stored
-    at ``stored`` and write the merged summary to ``out``. Only the stored
-    summary (one row per carrier) and the new rows are read."""
-    merged = agg.merge_moment_summaries(
-        [spark.read.parquet(stored), agg.moment_summary(new_segments, ["carrier"], "passengers")], ["carrier"])
-    merged.write.parquet(out)
-    return agg.finalize_moments(spark.read.parquet(out), ["carrier"])
+    A small summary is kept in ``store``, a folder that the next call goes on
+    from: it reads only segments loaded since (all of one load time must
+    arrive together) and merges their summary with the stored one. Without
+    ``store`` all segments are read.
+    """
+    store = store or run_folder(spark, "carrier_passenger_moments")
+    last = newest_version(spark, store)
+    kept = spark.read.parquet(last[1]) if last else None
+    until = kept.agg(F.max("loaded_until")).head()[0] if last else None
+    is_new = F.lit(True) if until is None else F.col("loaded_at") > F.lit(until)
+    arrived = read_table(spark, folder, SEGMENTS).where(is_new).agg(F.max("loaded_at")).head()[0]
+    if last is None or arrived is not None:
+        # What arrives while this runs is left for the next call.
+        new = segments(spark, folder, ["carrier", "passengers"], where=is_new & F.coalesce(F.col("loaded_at") <= F.lit(arrived), F.lit(True)))
+        summaries = [agg.moment_summary(new, ["carrier"], "passengers"), *([kept.drop("loaded_until")] if last else [])]
+        version = new_version(store, last[0] + 1 if last else 0)
+        merged = agg.merge_moment_summaries(summaries, ["carrier"]).withColumn("loaded_until", F.lit(arrived).cast("timestamp"))
+        write_marked(merged, version)
+        kept = spark.read.schema(merged.schema).parquet(version)
+    return agg.finalize_moments(kept, ["carrier"])
 
 
 CARRIER_PASSENGER_MOMENTS_SQL = """
@@ -407,8 +417,9 @@ def write_range_shards(spark: SparkSession, df: DataFrame, column: str, bound: f
     (NULL) shards, written as separate partitions so that a filter on the
     shard reads only its own files."""
     shard = (F.when(F.col(column).isNull(), "none").when(F.col(column) < bound, "short").otherwise("long"))
-    df.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
-    return spark.read.parquet(path)
+    sharded = df.withColumn("shard", shard)
+    sharded.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(sharded.schema).parquet(path)
 
 
 DISTANCE_RANGE_SHARDS_SQL = """

@@ -37,11 +37,12 @@ def with_text(spark: SparkSession, folder: str) -> DataFrame:
     return quotes(spark, folder).where(F.col("quote").isNotNull())
 
 
-def speaker_token_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running token totals per speaker over the quote stream."""
+def speaker_token_counts_stream(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Running token totals per speaker over the quote stream. Give ``store``,
+    a folder to keep, and the next call adds only the lines that are new."""
     lines = decode_quotes(stream_table(spark, folder, "quote_feed")).where(F.col("quote").isNotNull())
     sdf = lines.groupBy("character").agg(F.sum(token_count("quote")).cast("long").alias("tokens"))
-    return runner.drain_complete(spark, "speaker_token_counts_stream", sdf)
+    return runner.drain_complete(spark, "speaker_token_counts_stream", sdf, store)
 
 
 SPEAKER_TOKEN_COUNTS_STREAM_SQL = """

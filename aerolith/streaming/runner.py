@@ -6,8 +6,8 @@ shapes cover the jobs:
 
 * ``append``: new rows are appended to a Parquet (or JSON, CSV) folder by
   the file sink, whose commit log makes each micro-batch exactly-once.
-* ``complete``: every trigger writes the whole result table into its own
-  epoch folder; ``latest_epoch`` reads the newest one.
+* ``complete``: every trigger writes the whole result table as a new version
+  (see ``aerolith.versions``); readers take the newest complete one.
 * ``update``: each trigger writes only the changed keys into its own epoch
   folder; ``latest_per_key`` reads back the current value of every key.
 
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.session import run_folder
+from aerolith.versions import new_version, path_exists, read_newest, write_marked
 
 
 def _with_trigger(writer, trigger: str | None):
@@ -53,10 +54,10 @@ def start_append(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
 
 
 def start_complete(sdf: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Write the whole aggregated table on every trigger, one folder per
-    epoch. A replayed epoch rewrites only its own folder."""
+    """Write the whole aggregated table on every trigger, as a version with
+    the number of the micro-batch."""
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        write_marked(batch, new_version(path, epoch))
 
     writer = sdf.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _finish(_with_trigger(writer, trigger).start(), trigger)
@@ -93,14 +94,6 @@ def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet")
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def drain_append(spark: SparkSession, job: str, sdf: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Append ``sdf`` to files until the input is drained; return them."""
     run = run_folder(spark, job)
@@ -108,25 +101,15 @@ def drain_append(spark: SparkSession, job: str, sdf: DataFrame, schema: T.Struct
     return read_or_empty(spark, f"{run}/out", schema or sdf.schema)
 
 
-def drain_complete(spark: SparkSession, job: str, sdf: DataFrame) -> DataFrame:
-    """Run a complete-mode query until drained; return the final table."""
-    run = run_folder(spark, job)
-    start_complete(sdf, f"{run}/out", f"{run}/checkpoint")
-    return latest_epoch(spark, f"{run}/out", sdf.schema)
-
+def drain_complete(spark: SparkSession, job: str, sdf: DataFrame, store: str | None = None) -> DataFrame:
+    """Run a complete-mode query until drained; return the final table.
 
-def latest_epoch(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest epoch folder written by ``start_complete`` (empty if none)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
-              if st.getPath().getName().startswith("epoch=")]
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/epoch={max(epochs)}")
+    With ``store``, a folder that the job keeps, the query goes on from the
+    input and the totals where its last run ended. Without it, it starts anew.
+    """
+    store = store or run_folder(spark, job)
+    start_complete(sdf, f"{store}/out", f"{store}/checkpoint")
+    return read_newest(spark, f"{store}/out", sdf.schema)
 
 
 def drain_updates(spark: SparkSession, job: str, sdf: DataFrame, keys: list[str]) -> DataFrame:

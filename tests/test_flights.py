@@ -257,22 +257,6 @@ def test_load_keeps_codes_and_quarantines(spark, scratch):
     assert {r.reason for r in quarantine.collect()} == {"invalid date", "missing carrier", "missing segment_id"}
 
 
-def test_moment_store_update_equals_one_pass(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-    from aerolith.operators import aggregates as agg
-    s = flights.segments(spark, sf001, ["carrier", "passengers"])
-    first, later = s.where(F.col("segment_id") < 1_010_000), s.where(F.col("segment_id") >= 1_010_000)
-    agg.moment_summary(first, ["carrier"], "passengers").write.parquet(f"{scratch}/v1")
-    merged = {r.carrier: r for r in flights.update_passenger_moments(spark, f"{scratch}/v1", later, f"{scratch}/v2").collect()}
-    whole = {r.carrier: r for r in flights.carrier_passenger_moments(spark, sf001).collect()}
-    assert merged.keys() == whole.keys()
-    for c, w in whole.items():
-        m = merged[c]
-        assert m.n == w.n
-        for f in ("mean", "var_pop", "var_samp"):
-            assert (m[f] is None and w[f] is None) or m[f] == pytest.approx(w[f], rel=1e-9)
-
-
 def test_rolling_regression_full_width(spark, sf001):
     got = {r.segment_id: r for r in flights.rolling_payload_regression(spark, sf001).collect()}
     con = duck(sf001)
