@@ -1,10 +1,9 @@
-"""Linear and kernel-approximated support vector classification.
+"""Feature maps, kernel scores and accuracy for classification.
 
-Training runs in MLlib (distributed gradient steps over the rows). Feature
-maps are model-sized matrices drawn or fitted on the driver, broadcast, and
-applied per Arrow batch with one matrix product, so no row-at-a-time Python
-runs. Only model-sized data (means, landmarks) ever reaches
-the driver.
+Feature maps are model-sized matrices drawn or fitted on the driver, broadcast,
+and applied per Arrow batch with one matrix product, so no row-at-a-time Python
+runs. Only model-sized data (means, landmarks) ever reaches the driver.
+``aerolith.operators.svm`` trains the classifiers.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +55,16 @@ def fourier_weights(dim: int, components: int, gamma: float, seed: int):
     return w, b
 
 
+def fourier_map(dim: int, components: int, gamma: float, seed: int):
+    """``sqrt(2/D) cos(W x + b)`` as a function of a matrix of rows."""
+    w, b = fourier_weights(dim, components, gamma, seed)
+    return lambda x: np.sqrt(2.0 / components) * np.cos(x @ w.T + b)
+
+
 def fourier_features(df: DataFrame, column: str, out: str, gamma: float, components: int, seed: int) -> DataFrame:
-    """``sqrt(2/D) cos(W x + b)``; the same draw for every row."""
+    """The features of ``fourier_map``; the same draw for every row."""
     dim = len(df.select(F.col(column)).first()[0]) if df.limit(1).count() else 0
-    w, b = fourier_weights(dim, components, gamma, seed)
-    scale = np.sqrt(2.0 / components)
-    return _apply_matrix_map(df, column, out, lambda x: scale * np.cos(x @ w.T + b))
+    return _apply_matrix_map(df, column, out, fourier_map(dim, components, gamma, seed))
 
 
 def rbf_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
@@ -80,10 +82,15 @@ def nystroem_map(landmarks: np.ndarray, gamma: float, tol: float = 1e-12) -> np.
     return (vecs * inv_root) @ vecs.T
 
 
-def nystroem_features(df: DataFrame, column: str, out: str, landmarks: np.ndarray, gamma: float) -> DataFrame:
-    """``K(x, L) K(L, L)^(-1/2)`` for the given landmark matrix."""
+def landmark_map(landmarks: np.ndarray, gamma: float):
+    """``K(x, L) K(L, L)^(-1/2)`` as a function of a matrix of rows."""
     norm = nystroem_map(landmarks, gamma)
-    return _apply_matrix_map(df, column, out, lambda x: rbf_kernel(x, landmarks, gamma) @ norm)
+    return lambda x: rbf_kernel(x, landmarks, gamma) @ norm
+
+
+def nystroem_features(df: DataFrame, column: str, out: str, landmarks: np.ndarray, gamma: float) -> DataFrame:
+    """The features of ``landmark_map`` for the given landmark matrix."""
+    return _apply_matrix_map(df, column, out, landmark_map(landmarks, gamma))
 
 
 def collect_vectors(df: DataFrame, column: str, max_rows: int) -> np.ndarray:
@@ -94,57 +101,9 @@ def collect_vectors(df: DataFrame, column: str, max_rows: int) -> np.ndarray:
     return np.array([r[0] for r in rows], dtype=float).reshape(len(rows), -1)
 
 
-class LinearSVMModel:
-    """One-vs-rest linear SVMs over the classes seen in training.
-
-    Labels are re-indexed to ``0..k-1`` for MLlib and mapped back when
-    predicting, so every prediction is a class that occurred in training;
-    with a single class the model predicts it everywhere.
-    """
-
-    def __init__(self, classes: list, model=None):
-        self.classes = classes
-        self.model = model
-
-
-def linear_svm(train: DataFrame, features: str, label: str, C: float = 1.0, max_iter: int = 100,
-               tol: float = 1e-4, rows_per_partition: int = 200_000) -> LinearSVMModel:
-    """One-vs-rest linear SVMs minimising ``0.5 |w|^2 + C sum(hinge)``.
-
-    MLlib's objective is ``mean(hinge) + regParam/2 |w|^2``; dividing the
-    first by ``C n`` gives ``regParam = 1 / (C n)``. Features are used as
-    given (no standardisation), as in the objective above. The training
-    vectors are cached in partitions of about ``rows_per_partition`` rows
-    for the many passes of the solver, and the per-class fits run
-    concurrently. Only the list of classes (a handful of labels) is
-    collected.
-    """
-    n = train.count()
-    classes = sorted(r[0] for r in train.select(label).distinct().collect())
-    if len(classes) < 2:
-        return LinearSVMModel(classes)
-    index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1
-    svc = LinearSVC(regParam=1.0 / (C * max(n, 1)), standardization=False, maxIter=max_iter, tol=tol,
-                    featuresCol="_fv", labelCol="_label")
-    ovr = OneVsRest(classifier=svc, featuresCol="_fv", labelCol="_label", predictionCol="_pred",
-                    parallelism=len(classes))
-    data = train.select(array_to_vector(features).alias("_fv"), index.cast("double").alias("_label"))
-    data = data.coalesce(max(1, -(-n // rows_per_partition))).persist()
-    try:
-        return LinearSVMModel(classes, ovr.fit(data))
-    finally:
-        data.unpersist()
-
-
-def predict(model: LinearSVMModel, df: DataFrame, features: str, keep: list[str],
-            out: str = "prediction") -> DataFrame:
-    if model.model is None:
-        only = model.classes[0] if model.classes else None
-        return df.select(*keep, F.lit(only).cast("int").alias(out))
-    data = df.select(*keep, array_to_vector(features).alias("_fv"))
-    labels = F.array(*[F.lit(c) for c in model.classes])
-    scored = model.model.transform(data)
-    return scored.select(*keep, F.element_at(labels, F.col("_pred").cast("int") + 1).cast("int").alias(out))
+def labeled_vectors(df: DataFrame, features: str, label: str) -> DataFrame:
+    """``label`` and ``features`` as the estimators of ``pyspark.ml`` take them."""
+    return df.select(F.col(label).cast("double").alias("label"), array_to_vector(features).alias("features"))
 
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

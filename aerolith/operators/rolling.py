@@ -54,14 +54,24 @@ def sliding_sum_by_group(df: DataFrame, keys: Sequence[str], order: Sequence[str
     """Per group, the sum of ``value`` over each trailing window of ``width``
     rows, for rows at position ``>= width``. NULL values add nothing.
 
-    Within a block Spark's sliding frame adds the entering row and removes
-    the leaving one, so the cost per row does not grow with the width.
+    A window's sum is the running total at its last row less the total before
+    its first one, so the cost doesn't depend on the width. Whole parts and
+    fractions have totals of their own: those of whole numbers are exact, and
+    those of fractions stay small. A window with an infinite value or NaN
+    gives NaN and leaves others alone.
     """
     pos = ordered_position(df, list(order), partition=list(keys), position_col="_pos")
     blk = overlapping_blocks(pos, "_pos", block_rows, width - 1)
-    w = Window.partitionBy(*keys, "_blk").orderBy("_pos").rowsBetween(-(width - 1), 0)
-    out = blk.withColumn(out_col, F.sum(F.coalesce(F.col(value), F.lit(0.0))).over(w))
-    return out.where(F.col("_own") & (F.col("_pos") >= width)).drop("_blk", "_own", "_pos")
+    w = Window.partitionBy(*keys, "_blk").orderBy("_pos")
+    given = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+    finite = F.abs(given) < float("inf")
+    parts = {"_whole": F.when(finite, F.rint(given)).otherwise(0.0), "_rest": F.when(finite, given - F.rint(given)).otherwise(0.0),
+             "_odd": F.when(finite, 0).otherwise(1)}
+    totals = blk.select("*", *[F.sum(part).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name, part in parts.items()])
+    whole, rest, odd = (F.col(name) - F.lag(name, width, 0).over(w) for name in parts)
+    out = totals.withColumn("_sum", whole + rest).withColumn("_odd", odd)
+    return out.where(F.col("_own") & (F.col("_pos") >= width)).select(
+        *df.columns, F.when(F.col("_odd") == 0, F.col("_sum")).otherwise(float("nan")).alias(out_col))
 
 
 def rolling_ols(df: DataFrame, order: Sequence[str], y: str, xs: Sequence[str], names: Sequence[str],

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators import ml
+from aerolith.operators.svm import predict_svms, train_svms
 from aerolith.plans import digits
 from conftest import assert_same_rows
 
-WITH_SQL = ["digit_ordered_split", "digit_gram_product", "white_pixel_mean"]
+WITH_SQL = ["digit_ordered_split", "digit_gram_product", "digit_template_scores", "white_pixel_mean"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -119,12 +120,33 @@ def test_svm_with_missing_and_single_classes(spark):
     # Made-up two-feature points: classes 3 and 7 only, then class 5 alone.
     pts = [(i, 3, [1.0 + 0.01 * i, 0.0]) for i in range(10)] + [(100 + i, 7, [-1.0 - 0.01 * i, 0.0]) for i in range(10)]
     df = spark.createDataFrame(pts, "image_id long, label int, features array<double>")
-    model = ml.linear_svm(df, "features", "label")
-    got = {r.image_id: r.prediction for r in ml.predict(model, df, "features", ["image_id", "label"]).collect()}
-    assert set(got.values()) <= {3, 7} and got[0] == 3 and got[100] == 7
-    one = spark.createDataFrame([(1, 5, [0.0, 1.0])], "image_id long, label int, features array<double>")
-    single = ml.linear_svm(one, "features", "label")
-    assert [r.prediction for r in ml.predict(single, df, "features", ["image_id"]).collect()] == [5] * len(pts)
+    got = {r.image_id: r.predictions for r in predict_svms(train_svms(df, "features", "label"), df, "features").collect()}
+    assert {p for (p,) in got.values()} == {3, 7} and got[0] == [3] and got[100] == [7]
+    # One run has every row, one a single class, one nothing.
+    trains = F.array(F.lit(True), F.col("label") == 7, F.lit(False))
+    runs = predict_svms(train_svms(df, "features", "label", trains), df, "features").collect()
+    assert all(r.predictions == [r.label, 7, None] for r in runs)
+    empty = predict_svms(train_svms(df.limit(0), "features", "label"), df, "features").collect()
+    assert all(r.predictions == [None] for r in empty)
+
+
+def test_svm_blocks_agree_with_one_block(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 6))
+    labels = (x @ rng.normal(size=(6, 3)) + rng.normal(0, 0.5, (3000, 3))).argmax(1)
+    df = spark.createDataFrame([(int(l), v.tolist()) for l, v in zip(labels, x)], "label int, x array<double>")
+    trains = F.array(F.lit(True), F.col("x")[0] > 0)
+
+    def losses(models):
+        signs = np.where(labels[:, None] == np.arange(3), 1, -1)
+        both = np.hstack([x, np.full((len(x), 1), 2)])
+        for run, used in enumerate((slice(None), x[:, 0] > 0)):
+            w = models.weights[0][3 * run: 3 * run + 3]
+            yield (w ** 2).sum() / 2 + np.maximum(1 - signs * (both @ w.T), 0)[used].sum()
+
+    whole = list(losses(train_svms(df, "x", "label", trains, epochs=200, tolerance=1e-3)))
+    parts = list(losses(train_svms(df, "x", "label", trains, rows_per_block=700)))
+    assert all(w <= p * 1.001 and p <= w * 1.03 for w, p in zip(whole, parts)), (whole, parts)
 
 
 def test_kernel_scores_do_not_depend_on_the_blocks(spark):

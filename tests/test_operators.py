@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from aerolith.operators.ordering import ordered_position
 from aerolith.operators.sampling import bernoulli_sample, sample_exactly
@@ -107,3 +108,31 @@ def test_row_poisson_weights(spark):
     w = df.select(poisson_one_weight(42, "k", "replicate").alias("w"))
     m, v = w.agg(F.avg("w"), F.var_samp("w")).collect()[0]
     assert abs(m - 1.0) < 0.03 and abs(v - 1.0) < 0.05
+
+
+@pytest.mark.parametrize("n,m,p", [(5, 7, 3), (1, 1, 1), (40, 300, 9), (9, 4, 23)])
+def test_tiled_product_equals_numpy(spark, monkeypatch, n, m, p):
+    from aerolith.operators import matrix
+    monkeypatch.setattr(matrix, "PRODUCTS_PER_TASK", 4)
+    rng = np.random.default_rng(n)
+    a, b = rng.normal(size=(n, m)), rng.normal(size=(m, p))
+    rows = lambda x, step: spark.createDataFrame([(step * i, v.tolist()) for i, v in enumerate(x)], "id long, row array<double>").repartition(3)
+    got = {r.id: r.row for r in matrix.multiply_matrices(rows(a, 7), rows(b, 1), "id", "row", tile=4).collect()}
+    assert sorted(got) == [7 * i for i in range(n)]
+    assert np.allclose([got[7 * i] for i in range(n)], a @ b)
+    assert matrix.multiply_matrices(rows(a, 1).limit(0), rows(b, 1), "id", "row").collect() == []
+
+
+def test_sliding_sums_of_any_width(spark):
+    from aerolith.operators.rolling import sliding_sum_by_group
+    rng = np.random.default_rng(6)
+    values = np.where(rng.random(500) < 0.1, np.nan, rng.normal(0, 1e6, 500).round(3))
+    values[7], values[200] = 1e15, 0.1
+    rows = [("a", i, None if np.isnan(v) else float(v)) for i, v in enumerate(values)] + [("b", 0, float("inf")), ("b", 1, 2.5), ("b", 2, 1.0), ("b", 3, -1.0)]
+    df = spark.createDataFrame(rows, "g string, id long, v double").repartition(4)
+    for width in (1, 2, 37):
+        got = {(r.g, r.id): r.s for r in sliding_sum_by_group(df, ["g"], ["id"], "v", width, "s", block_rows=60).collect()}
+        expected = {("a", i): np.nansum(values[i - width + 1: i + 1]) for i in range(width - 1, 500)}
+        assert all(got[k] == pytest.approx(v, rel=1e-12, abs=1e-6) for k, v in expected.items())
+        if width == 2:
+            assert np.isnan(got["b", 1]) and got["b", 2] == 3.5 and got["b", 3] == 0
