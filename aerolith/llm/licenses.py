@@ -3,7 +3,8 @@
 A notice with at most k edits, cut into k + 1 pieces, holds at least one
 piece unchanged. So the exact pieces of all notices are searched first, in
 one pass over the text, and only around them a regular expression with
-bounded errors verifies the notice and counts its edits.
+bounded errors verifies the notice and counts its edits. The words that name
+the licence must be unchanged.
 """
 
 from __future__ import annotations
@@ -21,16 +22,17 @@ from pyspark.sql import functions as F
 # Phrases that settle a label by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Usual short notices, lower-cased, with single spaces for punctuation.
+# Usual short notices, lower-cased, with single spaces for punctuation: the label and the words that tell the
+# licence from similar ones, which must be spelt right.
 NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "licensed under the gnu general public license version 3": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "subject to the terms of the mozilla public license v 2 0": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "released under the mit license": ("mit", "mit"),
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", "free of charge"),
+    "licensed under the apache license version 2 0": ("apache", "apache"),
+    "licensed under the gnu general public license version 3": ("gpl", "gnu general"),
+    "redistribution and use in source and binary forms with or without modification are permitted": ("bsd", "source and binary"),
+    "subject to the terms of the mozilla public license v 2 0": ("mpl", "mozilla"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "cc by nc 4"),
+    "licensed under a creative commons attribution 4 0 international license": ("cc-by", "attribution 4"),
 }
 
 # One edit is allowed for so many characters of a notice.
@@ -58,6 +60,13 @@ def _search() -> tuple[ahocorasick.Automaton, dict[str, regex.Pattern]]:
     return seeds, patterns
 
 
+def _names(text: str, match: regex.Match, words: str) -> bool:
+    """Whether the words that the match touches include ``words``."""
+    end = text.find(" ", match.end() - 1)
+    touched = text[text.rfind(" ", 0, match.start() + 1) + 1: end if end >= 0 else len(text)]
+    return f" {words} " in f" {touched} "
+
+
 def find_notices(text: str) -> list[dict]:
     """Notices in a plain text (lower case, single spaces): label, start and
     end in words, and edits. Of overlapping hits of one label the one with
@@ -71,8 +80,8 @@ def find_notices(text: str) -> list[dict]:
                 continue
             start = max(done, last + 1 - size - offset - edits)
             match = patterns[notice].search(text, start, min(len(text), start + len(notice) + 3 * edits))
-            if match:
-                found.append((sum(match.fuzzy_counts), match.start(), match.end(), NOTICES[notice]))
+            if match and _names(text, match, NOTICES[notice][1]):
+                found.append((sum(match.fuzzy_counts), match.start(), match.end(), NOTICES[notice][0]))
                 tried[notice] = match.end()
     kept: list[tuple] = []
     for hit in sorted(found):

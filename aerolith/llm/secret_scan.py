@@ -29,6 +29,8 @@ RULES = {
     "signed_claims": (1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0),
 }
 RULE_VERSIONS = [f"{kind}@{version}" for kind, (version, *_) in RULES.items()]
+# So few unseen blobs (3 MB with their rules) go to every task, and no text is moved for them.
+FEW_BLOBS = 10_000
 
 _SPANS = "array<struct<start:long,rank:int,kind:string,end:long>>"
 _LEDGER = f"blob binary, rules array<string>, spans {_SPANS}"
@@ -56,7 +58,7 @@ def scan_versions(versions: DataFrame, key: str, ledger: str | None = None) -> D
 
     ``ledger`` is a folder of earlier scans that this run extends; without
     it, the run starts a new one. Returns one row per input row: the key,
-    blob, and spans (start, rank, kind, end). Null texts count as empty, and
+    blob, and spans (start, rank, kind, end) of the current rules. Null texts count as empty, and
     rows with a null key are kept. A row repeated with its key is scanned as
     often. An interrupted run may leave a blob in the ledger twice, which
     changes no result.
@@ -74,12 +76,16 @@ def scan_versions(versions: DataFrame, key: str, ledger: str | None = None) -> D
     unseen = unseen.join(seen, "blob", "left").withColumn(
         "rules", F.array_except(all_rules, F.coalesce("_seen", F.array().cast("array<string>"))))
     unseen = stored(unseen.where(F.size("rules") > 0).select(F.col("blob").alias("_blob"), "_key", "rules"), "blobs-unseen")
-    # The small side is hashed, so the texts are moved but not sorted.
+    # With many, the small side is hashed, so the texts are moved but not sorted.
+    wanted = F.broadcast(unseen) if unseen.limit(FEW_BLOBS + 1).count() <= FEW_BLOBS else unseen.hint("shuffle_hash")
     texts = versions.select(F.col(key), text.alias("text")).join(
-        unseen.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("_key")) & (blob == F.col("_blob")))
+        wanted, F.col(key).eqNullSafe(F.col("_key")) & (blob == F.col("_blob")))
     texts.select(F.col("_blob").alias("blob"), "rules", "text").mapInArrow(
         _scan, _LEDGER).write.mode("append").parquet(ledger)
-    found = (spark.read.schema(_LEDGER).parquet(ledger).where(F.size("spans") > 0).groupBy("blob")
+    # A scan's spans count as long as their rule still has the version that found them.
+    current = F.filter("rules", lambda r: r.isin(RULE_VERSIONS))
+    valid = F.filter("spans", lambda s: F.exists(current, lambda r: r.startswith(F.concat(s.kind, F.lit("@")))))
+    found = (spark.read.schema(_LEDGER).parquet(ledger).withColumn("spans", valid).where(F.size("spans") > 0).groupBy("blob")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans")))
     return paths.join(stored(found, "blob-findings"), "blob", "left").select(
         key, "blob", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
