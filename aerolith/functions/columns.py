@@ -34,10 +34,6 @@ def epoch_nanos_to_timestamp(col: str) -> Column:
     return F.timestamp_micros(F.expr(f"`{col}` div 1000"))
 
 
-def epoch_seconds_to_timestamp(col: str | Column) -> Column:
-    return F.timestamp_seconds(_c(col))
-
-
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """A DATE from three integer columns; NULL when they form no valid date."""
     return F.try_make_timestamp_ntz(

@@ -5,7 +5,6 @@ beyond what the result itself requires."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,7 +107,3 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int, seed: int,
     hashed = df.withColumn("_u", uniform_hash(seed, key))
     placed = ordered_position(hashed, ["_u", key], partition=[label], position_col="_pos")
     return placed.withColumn(fold_col, (F.pmod(F.col("_pos") - 1, F.lit(k)) + 1).cast("int")).drop("_u", "_pos")
-
-
-def keep_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
