@@ -2,10 +2,9 @@
 
 Several training runs (prefixes, folds, feature maps), each with one machine
 per class, are trained together: a row is read once for all of them, and a mask
-says which runs it trains. Every block of rows solves its own problem by dual
-coordinate ascent, as if it stood for all rows, and the weights are averaged.
-With more than one block, further rounds correct each block by the difference
-between its own gradient and that of all rows.
+says which runs it trains. Few rows are solved by dual coordinate ascent in one
+task. More rows stay where they are: every pass over them adds up the losses and
+gradients of all machines, from which L-BFGS finds the next weights.
 """
 
 from __future__ import annotations
@@ -16,15 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from aerolith.session import stored
+from aerolith.session import cut_lineage
 
 Map = Callable[[np.ndarray], np.ndarray]
-_SUMS = "map int, sums array<double>"
+_SUMS = "map int, task int, sums array<double>"
+# A hinge is rounded off over this part of the margin, so that it has a gradient everywhere.
+_ROUNDED = 0.05
+# Lengths that every pass tries for the next step.
+_STEPS = np.array([1.0, 0.3, 0.1])
 
 
 @dataclass
@@ -44,10 +47,10 @@ def _mapped(x: np.ndarray, feature_map: Map | None) -> np.ndarray:
     return np.hstack([x if feature_map is None else feature_map(x), np.full((len(x), 1), 2.0)])
 
 
-def _ascend(x: np.ndarray, signs: np.ndarray, limits: np.ndarray, start: np.ndarray, epochs: int, tolerance: float) -> np.ndarray:
-    """Minimise ``|w|^2 / 2 - start w + sum(limits * hinge)`` for all machines
-    at once, one row after the other in random order."""
-    weights, duals = start.copy(), np.zeros(signs.shape)
+def _ascend(x: np.ndarray, signs: np.ndarray, limits: np.ndarray, epochs: int, tolerance: float) -> np.ndarray:
+    """Minimise ``|w|^2 / 2 + sum(limits * hinge)`` for all machines at once,
+    one row after the other in random order."""
+    weights, duals = np.zeros((signs.shape[1], x.shape[1])), np.zeros(signs.shape)
     norms = np.einsum("nd,nd->n", x, x)
     rng = np.random.default_rng(len(x))
     for _ in range(epochs):
@@ -84,51 +87,70 @@ def _blocks(batches: Iterator[pa.RecordBatch], rows_per_block: int, n_classes: i
         yield block()
 
 
-def _added(parts: DataFrame) -> dict[int, np.ndarray]:
-    rows = parts.select("map", F.posexplode("sums").alias("place", "value")).groupBy("map", "place").agg(F.sum("value").alias("value")).toArrow()
-    found = {}
-    for m in set(rows["map"].to_pylist()):
-        own = rows.filter(pa.compute.equal(rows["map"], m)).sort_by("place")
-        found[m] = own["value"].to_numpy()
-    return found
+def _add(parts: pa.Table) -> pa.Table:
+    """The sum of the arrays of one feature map, in the order of the tasks."""
+    parts = parts.sort_by("task")
+    total = sum(part.values.to_numpy() for part in parts["sums"])
+    return pa.table({"map": parts["map"][:1], "task": parts["task"][:1], "sums": pa.array([total], pa.list_(pa.float64()))})
 
 
-def _slopes(x: np.ndarray, signs: np.ndarray, used: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Summed hinge loss of each machine and its gradient."""
+def _losses(x: np.ndarray, signs: np.ndarray, used: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each machine its summed hinge loss, the rounded loss and the gradient of that."""
     left = np.where(used, 1 - signs * (x @ weights.T), 0)
-    return np.maximum(left, 0).sum(0), -((left > 0) * signs).T @ x
-
-
-class _Training:
-    """What a task needs to know: run and class sizes, feature maps, C."""
-
-    def __init__(self, sizes: np.ndarray, maps: Sequence[Map | None], C: float, epochs: int, tolerance: float, rows_per_block: int):
-        self.n_classes, self.run_sizes = sizes.shape[1], np.maximum(sizes.sum(1), 1)
-        self.maps, self.C, self.epochs, self.tolerance, self.rows_per_block = maps, C, epochs, tolerance, rows_per_block
-
-    def _each(self, batches: Iterator[pa.RecordBatch], of_block: Callable) -> Iterator[pa.RecordBatch]:
-        for x, signs, trains in _blocks(batches, self.rows_per_block, self.n_classes):
-            own = np.repeat(trains.sum(0) / self.run_sizes, self.n_classes)
-            used, signs = np.repeat(trains, self.n_classes, axis=1), np.tile(signs, len(self.run_sizes))
-            sums = [of_block(i, _mapped(x, m), signs, used, own) for i, m in enumerate(self.maps)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums, pa.list_(pa.float64()))], ["map", "sums"])
-
-    def solve(self, weights: list[np.ndarray] | None = None, slopes: list[np.ndarray] | None = None) -> Callable:
-        """Each block's own weights, times its share of the rows."""
-        def of_block(m: int, x: np.ndarray, signs: np.ndarray, used: np.ndarray, share: np.ndarray) -> np.ndarray:
-            scale = self.C / np.where(share > 0, share, 1)
-            start = np.zeros((signs.shape[1], x.shape[1])) if weights is None else (
-                scale[:, None] * _slopes(x, signs, used, weights[m])[1] - self.C * slopes[m])
-            return (share[:, None] * _ascend(x, signs, used * scale, start, self.epochs, self.tolerance)).ravel()
-        return lambda batches: self._each(batches, of_block)
-
-    def slope(self, weights: list[np.ndarray]) -> Callable:
-        return lambda batches: self._each(
-            batches, lambda m, x, signs, used, share: np.column_stack(_slopes(x, signs, used, weights[m])).ravel())
+    pull = np.clip(left / _ROUNDED, 0, 1)
+    return np.column_stack([np.maximum(left, 0).sum(0), (pull * (left - pull * _ROUNDED / 2)).sum(0), -(pull * signs).T @ x])
+
+
+class _Descent:
+    """L-BFGS for all machines of one feature map. ``trials`` are the weights
+    whose losses it needs next, ``best`` those with the smallest objective."""
+
+    def __init__(self, moments: np.ndarray, machines: int, C: float, memory: int = 10):
+        self.C, self.memory, self.past = C, memory, []
+        self.inverse = np.linalg.inv(np.eye(len(moments)) + C * moments)
+        self.weights = self.best = np.zeros((machines, len(moments)))
+        self.value, self.least, self.length = np.full(machines, np.inf), np.full(machines, np.inf), np.ones(machines)
+        self.gradient, self.trials = None, self.weights[None]
+
+    def take(self, losses: np.ndarray) -> bool:
+        """Go on with the losses of ``trials``; false if this gained next to nothing."""
+        half, each = (self.trials ** 2).sum(2) / 2, np.arange(len(self.weights))
+        values = half + self.C * losses[:, :, 1]
+        pick = values.argmin(0)
+        better = values[pick, each] < self.value
+        new = np.where(better[:, None], self.trials[pick, each], self.weights)
+        objective = (half + self.C * losses[:, :, 0])[pick, each]
+        self.best = np.where((better & (objective < self.least))[:, None], new, self.best)
+        self.least = np.where(better, np.minimum(objective, self.least), self.least)
+        slope = self.trials[pick, each] + self.C * losses[pick, each, 2:]
+        if self.gradient is not None:
+            slope = np.where(better[:, None], slope, self.gradient)
+            moved, turned = new - self.weights, slope - self.gradient
+            bend = (moved * turned).sum(1)
+            self.past = [*self.past, (moved, turned, np.where(bend > 1e-12, 1 / np.maximum(bend, 1e-12), 0))][-self.memory:]
+        gained = np.where(better, self.value - values[pick, each], 0) > 1e-4 * np.minimum(self.value, values[pick, each])
+        self.value = np.where(better, values[pick, each], self.value)
+        self.weights, self.gradient = new, slope
+        self.length = np.where(better, 1, self.length * 0.03)
+        self.trials = new - (_STEPS[:, None] * self.length)[:, :, None] * self._direction()
+        return bool(gained.any())
+
+    def _direction(self) -> np.ndarray:
+        way, shares, scale = self.gradient.copy(), [], np.ones(len(self.weights))
+        for moved, turned, inverse_bend in reversed(self.past):
+            shares.append(inverse_bend * (moved * way).sum(1))
+            way -= shares[-1][:, None] * turned
+        for _, turned, inverse_bend in self.past:
+            length = inverse_bend * ((turned @ self.inverse) * turned).sum(1)
+            scale = np.where(length > 0, 1 / np.where(length > 0, length, 1), scale)
+        way = scale[:, None] * (way @ self.inverse)
+        for (moved, turned, inverse_bend), share in zip(self.past, reversed(shares)):
+            way += (share - inverse_bend * (turned * way).sum(1))[:, None] * moved
+        return way
 
 
 def train_svms(rows: DataFrame, features: str, label: str, trains: Column | None = None, maps: Sequence[Map | None] = (None,),
-               C: float = 1.0, rounds: int = 4, epochs: int = 40, tolerance: float = 0.02, rows_per_block: int = 100_000) -> LinearSVMs:
+               C: float = 1.0, rounds: int = 40, epochs: int = 40, tolerance: float = 0.02, rows_per_block: int = 5000) -> LinearSVMs:
     """One-vs-rest machines that minimise ``0.5 |w|^2 + C sum(hinge)``, half
     the offset counted as a weight.
 
@@ -136,8 +158,9 @@ def train_svms(rows: DataFrame, features: str, label: str, trains: Column | None
     train (by default all rows train one run). Every run is trained under each
     of ``maps``, functions from a matrix of features to a new one. Rows without
     a label are left out. After the count, up to ``rows_per_block`` rows take a
-    single pass. More take ``2 * rounds`` at most, and the weights with the
-    smallest objective are kept.
+    single pass of at most ``epochs`` rounds in one task. More rows are spread
+    over all cores and take ``rounds`` passes at most, fewer if the objectives
+    settle; the weights with the smallest objective are kept.
     """
     rows = rows.where(F.col(label).isNotNull()).select(
         F.col(features).cast("array<double>").alias("x"), F.col(label).alias("label"), (F.array(F.lit(True)) if trains is None else trains).alias("trains"))
@@ -152,24 +175,38 @@ def train_svms(rows: DataFrame, features: str, label: str, trains: Column | None
         return LinearSVMs(classes, sizes, maps, [])
     blocks = -(-sum(r.rows for r in counts if r.run == 0) // rows_per_block)
     place = F.array_position(F.array(*map(F.lit, classes)), F.col("label")).cast("int") - 1
-    dealt = rows.where(F.exists("trains", lambda t: t)).select("x", place.alias("class"), "trains").repartition(blocks)
-    dealt = stored(dealt, "svm-rows") if blocks > 1 else dealt
-    training = _Training(sizes, maps, C, epochs, tolerance, rows_per_block)
-
-    def total(task: Callable) -> list[np.ndarray]:
-        sums = _added(dealt.mapInArrow(task, _SUMS))
-        return [sums[m].reshape(sizes.size, -1) for m in range(len(maps))]
-
-    weights = total(training.solve())
-    best, least = weights, [np.full(sizes.size, np.inf)] * len(maps)
-    for step in range(rounds if blocks > 1 else 0):
-        slopes = total(training.slope(weights))
-        losses = [(w * w).sum(1) / 2 + C * s[:, 0] for w, s in zip(weights, slopes)]
-        best = [np.where((new < old)[:, None], w, b) for new, old, w, b in zip(losses, least, weights, best)]
-        least = list(map(np.minimum, losses, least))
-        if step < rounds - 1:
-            weights = total(training.solve(weights, [s[:, 1:] for s in slopes]))
-    return LinearSVMs(classes, sizes, maps, best)
+    # Each task sends one sum for each map, so there are no more tasks than keep all cores busy.
+    dealt = rows.where(F.exists("trains", lambda t: t)).select("x", place.alias("class"), "trains").repartition(
+        min(blocks, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+    dealt = cut_lineage(dealt) if blocks > 1 else dealt
+
+    def total(of_block: Callable) -> list[np.ndarray]:
+        """What ``of_block`` makes of each map and block of rows, added up by map."""
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [0.0] * len(maps)
+            for x, signs, trains in _blocks(batches, rows_per_block, len(classes)):
+                used, signs = np.repeat(trains, len(classes), axis=1), np.tile(signs, len(sizes))
+                sums = [s + of_block(m, _mapped(x, f), signs, used) for m, (s, f) in enumerate(zip(sums, maps))]
+            if np.ndim(sums[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(maps)), pa.int32()), pa.array([TaskContext.get().partitionId()] * len(maps), pa.int32()),
+                                                  pa.array([s.ravel() for s in sums], pa.list_(pa.float64()))], ["map", "task", "sums"])
+        added = dealt.mapInArrow(task, _SUMS)
+        added = (added.groupBy("map").applyInArrow(_add, _SUMS) if blocks > 1 else added).toArrow().sort_by("map")
+        return [s.values.to_numpy() for s in added["sums"]]
+
+    if blocks == 1:
+        solved = total(lambda m, x, signs, used: _ascend(x, signs, used * C, epochs, tolerance))
+        return LinearSVMs(classes, sizes, maps, [w.reshape(sizes.size, -1) for w in solved])
+    moments = total(lambda m, x, signs, used: x.T @ x)
+    descents, idle = [_Descent(s.reshape(int(len(s) ** 0.5), -1), sizes.size, C) for s in moments], 0
+    for _ in range(rounds):
+        trials = [d.trials for d in descents]
+        losses = total(lambda m, x, signs, used: np.stack([_losses(x, signs, used, w) for w in trials[m]]))
+        gained = [d.take(found.reshape(*d.trials.shape[:2], -1)) for d, found in zip(descents, losses)]
+        idle = 0 if any(gained) else idle + 1
+        if idle == 3:
+            break
+    return LinearSVMs(classes, sizes, maps, [d.best for d in descents])
 
 
 def predict_svms(models: LinearSVMs, df: DataFrame, features: str, out: str = "predictions") -> DataFrame:

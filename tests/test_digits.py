@@ -4,12 +4,14 @@ quality, and the matrix jobs against SQL."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.operators import ml
+from aerolith.operators import ml, svm
 from aerolith.operators.svm import predict_svms, train_svms
 from aerolith.plans import digits
+from aerolith.session import cut_lineage
 from conftest import assert_same_rows
 
 WITH_SQL = ["digit_ordered_split", "digit_gram_product", "digit_template_scores", "white_pixel_mean"]
@@ -160,3 +162,25 @@ def test_kernel_scores_do_not_depend_on_the_blocks(spark):
         assert [got[i] for i in range(40)] == pytest.approx(expected.tolist())
     none = ml.kernel_decision(df.select("id", "x"), "id", "x", df.limit(0), "w", 0.5, 1.0).collect()
     assert len(none) == 40 and {r.decision for r in none} == {1.0}
+
+
+def test_svms_of_many_rows_keep_every_core_busy(spark, monkeypatch):
+    # Each task gets its own part of the rows, and all runs still reach the smallest objective.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(12_000, 4))
+    labels = (x[:, 0] + rng.normal(0, 0.3, len(x)) > 0).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"label": labels, "x": list(x)}))
+    kept = []
+    monkeypatch.setattr(svm, "cut_lineage", lambda rows: kept.append(cut_lineage(rows)) or kept[-1])
+    models = train_svms(df, "x", "label", maps=[None, lambda v: v[:, :2]])
+    assert kept[0].rdd.getNumPartitions() == 3
+    both = np.hstack([x, np.full((len(x), 1), 2)])
+    signs = np.where(labels[:, None] == np.arange(2), 1, -1)
+
+    def objective(w):
+        return (w ** 2).sum(1) / 2 + np.maximum(1 - signs * (both @ w.T), 0).sum(0)
+
+    found = models.weights[0]
+    assert [w.shape for w in models.weights] == [(2, 5), (2, 3)]
+    for _ in range(20):
+        assert (objective(found) <= objective(found + rng.normal(0, 0.1, found.shape)) * 1.002).all()
