@@ -184,3 +184,11 @@ def test_svms_of_many_rows_keep_every_core_busy(spark, monkeypatch):
     assert [w.shape for w in models.weights] == [(2, 5), (2, 3)]
     for _ in range(20):
         assert (objective(found) <= objective(found + rng.normal(0, 0.1, found.shape)) * 1.002).all()
+
+
+def test_distances_shuffle_no_pairs_of_blocks(spark):
+    from aerolith.operators.matrix import pairwise_distances
+    df = spark.createDataFrame([(i, [i, 0]) for i in range(60)], "id long, v array<int>")
+    found = pairwise_distances(df, "id", "v", rows_per_block=5)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(i, j, float(j - i)) for i in range(60) for j in range(i + 1, 60)]
