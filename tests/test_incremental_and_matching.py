@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators.aggregates import reduce_by_key
-from aerolith.operators.joins import join_latest
+from aerolith.operators.joins import join_all_pairs, join_latest
 from aerolith.plans import changes, flights, prices, quotes, sensors
 from aerolith.sources.tables import read_table
 from conftest import assert_same_rows
@@ -153,3 +153,18 @@ def test_empty_tables_give_empty_results(spark, sf0001, scratch):
     for job in (flights.flight_incremental_load, flights.payload_online_prediction, flights.route_service_runs,
                 changes.page_current_state, changes.wiki_users_per_minute):
         assert job(spark, scratch).count() == 0
+
+
+def test_all_pairs_of_a_busy_key_are_spread(spark):
+    left = spark.range(200).selectExpr("id as a", "if(id < 190, 'x', 'y') as k")
+    right = spark.range(60).selectExpr("id as b", "if(id < 50, 'x', 'z') as k")
+    pairs = join_all_pairs(left, right, "k", "a", "b", rows_per_block=10)
+    assert sorted((r.a, r.b, r.k) for r in pairs.collect()) == [(a, b, "x") for a in range(190) for b in range(50)]
+    busiest = pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).head()[0]
+    assert busiest < 190 * 50 / 2
+    assert join_all_pairs(left, right.limit(0), "k", "a", "b").count() == 0
+
+
+def test_wearer_pairs_are_not_stored(spark, sf001):
+    pairs = sensors.motion_pulse_pairs(spark, sf001)
+    assert not any("pulse_line_no" in (names := spark.read.parquet(f).columns) and "motion_line_no" in names for f in pairs.inputFiles())
