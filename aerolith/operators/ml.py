@@ -12,13 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql import types as T
 
 _VECTOR = T.ArrayType(T.DoubleType())
+# Rows that a feature map gets at a time.
+MAPPED_ROWS = 1024
 
 
 def feature_means(df: DataFrame, column: str, dim: int) -> np.ndarray:
@@ -34,14 +37,19 @@ def center_array(df: DataFrame, column: str, means: np.ndarray, scale: float, ou
 
 
 def _apply_matrix_map(df: DataFrame, column: str, out: str, fn) -> DataFrame:
-    """Apply ``fn`` (an ``(n, d) -> (n, k)`` NumPy map) per Arrow batch."""
-
-    @pandas_udf(_VECTOR)
-    def mapped(col: pd.Series) -> pd.Series:
-        if len(col) == 0:
-            return pd.Series([], dtype=object)
-        x = np.stack(col.to_numpy()).astype(float)
-        return pd.Series(list(fn(x)))
+    """Apply ``fn`` (an ``(n, d) -> (n, k)`` NumPy map) to ``MAPPED_ROWS`` at a
+    time. A worker holds the features of one Arrow batch once, as one array."""
+
+    @arrow_udf(_VECTOR)
+    def mapped(rows: pa.Array) -> pa.Array:
+        if len(rows) == 0:
+            return pa.array([], pa.list_(pa.float64()))
+        x, found = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1), None
+        for start in range(0, len(x), MAPPED_ROWS):
+            part = fn(x[start: start + MAPPED_ROWS].astype(float))
+            found = np.empty((len(x), part.shape[1])) if found is None else found
+            found[start: start + MAPPED_ROWS] = part
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
     return df.withColumn(out, mapped(F.col(column)))
 

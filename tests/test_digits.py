@@ -192,3 +192,9 @@ def test_distances_shuffle_no_pairs_of_blocks(spark):
     found = pairwise_distances(df, "id", "v", rows_per_block=5)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [(i, j, float(j - i)) for i in range(60) for j in range(i + 1, 60)]
+
+
+def test_feature_maps_get_few_rows_at_a_time(spark):
+    df = spark.range(0, 9000, 1, 1).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("x"))
+    rows = ml._apply_matrix_map(df, "x", "y", lambda x: np.column_stack([x[:, 0], np.full(len(x), len(x))])).collect()
+    assert all(r.y[0] == r.id for r in rows) and max(r.y[1] for r in rows) <= ml.MAPPED_ROWS
