@@ -3,9 +3,9 @@
 Records are buffered per key until the watermark passes their event time;
 only then is their order settled. Settled records are released in
 ``(event_time, line_no)`` order and matched against the pattern, with the
-last ``len(pattern) - 1`` released values kept in state so a match can span
-micro-batches. State per key is bounded by the records inside the watermark
-delay. Records arriving after their neighbours were released are matched in
+last ``len(pattern) - 1`` released records kept in state so a match can span
+micro-batches. What is held of a key is bounded by its records inside the
+watermark delay. Records arriving after their neighbours were released are matched in
 arrival order, so the delay must cover the expected lateness.
 """
 
@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+# Keys share so many states, each with the records of its keys, since the cost
+# of a state in Python is the same for one record and for thousands.
+STATES = 1024
+
 _STATE = T.StructType([
+    T.StructField("keys", T.ArrayType(T.StringType())),
     T.StructField("times", T.ArrayType(T.LongType())),
     T.StructField("lines", T.ArrayType(T.LongType())),
     T.StructField("values", T.ArrayType(T.IntegerType())),
-    T.StructField("recent", T.ArrayType(T.IntegerType())),
+    T.StructField("released", T.ArrayType(T.BooleanType())),
 ])
 
 
@@ -47,53 +52,42 @@ def sequence_alerts(sdf: DataFrame, key: str, time_col: str, line_col: str, valu
         T.StructField(line_col, T.LongType()),
     ])
 
-    def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = group_key[0]
-        if user is None:
-            # End-of-input markers only move the watermark.
-            for _ in batches:
-                pass
-            return
-        parts_t, parts_l, parts_v = [], [], []
-        recent = np.array([], dtype=np.int64)
-        if state.exists:
-            times, lines, values, kept = state.get
-            parts_t.append(np.asarray(times, dtype=np.int64))
-            parts_l.append(np.asarray(lines, dtype=np.int64))
-            parts_v.append(np.asarray(values, dtype=np.int64))
-            recent = np.asarray(kept, dtype=np.int64)
+    def step(_, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        parts = [pd.DataFrame(dict(zip(_STATE.names, state.get)))] if state.exists else []
         for pdf in batches:
-            parts_t.append(pdf["_micros"].to_numpy(np.int64))
-            parts_l.append(pdf[line_col].to_numpy(np.int64))
-            parts_v.append(pdf[value_col].to_numpy(np.int64))
-        times = np.concatenate(parts_t) if parts_t else np.array([], dtype=np.int64)
-        lines = np.concatenate(parts_l) if parts_l else np.array([], dtype=np.int64)
-        values = np.concatenate(parts_v) if parts_v else np.array([], dtype=np.int64)
-        order = np.lexsort((lines, times))
-        times, lines, values = times[order], lines[order], values[order]
-        settled = times < state.getCurrentWatermarkMs() * 1000
-        seq = np.concatenate([recent, values[settled]])
-        alerts = None
-        if len(seq) >= size:
-            hits = np.flatnonzero(np.all(np.lib.stride_tricks.sliding_window_view(seq, size) == target, axis=1))
-            at = hits + size - 1 - len(recent)
-            at = at[at >= 0]
-            if at.size:
-                alerts = pd.DataFrame({key: user, "_micros": times[settled][at], line_col: lines[settled][at]})
-        recent = seq[len(seq) - (size - 1):] if size > 1 else seq[:0]
-        pending = ~settled
-        if pending.any():
-            state.update((times[pending].tolist(), lines[pending].tolist(), values[pending].tolist(),
-                          recent.tolist()))
-            state.setTimeoutTimestamp(int(times[pending].min()) // 1000 + 1)
-        elif recent.size:
-            state.update(([], [], [], recent.tolist()))
-        else:
+            new = pdf[pdf[key].notna()]
+            parts.append(pd.DataFrame({"keys": new[key], "times": new["_micros"], "lines": new[line_col], "values": new[value_col], "released": False}))
+        parts = [p for p in parts if len(p)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        released = rows["released"].to_numpy(bool)
+        times, lines = (rows[c].to_numpy(np.int64) for c in ("times", "lines"))
+        settled = released | (times < state.getCurrentWatermarkMs() * 1000)
+        codes = pd.factorize(rows["keys"])[0]
+        # By key: first what was released before, as it was, then the newly settled records in order.
+        order = np.lexsort((np.where(released, np.arange(len(rows)), lines), np.where(released, np.iinfo(np.int64).min, times), codes))
+        order = order[settled[order]]
+        codes, values = codes[order], rows["values"].to_numpy(np.int64)[order]
+        if len(order) >= size:
+            hits = np.all(np.lib.stride_tricks.sliding_window_view(values, size) == target, axis=1)
+            hits &= (codes[size - 1:] == codes[: len(codes) - size + 1]) & ~released[order[size - 1:]]
+            if hits.any():
+                found = rows.iloc[order[size - 1:][hits]]
+                yield pd.DataFrame({key: found["keys"].to_numpy(), "_micros": found["times"].to_numpy(np.int64), line_col: found["lines"].to_numpy(np.int64)})
+        # The last records of each key stay, for matches that later records complete.
+        last = np.ones(len(order), bool)
+        last[: max(len(order) - size + 1, 0)] = codes[size - 1:] != codes[: max(len(order) - size + 1, 0)]
+        kept = order[last] if size > 1 else order[:0]
+        held = rows.iloc[np.concatenate([kept, np.flatnonzero(~settled)])].assign(released=np.arange(len(kept) + (~settled).sum()) < len(kept))
+        if not len(held):
             state.remove()
-        if alerts is not None:
-            yield alerts
+            return
+        state.update(tuple(held[c].tolist() for c in _STATE.names))
+        if not settled.all():
+            state.setTimeoutTimestamp(int(times[~settled].min()) // 1000 + 1)
 
-    prepared = sdf.withColumn("_micros", F.unix_micros(F.col(time_col)))
-    found = (prepared.withWatermark(time_col, delay).groupBy(key)
+    prepared = sdf.withColumn("_micros", F.unix_micros(F.col(time_col))).withColumn("_state", F.pmod(F.xxhash64(key), F.lit(STATES)))
+    found = (prepared.withWatermark(time_col, delay).groupBy("_state")
              .applyInPandasWithState(step, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
     return found.select(key, F.timestamp_micros("_micros").alias(alert_time), line_col)
