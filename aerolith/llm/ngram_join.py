@@ -14,6 +14,9 @@ losing a pair:
 4. Each group's matrix is multiplied block by block, adding up the overlap
    counts, and pairs below the bound for their sizes are discarded. Only a
    spanning forest of the links leaves a task.
+
+All joins merge sorted rows. Their tables grow with the documents, and a table
+that Spark takes for small would pass through the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -162,14 +165,14 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     """(node, component): documents chained by n-grams among their rarest L."""
     entries = sets.select("doc_id", F.size("ngrams").alias("n"), F.explode("ngrams").alias("ngram"))
     held = entries.groupBy("ngram").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    common = stored(entries.join(held, "ngram").groupBy("doc_id", "n").agg(
+    common = stored(entries.join(held.hint("merge"), "ngram").groupBy("doc_id", "n").agg(
         F.array_sort(F.collect_list(F.struct("held", "ngram"))).alias("common")), "ngram-common")
     # What only this document holds comes first in its order, and needs no partner.
     open_places = _prefix(F.col("n")) - (F.col("n") - F.size("common"))
     keys = stored(common.where(open_places > 0).select(
         "doc_id", F.explode(F.slice("common", F.lit(1), open_places.cast("int"))).alias("c")).select("doc_id", "c.ngram"), "ngram-prefixes")
     first = keys.groupBy("ngram").agg(F.min("doc_id").alias("first"))
-    return connected_components(keys.join(first, "ngram").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    return connected_components(keys.join(first.hint("merge"), "ngram").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
 def _prefix(n: Column) -> Column:
@@ -194,23 +197,23 @@ def join_similar(docs: DataFrame, size: int = 5) -> DataFrame:
     single = (docs.mapInArrow(_column_blocks(size, blocks), "block int, ngrams binary, classes binary")
               .groupBy("block").applyInArrow(_count_single, "class long, single long")
               .groupBy("class").agg(F.sum("single").alias("single")))
-    open_classes = stored(classes.join(single, "class", "left").where(F.coalesce("single", F.lit(0)) < _prefix(F.col("n")))
+    open_classes = stored(classes.join(single.hint("merge"), "class", "left").where(F.coalesce("single", F.lit(0)) < _prefix(F.col("n")))
                           .select("class", F.col("first").alias("doc_id")), "ngram-candidates")
     candidates = possible_members(docs, "doc_id", open_classes.select("doc_id"), _read_sets(size), "doc_id long, class long, ngrams array<long>")
-    sets = stored(candidates.join(open_classes, ["doc_id", "class"]).select("doc_id", "ngrams").dropDuplicates(["doc_id"]), "ngram-sets")
+    sets = stored(candidates.join(open_classes.hint("merge"), ["doc_id", "class"]).select("doc_id", "ngrams").dropDuplicates(["doc_id"]), "ngram-sets")
     groups = _candidate_groups(sets)
     # Small groups share a task; large ones are cut into blocks, and every pair of blocks is a task.
     counts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _BLOCK_DOCS).cast("int").alias("cuts"))
-    placed = groups.join(counts, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
+    placed = groups.join(counts.hint("merge"), "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
         "node", F.col("component").alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("component"), F.lit(blocks * 8))).otherwise(-1 - F.col("component")).alias("task"))
-    links = (tasks.join(sets, F.col("node") == F.col("doc_id")).select("task", "i", "j", "group", "doc_id", "ngrams")
+    links = (tasks.join(sets.hint("merge"), F.col("node") == F.col("doc_id")).select("task", "i", "j", "group", "doc_id", "ngrams")
              .groupBy("task", "i", "j").applyInArrow(_multiply, "a long, b long"))
     linked = connected_components(stored(links, "ngram-links"))
-    named = stored(classes.join(linked, F.col("first") == F.col("node"), "left").select(
+    named = stored(classes.join(linked.hint("merge"), F.col("first") == F.col("node"), "left").select(
         "class", "check", "n", F.coalesce("component", "first").alias("component")), "ngram-components")
-    return sizes.join(named, ["class", "check", "n"], "left").select(
+    return sizes.join(named.hint("merge"), ["class", "check", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
