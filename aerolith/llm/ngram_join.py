@@ -7,8 +7,8 @@ losing a pair:
 1. Documents with equal sets form one class with one representative.
 2. Two linked sets of which one has n n-grams share more than n - L of them,
    with L = n - ceil(0.75 n) + 1. So a document with L n-grams that no other
-   class holds has no partner. Most documents leave here. N-grams are counted
-   in packed column blocks, and two fifths of them are enough to tell.
+   class holds has no partner. Most documents leave here. Each task counts in
+   its share of the n-grams, and two fifths of them are enough to tell.
 3. With the rarest n-grams first, linked documents share one of their first
    L. Chains of such shared n-grams give groups outside of which no links exist.
 4. Each group's matrix is multiplied block by block, adding up the overlap
@@ -37,11 +37,12 @@ from aerolith.session import stored
 PERCENT = 75
 # Share of all hash values that is searched for n-grams of one class.
 _COUNTED = np.uint64(int(0.4 * 2**64))
-# A task holds this many n-grams (24 MB with their classes) and several copies of
-# them while it sorts. Every block adds a partial count per class.
-_BLOCK_NGRAMS = 1_500_000
-# So many documents at a time deal their n-grams out to the blocks.
-_DEALT_DOCS = 2048
+# A Python worker holds the n-grams of so many documents at a time.
+_DOCS_AT_ONCE = 2048
+# So many tasks for each core find the n-grams that one class holds.
+_TASKS_PER_CORE = 4
+# Small groups are put together in tasks that read about this many n-grams.
+_TASK_NGRAMS = 500_000
 _BLOCK_DOCS = 128
 _BLOCK_COLUMNS = 4096
 
@@ -63,57 +64,59 @@ def _signature(ngrams: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(ngrams ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, _DOCS_AT_ONCE) for batch in batches for i in range(0, len(batch), _DOCS_AT_ONCE))
+
+
 def _sizes(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = [(len(s), *_signature(s)) for s in ngram_sets(batch["text"], size)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array([r[i] for r in rows], pa.int64()) for i in range(3))],
                                              ["doc_id", "n", "class", "check"])
     return run
 
 
-def _column_blocks(size: int, blocks: int):
-    """Deal the counted n-grams with their class out to column blocks. Two
-    classes are enough to show that an n-gram is shared, so no n-gram is sent
-    more than twice at a time."""
+def _counted_ngrams(size: int):
+    """The counted n-grams with the classes that hold them. Two classes are
+    enough to show that an n-gram is shared, so no n-gram is sent more than
+    twice at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (b["text"].slice(i, _DEALT_DOCS) for b in batches for i in range(0, len(b), _DEALT_DOCS)):
+        for batch in _parts(batches):
             sets = {}
-            for ngrams in ngram_sets(texts, size):
+            for ngrams in ngram_sets(batch["text"], size):
                 sets.setdefault(_signature(ngrams)[0], ngrams[: np.searchsorted(ngrams, _COUNTED)].copy())
-            if not sets:
-                continue
             ngrams = np.concatenate(list(sets.values()))
             classes = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in sets.values()])
             order = np.argsort(ngrams, kind="stable")
             ngrams, classes = ngrams[order], classes[order]
             third = np.concatenate(([False, False], ngrams[2:] == ngrams[:-2]))[: len(ngrams)]
-            ngrams, classes = ngrams[~third], classes[~third]
-            cuts = np.searchsorted(ngrams, (np.arange(blocks + 1) * (int(_COUNTED) / blocks)).astype(np.uint64))
-            cuts[0], cuts[-1] = 0, len(ngrams)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(blocks), pa.int32()), pa.array([ngrams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                 pa.array([classes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["block", "ngrams", "classes"])
+            yield pa.RecordBatch.from_arrays([pa.array(ngrams[~third].view(np.int64)), pa.array(classes[~third])], ["ngram", "class"])
     return run
 
 
-def _count_single(table: pa.Table) -> pa.Table:
-    """How many n-grams of a column block each class has for itself."""
-    ngrams = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["ngrams"]])
-    classes = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["classes"]])
-    if not len(ngrams):
-        return pa.table({"class": pa.array([], pa.int64()), "single": pa.array([], pa.int64())})
-    order = np.argsort(ngrams)
-    ngrams, classes = ngrams[order], classes[order]
-    firsts = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1])))
-    low, high = np.minimum.reduceat(classes, firsts), np.maximum.reduceat(classes, firsts)
-    found, counts = np.unique(low[low == high], return_counts=True)
-    return pa.table({"class": found, "single": counts.astype(np.int64)})
+def _single_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by n-gram, the class of each n-gram that one class holds."""
+    ngrams, classes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            ngrams, classes = np.append(ngrams, batch["ngram"].to_numpy()), np.append(classes, batch["class"].to_numpy())
+            # The last n-gram may go on in the next batch; two of its classes tell whether it is shared.
+            last = int(np.searchsorted(ngrams, ngrams[-1]))
+            yield _held_by_one(ngrams[:last], classes[:last])
+            ngrams, classes = ngrams[-1:].repeat(2), np.array([classes[last:].min(), classes[last:].max()])
+    yield _held_by_one(ngrams, classes)
+
+
+def _held_by_one(ngrams: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
+    firsts = np.flatnonzero(np.diff(ngrams, prepend=ngrams[:1] - 1))
+    low, high = (f.reduceat(classes, firsts) if len(firsts) else classes for f in (np.minimum, np.maximum))
+    return pa.RecordBatch.from_arrays([pa.array(low[low == high])], ["class"])
 
 
 def _read_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = list(ngram_sets(batch["text"], size))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([_signature(s)[0] for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
@@ -193,10 +196,11 @@ def join_similar(docs: DataFrame, size: int = 5) -> DataFrame:
     sizes = stored(docs.mapInArrow(_sizes(size), "doc_id long, n long, class long, check long"), "ngram-sizes")
     classes = sizes.where("n > 0").groupBy("class", "check", "n").agg(F.min("doc_id").alias("first"))
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
-    blocks = max(1, int(total * 0.4 / _BLOCK_NGRAMS), docs.sparkSession.sparkContext.defaultParallelism)
-    single = (docs.mapInArrow(_column_blocks(size, blocks), "block int, ngrams binary, classes binary")
-              .groupBy("block").applyInArrow(_count_single, "class long, single long")
-              .groupBy("class").agg(F.sum("single").alias("single")))
+    # Every task sends a count for each class, so their number does not grow with the documents.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    single = (docs.mapInArrow(_counted_ngrams(size), "ngram long, class long")
+              .repartition(_TASKS_PER_CORE * cores, "ngram").sortWithinPartitions("ngram").mapInArrow(_single_ngrams, "class long")
+              .groupBy("class").agg(F.count(F.lit(1)).alias("single")))
     open_classes = stored(classes.join(single.hint("merge"), "class", "left").where(F.coalesce("single", F.lit(0)) < _prefix(F.col("n")))
                           .select("class", F.col("first").alias("doc_id")), "ngram-candidates")
     candidates = possible_members(docs, "doc_id", open_classes.select("doc_id"), _read_sets(size), "doc_id long, class long, ngrams array<long>")
@@ -207,7 +211,7 @@ def join_similar(docs: DataFrame, size: int = 5) -> DataFrame:
     placed = groups.join(counts.hint("merge"), "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
         "node", F.col("component").alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("component"), F.lit(blocks * 8))).otherwise(-1 - F.col("component")).alias("task"))
+        F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("component"), F.lit(max(8 * cores, total // _TASK_NGRAMS)))).otherwise(-1 - F.col("component")).alias("task"))
     links = (tasks.join(sets.hint("merge"), F.col("node") == F.col("doc_id")).select("task", "i", "j", "group", "doc_id", "ngrams")
              .groupBy("task", "i", "j").applyInArrow(_multiply, "a long, b long"))
     linked = connected_components(stored(links, "ngram-links"))
